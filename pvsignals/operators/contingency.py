@@ -36,14 +36,19 @@ def event_arm_counts(rows: DataFrame, event: str, arm: str = "study_drug", by=()
         *extra)
 
 
-def arm_totals(counts: DataFrame, by=()) -> DataFrame:
+def arm_totals(counts: DataFrame, by=(), event: str | None = None) -> DataFrame:
     """Per group: ``n1`` study rows, ``n0`` comparator rows, events in each arm and the
-    number of study events also seen with the comparator (``matched``)."""
+    number of study events also seen with the comparator (``matched``).
+
+    When ``event`` is given, a NULL event is left out of the event counts (but not of the
+    row totals); otherwise it counts as one event.
+    """
+    known = F.col(event).isNotNull() if event else F.lit(True)
     aggs = [
         F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("n1"),
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n0"),
-        F.count_if(F.col("a") > 0).alias("events1"),
-        F.count_if(F.col("c") > 0).alias("events0"),
+        F.count_if((F.col("a") > 0) & known).alias("events1"),
+        F.count_if((F.col("c") > 0) & known).alias("events0"),
         F.count_if((F.col("a") > 0) & (F.col("c") > 0)).alias("matched"),
     ]
     return counts.groupBy(*by).agg(*aggs) if by else counts.agg(*aggs)

@@ -298,11 +298,12 @@ def kr_cumulative_contingency(spark: SparkSession, root: str, first: int = FIRST
 
 def kr_arm_totals(spark: SparkSession, root: str, first: int = FIRST_YEAR,
                   last: int = LAST_YEAR) -> DataFrame:
-    """Cohort rows and distinct events of each arm in each snapshot (zeros for empty arms)."""
+    """Cohort rows and distinct (non-NULL) events of each arm in each snapshot; an empty
+    arm has zeros."""
     counts = cumulative(event_arm_counts(cohort_table(read_kr_tables(spark, root)), EVENT,
                                          by=("year",)),
                         "year", [EVENT], ["a", "c"], first, last)
-    totals = arm_totals(counts, by=("as_of_year",))
+    totals = arm_totals(counts, by=("as_of_year",), event=EVENT)
     per_arm = totals.select("as_of_year", F.explode(F.array(
         F.struct(F.lit(1).alias("study_drug"), F.col("n1").alias("rows"),
                  F.col("events1").alias("events")),
