@@ -57,10 +57,10 @@ def param_text(point: dict) -> str:
 
 
 def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
-                parallelism: int = 5):
+                folds: int = 5, parallelism: int = 5):
     """Cross-validate each grid point over the given folds, refit the best on all rows.
 
-    ``df`` has ``features`` (array), ``label`` (0/1) and ``fold``.  Returns
+    ``df`` has ``features`` (array), ``label`` (0/1) and ``fold`` in ``0..folds-1``.  Returns
     ``(best_model, table)`` where the table has ``model, params, mean_cv_auc, best``.
     """
     est = estimator(model)
@@ -71,7 +71,7 @@ def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
-                        foldCol=fold, parallelism=parallelism, seed=111)
+                        foldCol=fold, numFolds=folds, parallelism=parallelism, seed=111)
     data = with_vector(df.withColumn("label", F.col("label").cast("double"))
                        .withColumn(fold, F.col(fold).cast("int")))
     fitted = cv.fit(data)

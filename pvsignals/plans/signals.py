@@ -21,13 +21,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluation, models, sampling
 from ..operators.covariates import KR_COVARIATES, US_COVARIATES, covariate_names
-from ..session import ensure_checkpoint_dir, new_run_dir
+from ..session import checkpointed, ensure_checkpoint_dir, new_run_dir
 from ..sources.sinks import list_partition_values, write_dataset, write_signals
 from . import kr, us
 
@@ -72,18 +71,22 @@ class ModelRun:
     def __init__(self, training: DataFrame, keys: list[str], feature_cols: list[str]):
         self.keys = keys
         self.feature_cols = feature_cols
-        rows = feature_rows(training, keys, feature_cols)
-        self.split = split_rows(rows, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        # One row per labelled event: small, but its plan is the whole report pipeline.
+        # A reliable checkpoint cuts that lineage before the splits and self-joins.
+        rows = checkpointed(feature_rows(training, keys, feature_cols))
+        self.split = checkpointed(split_rows(rows, keys))
         self.train = self.split.where(F.col("part") == "train").drop("part")
         self.test = self.split.where(F.col("part") == "test").drop("part")
-        self.balanced = balance(self.train, keys)
-        self.folds = fold_rows(self.balanced, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self.balanced = checkpointed(balance(self.train, keys))
+        self.folds = checkpointed(fold_rows(self.balanced, keys))
         self.fitted = {}
+        self.evaluated = {}
 
     def fit(self, model: str, grid=None):
         if model not in self.fitted:
             ensure_checkpoint_dir(self.folds.sparkSession)
-            best, table = models.grid_search(self.folds, model, grid or GRIDS[model])
+            best, table = models.grid_search(self.folds, model, grid or GRIDS[model],
+                                             folds=FOLDS)
             self.fitted[model] = (best, table)
         return self.fitted[model]
 
@@ -94,11 +97,14 @@ class ModelRun:
 
     def evaluate(self, model: str) -> dict:
         """CV table, test AUC, ROC curve and optimal threshold of one model."""
-        best, table = self.fit(model)
-        scores = self.test_scores(model).persist()
-        curve = evaluation.roc_curve(scores, counts=True).persist()
-        return {"grid": table, "auc": evaluation.roc_auc(scores), "curve": curve,
+        if model not in self.evaluated:
+            _, table = self.fit(model)
+            scores = checkpointed(self.test_scores(model))
+            curve = checkpointed(evaluation.roc_curve(scores, counts=True))
+            self.evaluated[model] = {
+                "grid": table, "auc": evaluation.roc_auc(scores), "curve": curve,
                 "threshold": evaluation.optimal_threshold(curve)}
+        return self.evaluated[model]
 
     def threshold(self, model: str) -> float:
         """The model's Youden-optimal threshold on the test part (one number)."""
@@ -127,7 +133,7 @@ class ModelRun:
 
 def us_run(spark: SparkSession, root: str) -> tuple[ModelRun, DataFrame]:
     training, prediction = us.datasets(spark, root)
-    return ModelRun(training, ["event", "soc1"], US_FEATURES), prediction
+    return ModelRun(training, ["event", "soc1"], US_FEATURES), checkpointed(prediction)
 
 
 def kr_run(spark: SparkSession, root: str, year: int = kr.LAST_YEAR):
@@ -135,7 +141,7 @@ def kr_run(spark: SparkSession, root: str, year: int = kr.LAST_YEAR):
                                                 only_year=year)
     training = training.withColumnRenamed(kr.EVENT, "event")
     prediction = prediction.withColumnRenamed(kr.EVENT, "event")
-    return ModelRun(training, ["event", "soc1"], KR_FEATURES), prediction
+    return ModelRun(training, ["event", "soc1"], KR_FEATURES), checkpointed(prediction)
 
 
 def _metrics_rows(run: ModelRun, model: str, extra: dict) -> DataFrame:
