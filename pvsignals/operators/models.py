@@ -7,13 +7,19 @@ of a grid search are fitted in parallel.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+import hashlib
+import math
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
+                                       RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .evaluation import roc_auc
+
 # Boosted trees: 500 rounds at learning rate 0.1, depth 10, at least 6 rows per leaf
 # (each row carries unit weight in MLlib's boosting), 0.8 of the features, seed 111.
 GBT_GRID = [{"maxIter": 500, "stepSize": 0.1, "maxDepth": 10, "minInstancesPerNode": 6,
@@ -26,6 +32,19 @@ FOREST_GRID = [{"numTrees": 600, "maxDepth": 12, "minInstancesPerNode": 3,
                 "seed": 111}]
 
 
+# Training rows per partition when fitting.
+ROWS_PER_PARTITION = 50_000
+
+
+def fingerprint(df: DataFrame, *tags) -> str:
+    """A content hash of ``df`` (independent of row order and partitioning) and tags."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    agg = df.agg(F.count(F.lit(1)), F.bit_xor(h),
+                 F.sum(F.pmod(h, F.lit(2147483647)).cast("decimal(38,0)"))).first()
+    text = repr((tuple(agg), df.columns, tags))
+    return hashlib.sha1(text.encode()).hexdigest()[:20]
+
+
 def feature_array(columns: list[str], fill_null: float | None = None) -> Column:
     """The named columns, in order, as an array of doubles; NULL stays NULL unless
     ``fill_null`` is given."""
@@ -56,34 +75,62 @@ def param_text(point: dict) -> str:
     return ", ".join(f"{k}={v}" for k, v in point.items())
 
 
+def _fold_auc(model, valid: DataFrame) -> float:
+    scored = score(model, valid, ["label"])
+    return float(roc_auc(scored, by=()).first()["auc"])
+
+
 def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
-                folds: int = 5, parallelism: int = 5):
+                folds: int = 5, parallelism: int = 6):
     """Cross-validate each grid point over the given folds, refit the best on all rows.
 
-    ``df`` has ``features`` (array), ``label`` (0/1) and ``fold`` in ``0..folds-1``.  Returns
-    ``(best_model, table)`` where the table has ``model, params, mean_cv_auc, best``.
+    ``df`` has ``features`` (array), ``label`` (0/1) and ``fold`` in ``0..folds-1``.
+    Every fold model of every point is fitted concurrently (``parallelism`` at a
+    time); each fold is scored by the exact ROC AUC of the model trained on the other
+    folds.  With a single grid point the refit on all rows runs alongside the fold fits.
+    Returns ``(best_model, table)`` where the table has ``model, params, mean_cv_auc,
+    best``.
     """
-    est = estimator(model)
-    builder = ParamGridBuilder()
-    for name in grid[0]:
-        builder = builder.addGrid(est.getParam(name), [p[name] for p in grid])
-    maps = builder.build()
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
-                        foldCol=fold, numFolds=folds, parallelism=parallelism, seed=111)
     data = with_vector(df.withColumn("label", F.col("label").cast("double"))
                        .withColumn(fold, F.col(fold).cast("int")))
-    fitted = cv.fit(data)
-    metrics = list(fitted.avgMetrics)
-    best_i = max(range(len(metrics)), key=lambda i: metrics[i])
-    points = [{p.name: m[p] for p in m} for m in maps]
-    ordered = [{k: pt[k] for k in grid[0]} for pt in points]
-    rows = [(model, param_text(ordered[i]), float(metrics[i]), i == best_i)
-            for i in range(len(metrics))]
+    # The training rows are one per event, bounded by the event dictionary.  Few
+    # partitions keep each of the many small jobs of a boosting run to few tasks;
+    # larger inputs get one partition per ROWS_PER_PARTITION rows.
+    n = data.count()
+    data = data.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION))).persist()
+    data.count()
+    points = [dict(p) for p in grid]
+    tasks = [(i, f) for i in range(len(points)) for f in range(folds)]
+
+    def fit_fold(task):
+        i, f = task
+        fitted = estimator(model, points[i]).fit(data.where(F.col(fold) != f))
+        return task, _fold_auc(fitted, data.where(F.col(fold) == f))
+
+    def refit(i):
+        return estimator(model, points[i]).fit(data)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        early = pool.submit(refit, 0) if len(points) == 1 else None
+        aucs = dict(pool.map(fit_fold, tasks))
+        metrics = [sum(aucs[(i, f)] for f in range(folds)) / folds
+                   for i in range(len(points))]
+        best_i = max(range(len(points)), key=lambda i: (metrics[i], -i))
+        best = early.result() if early is not None else refit(best_i)
+    data.unpersist()
+    rows = [(model, param_text(points[i]), float(metrics[i]), i == best_i)
+            for i in range(len(points))]
     table = df.sparkSession.createDataFrame(
         rows, "model STRING, params STRING, mean_cv_auc DOUBLE, best BOOLEAN")
-    return fitted.bestModel, table
+    return best, table
+
+
+MODEL_CLASSES = {"gbt": GBTClassificationModel, "forest": RandomForestClassificationModel}
+
+
+def load_model(model: str, path: str):
+    """A fitted ``gbt`` or ``forest`` model saved with ``model.write().save(path)``."""
+    return MODEL_CLASSES[model].load(path)
 
 
 def score(model, df: DataFrame, keep: list[str]) -> DataFrame:

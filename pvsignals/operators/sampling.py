@@ -95,34 +95,35 @@ def _projection_index(points: DataFrame, buckets: int) -> DataFrame:
     return dense_index(binned, "_pb", ["p", "pid"]).drop("_pb")
 
 
-def nearest_neighbours(points: DataFrame, k: int = 5, buckets: int | None = None) -> DataFrame:
-    """Exact ``k`` nearest neighbours (Euclidean, ties by ``pid``) of every point.
-
-    ``points`` has ``pid`` (unique, orderable) and ``vec`` (array of doubles).  Returns
-    ``pid, rank (0..k-1), nid, dist``.
-
-    Without comparing all pairs: points are ordered by a 1-Lipschitz projection ``p``;
-    the ``k`` nearest among each point's ``2k`` neighbours in that order bound its
-    k-th distance ``r``; every true neighbour then lies within ``|p(y) - p(x)| <= r``,
-    which is found with an equi-join on bins of ``p`` followed by the exact test.
-    """
+def _indexed_points(points: DataFrame, buckets: int | None):
     m = points.count()
-    if m <= k:
-        raise ValueError(f"need more than {k} points for {k} neighbours, got {m}")
     pts = points.select("pid", "vec", _projection("vec").alias("p"))
     nb = buckets or max(1, min(1024, m // 2000))
-    pts = _projection_index(pts, nb).persist()
-    # Upper bound of each point's k-th distance from its neighbours in projection order.
+    return _projection_index(pts, nb), m
+
+
+def _kth_bound(pts: DataFrame, k: int, m: int) -> DataFrame:
+    """``pid, r``: an upper bound of each point's k-th neighbour distance, from its
+    ``2k`` neighbours in projection order (widened by a rounding margin)."""
     near = (pts.select("pid", "vec", F.explode(F.sequence(
                 F.greatest(F.col("idx") - k, F.lit(0)),
                 F.least(F.col("idx") + k, F.lit(m - 1)))).alias("nidx"), "idx")
             .where(F.col("nidx") != F.col("idx")))
     other = pts.select(F.col("idx").alias("nidx"), F.col("vec").alias("nvec"))
-    # The bound is widened by a rounding margin so that no neighbour is lost to it.
-    bound = (near.join(other, "nidx")
-             .groupBy("pid").agg((F.sort_array(F.collect_list(_distance("vec", "nvec")))
-                                  .getItem(k - 1) * (1 + 1e-9) + 1e-12).alias("r")))
-    with_r = pts.join(bound, "pid")
+    return (near.join(other, "nidx")
+            .groupBy("pid").agg((F.sort_array(F.collect_list(_distance("vec", "nvec")))
+                                 .getItem(k - 1) * (1 + 1e-9) + 1e-12).alias("r")))
+
+
+def _top_k(cand: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("pid").orderBy("dist", "nid")
+    return (cand.withColumn("rank", F.row_number().over(w) - 1)
+            .where(F.col("rank") < k).select("pid", F.col("rank").cast("int"), "nid", "dist"))
+
+
+def _within_bound(pts: DataFrame, with_r: DataFrame) -> DataFrame:
+    """Every pair ``(pid, nid)`` with ``|p(nid) - p(pid)| <= r(pid)``, with its distance,
+    found by an equi-join on bins of the projection."""
     width = with_r.agg(F.avg("r")).first()[0] or 0.0
     width = width if width > 0 else 1.0
     left = with_r.select(
@@ -133,13 +134,34 @@ def nearest_neighbours(points: DataFrame, k: int = 5, buckets: int | None = None
     right = pts.select(F.col("pid").alias("nid"), F.col("vec").alias("nvec"),
                        F.col("p").alias("np"),
                        F.floor(F.col("p") / width).cast("bigint").alias("bin"))
-    cand = (left.join(right, "bin")
+    return (left.join(right, "bin")
             .where((F.col("nid") != F.col("pid"))
                    & (F.abs(F.col("np") - F.col("p")) <= F.col("r")))
             .select("pid", "nid", _distance("vec", "nvec").alias("dist")))
-    w = Window.partitionBy("pid").orderBy("dist", "nid")
-    out = (cand.withColumn("rank", F.row_number().over(w) - 1)
-           .where(F.col("rank") < k).select("pid", F.col("rank").cast("int"), "nid", "dist"))
+
+
+def nearest_neighbours(points: DataFrame, k: int = 5, buckets: int | None = None,
+                       only: DataFrame | None = None) -> DataFrame:
+    """Exact ``k`` nearest neighbours (Euclidean, ties by ``pid``) of every point.
+
+    ``points`` has ``pid`` (unique, orderable) and ``vec`` (array of doubles).  Returns
+    ``pid, rank (0..k-1), nid, dist``.  ``only`` (a frame of ``pid``) restricts the
+    points whose neighbours are found; neighbours come from all points.
+
+    Without comparing all pairs: points are ordered by a 1-Lipschitz projection ``p``;
+    the ``k`` nearest among each point's ``2k`` neighbours in that order bound its
+    k-th distance ``r``; every true neighbour then lies within ``|p(y) - p(x)| <= r``,
+    which is found with an equi-join on bins of ``p`` followed by the exact test.
+    """
+    pts, m = _indexed_points(points, buckets)
+    if m <= k:
+        raise ValueError(f"need more than {k} points for {k} neighbours, got {m}")
+    pts = pts.persist()
+    bound = _kth_bound(pts, k, m)
+    if only is not None:
+        bound = bound.join(only.select("pid").distinct(), "pid", "left_semi")
+    with_r = pts.join(bound, "pid")
+    out = _top_k(_within_bound(pts, with_r), k)
     # The neighbour table is small (k rows a point): keep it and release the points.
     out = out.persist()
     out.count()
@@ -147,6 +169,58 @@ def nearest_neighbours(points: DataFrame, k: int = 5, buckets: int | None = None
     return out
 
 
+def approximate_neighbours(points: DataFrame, k: int = 5, hash_tables: int = 4,
+                           bucket_length: float | None = None, rounds: int = 3,
+                           seed: int = 0) -> DataFrame:
+    """``k`` near neighbours of every point from random-projection hashing.
+
+    Candidate pairs share a hash bucket in at least one of ``hash_tables`` tables and
+    lie within a distance threshold (by default the median of the points' k-th
+    distance bounds); the ``k`` nearest candidates are kept.  Points left with fewer
+    than ``k`` candidates try again with the threshold doubled, up to ``rounds`` times;
+    any still short get their exact neighbours from :func:`nearest_neighbours`.  Same
+    signature and output as :func:`nearest_neighbours`; the neighbours found by hashing
+    are near but not always the nearest.
+    """
+    from pyspark.ml.feature import BucketedRandomProjectionLSH
+    from pyspark.ml.functions import array_to_vector
+
+    pts, m = _indexed_points(points, None)
+    if m <= k:
+        raise ValueError(f"need more than {k} points for {k} neighbours, got {m}")
+    pts = pts.persist()
+    bounds = _kth_bound(pts, k, m)
+    threshold = bounds.agg(F.percentile_approx("r", 0.5)).first()[0] or 1.0
+    vec = pts.select("pid", array_to_vector("vec").alias("v"))
+    lsh = BucketedRandomProjectionLSH(
+        inputCol="v", outputCol="h", numHashTables=hash_tables,
+        bucketLength=bucket_length or max(threshold, 1e-9), seed=seed).fit(vec)
+    hashed = lsh.transform(vec).persist()
+    found = None
+    todo = hashed
+    for _ in range(rounds):
+        pairs = (lsh.approxSimilarityJoin(todo, hashed, threshold, distCol="dist")
+                 .select(F.col("datasetA.pid").alias("pid"), F.col("datasetB.pid").alias("nid"),
+                         "dist")
+                 .where(F.col("pid") != F.col("nid")))
+        top = _top_k(pairs, k).persist()
+        full = top.groupBy("pid").count().where(F.col("count") == k).select("pid")
+        kept = top.join(full, "pid", "left_semi")
+        found = kept if found is None else found.unionByName(kept)
+        todo = todo.join(full, "pid", "left_anti").persist()
+        if todo.count() == 0:
+            break
+        threshold *= 2
+    short = todo.select("pid")
+    if short.count() > 0:
+        found = found.unionByName(nearest_neighbours(points, k, only=short))
+    out = found.persist()
+    out.count()
+    hashed.unpersist()
+    pts.unpersist()
+    return out
+
+
 def _unit_uniform(h: Column) -> Column:
     """Map a 64-bit hash to [0, 1) using its top 53 bits."""
     return F.shiftrightunsigned(h, 11).cast("double") / float(2 ** 53)

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation, models, sampling
 from ..operators.covariates import KR_COVARIATES, US_COVARIATES, covariate_names
-from ..session import checkpointed, ensure_checkpoint_dir, new_run_dir
-from ..sources.sinks import list_partition_values, write_dataset, write_signals
+from ..session import checkpointed, ensure_checkpoint_dir, new_run_dir, shared_dir
+from ..sources.sinks import list_partition_values, path_exists, write_dataset, write_signals
 from . import kr, us
 
 log = logging.getLogger(__name__)
@@ -77,16 +77,43 @@ class ModelRun:
         self.split = checkpointed(split_rows(rows, keys))
         self.train = self.split.where(F.col("part") == "train").drop("part")
         self.test = self.split.where(F.col("part") == "test").drop("part")
-        self.balanced = checkpointed(balance(self.train, keys))
-        self.folds = checkpointed(fold_rows(self.balanced, keys))
+        self._balanced = None
+        self._folds = None
         self.fitted = {}
         self.evaluated = {}
 
+    @property
+    def balanced(self) -> DataFrame:
+        """The training part with synthetic minority rows (computed once)."""
+        if self._balanced is None:
+            self._balanced = checkpointed(balance(self.train, self.keys))
+        return self._balanced
+
+    @property
+    def folds(self) -> DataFrame:
+        """The oversampled training rows with their fold (computed once)."""
+        if self._folds is None:
+            self._folds = checkpointed(fold_rows(self.balanced, self.keys))
+        return self._folds
+
     def fit(self, model: str, grid=None):
+        """Grid search of one model; the refitted best model and its table are kept in
+        the shared folder under a hash of the folds and the grid, and reused by later
+        runs on the same data."""
         if model not in self.fitted:
-            ensure_checkpoint_dir(self.folds.sparkSession)
-            best, table = models.grid_search(self.folds, model, grid or GRIDS[model],
-                                             folds=FOLDS)
+            spark = self.folds.sparkSession
+            ensure_checkpoint_dir(spark)
+            grid = grid or GRIDS[model]
+            key = models.fingerprint(self.folds, model, [models.param_text(p) for p in grid])
+            where = f"{shared_dir(spark)}/pvsignals/models/{key}"
+            if path_exists(spark, f"{where}/table/_SUCCESS"):
+                best = models.load_model(model, f"{where}/{model}")
+                table = spark.read.parquet(f"{where}/table")
+            else:
+                best, table = models.grid_search(self.folds, model, grid, folds=FOLDS)
+                best.write().overwrite().save(f"{where}/{model}")
+                table.write.mode("overwrite").parquet(f"{where}/table")
+                table = spark.read.parquet(f"{where}/table")
             self.fitted[model] = (best, table)
         return self.fitted[model]
 
@@ -301,3 +328,94 @@ def kr_signals(spark: SparkSession, root: str, year: int = kr.LAST_YEAR,
         _log_report(report, f"KR {year}")
     return (spark.read.parquet(f"{out}/signals")
             .select(F.col("event").alias(kr.EVENT), "soc1", "model", "probability", "signal"))
+
+
+def _snapshot_frames(spark: SparkSession, root: str, first: int, last: int):
+    """Training and prediction snapshots written once and read back (small tables)."""
+    paths = kr.write_snapshot_datasets(spark, root, new_run_dir(spark, "kr_snapshots"),
+                                       first, last)
+    return (kr.read_snapshot_dataset(spark, paths["training"]),
+            kr.read_snapshot_dataset(spark, paths["prediction"]))
+
+
+def trainable(split: DataFrame) -> str | None:
+    """Why a split dataset cannot train and be thresholded, or None when it can."""
+    counts = {(r["part"], r["label"]): r["count"]
+              for r in split.groupBy("part", "label").count().collect()}
+    for part in ("train", "test"):
+        for label in (0, 1):
+            if counts.get((part, label), 0) == 0:
+                return f"no label-{label} rows in the {part} part"
+    if min(counts[("train", 0)], counts[("train", 1)]) <= SMOTE_K:
+        return f"minority label has {SMOTE_K} or fewer training rows"
+    return None
+
+
+def _year_signals(spark, training, prediction, year: int, out: str):
+    tr = training.where(F.col("as_of_year") == year).drop("as_of_year") \
+        .withColumnRenamed(kr.EVENT, "event")
+    pr = prediction.where(F.col("as_of_year") == year).drop("as_of_year") \
+        .withColumnRenamed(kr.EVENT, "event")
+    run = ModelRun(tr, ["event", "soc1"], KR_FEATURES)
+    reason = trainable(run.split)
+    if reason is None:
+        scored = checkpointed(pr)
+        frames = [run.signals(m, scored) for m in MODELS]
+        write_signals(frames[0].unionByName(frames[1]), f"{out}/signals/as_of_year={year}")
+        for m in MODELS:
+            _log_report(run.report(m), f"KR {year}")
+    else:
+        log.warning("snapshot %s skipped: %s", year, reason)
+        (spark.createDataFrame([(year, reason)], "as_of_year INT, reason STRING")
+         .write.mode("overwrite").parquet(f"{out}/skipped/as_of_year={year}"))
+    return year, reason
+
+
+def first_signal_year(spark: SparkSession, root: str, out_dir: str | None = None,
+                      first: int = kr.FIRST_YEAR, last: int = kr.LAST_YEAR,
+                      concurrent_years: int = 3) -> DataFrame:
+    """Earliest snapshot in which each unknown Korean event is flagged, per model.
+
+    Every snapshot ``first..last`` runs the full procedure (split, oversampling, folds,
+    grid search, refit, threshold, scoring) with both models; snapshots run
+    ``concurrent_years`` at a time.  Per-year signals are kept partitioned by
+    ``as_of_year`` and ``model`` under ``out_dir`` (by default a folder named by a hash
+    of the snapshots, so a rerun on the same data resumes with the snapshots not yet
+    done).  A snapshot that cannot train is skipped and listed under ``skipped``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    training, prediction = _snapshot_frames(spark, root, first, last)
+    key = models.fingerprint(training.unionByName(prediction), "first_signal_year")
+    out = out_dir or f"{shared_dir(spark)}/pvsignals/first_signal_year/{key}"
+    done = {int(v) for v in list_partition_values(spark, f"{out}/signals", "as_of_year")
+            if path_exists(spark, f"{out}/signals/as_of_year={v}/_SUCCESS")}
+    done |= {int(v) for v in list_partition_values(spark, f"{out}/skipped", "as_of_year")}
+    pending = [y for y in range(first, last + 1) if y not in done]
+    with ThreadPoolExecutor(max_workers=concurrent_years) as pool:
+        list(pool.map(lambda y: _year_signals(spark, training, prediction, y, out), pending))
+    per_year = spark.read.parquet(f"{out}/signals")
+    scored = prediction.select(F.col(kr.EVENT).alias("event")).distinct()
+    flagged = evaluation.first_flagged(per_year, ["event", "model"])
+    return (flagged.join(scored, "event", "left_semi")
+            .select(F.col("event").cast("int").alias(kr.EVENT), "model", "first_year",
+                    "years_scored"))
+
+
+def skipped_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``as_of_year, reason`` of the snapshots :func:`first_signal_year` skipped."""
+    if not path_exists(spark, f"{out_dir}/skipped"):
+        return spark.createDataFrame([], "as_of_year INT, reason STRING")
+    return spark.read.parquet(f"{out_dir}/skipped").select("as_of_year", "reason")
+
+
+def smote_large_minority(spark: SparkSession, root: str) -> DataFrame:
+    """SMOTE over every Korean training snapshot row (all snapshots stacked, the largest
+    labelled table the reports give), with neighbours from random-projection hashing
+    instead of the exact search."""
+    training, _ = _snapshot_frames(spark, root, kr.FIRST_YEAR, kr.LAST_YEAR)
+    keys = ["as_of_year", kr.EVENT, "soc1"]
+    rows = checkpointed(feature_rows(training, keys, KR_FEATURES))
+    out = sampling.smote(rows, keys, "features", "label", SMOTE_K, SMOTE_SEED,
+                         neighbours=sampling.approximate_neighbours)
+    return out.select(*keys, "label", "synthetic", "features")
