@@ -32,22 +32,24 @@ def _cumulative(scores: DataFrame, score: str, label: str, by) -> DataFrame:
 def roc_auc(scores: DataFrame, score: str = "probability", label: str = "label",
             by=("model",)) -> DataFrame:
     """Exact area under the ROC curve per group: the chance that a random label-1 row
-    scores above a random label-0 row, ties worth one half.  Also ``rows``."""
+    scores above a random label-0 row, ties worth one half (NULL when a label is
+    absent).  Also ``rows``."""
     c = _cumulative(scores, score, label, by)
     # Label-0 rows strictly below t = N - fp; ties at t count one half.
     wins = F.col("pos") * ((F.col("N") - F.col("fp")) + F.col("neg") / 2.0)
     return c.groupBy(*by).agg(
-        (F.sum(wins) / (F.first("P") * F.first("N"))).cast("double").alias("auc"),
+        F.try_divide(F.sum(wins), F.first("P") * F.first("N")).cast("double").alias("auc"),
         F.sum(F.col("pos") + F.col("neg")).cast("bigint").alias("rows"))
 
 
 def roc_curve(scores: DataFrame, score: str = "probability", label: str = "label",
               by=("model",), counts: bool = False) -> DataFrame:
-    """``fpr`` and ``tpr`` at every distinct score ``threshold`` (rows scoring ``>= t``)."""
+    """``fpr`` and ``tpr`` at every distinct score ``threshold`` (rows scoring ``>= t``);
+    a rate whose label is absent is NULL."""
     c = _cumulative(scores, score, label, by)
     out = [*by, F.col("threshold").cast("double").alias("threshold"),
-           (F.col("fp") / F.col("N")).cast("double").alias("fpr"),
-           (F.col("tp") / F.col("P")).cast("double").alias("tpr")]
+           F.try_divide(F.col("fp"), F.col("N")).cast("double").alias("fpr"),
+           F.try_divide(F.col("tp"), F.col("P")).cast("double").alias("tpr")]
     if counts:
         out += ["tp", "fp", "P", "N"]
     return c.select(*out)

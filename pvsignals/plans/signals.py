@@ -269,13 +269,12 @@ def model_feature_matrix(spark: SparkSession, root: str,
                      models.feature_array(cols).alias("features"))
 
 
-def flag_signals(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
-    """0/1 signals of the US prediction rows at ``threshold``, scored here by the fixed
-    share ``a / (a + c)`` of study-drug rows among the event's rows."""
-    _, prediction = us.datasets(spark, root)
-    p = (F.col("a") / (F.col("a") + F.col("c"))).cast("double")
-    return prediction.select("event", "soc1", p.alias("probability"),
-                             evaluation.flag(p, threshold).alias("signal"))
+def flag_rows(scored: DataFrame, threshold: float = 0.5, keys=("event", "soc1")) -> DataFrame:
+    """``keys, probability, signal`` of scored rows: signal 1 when the class-1
+    probability reaches ``threshold``, 0 below it, NULL when the probability is NULL."""
+    p = F.col("probability").cast("double")
+    return scored.select(*keys, p.alias("probability"),
+                         evaluation.flag(p, threshold).alias("signal"))
 
 
 def us_signals(spark: SparkSession, root: str, model: str, out_dir: str | None = None,

@@ -1,10 +1,10 @@
-"""Reference SQL (DuckDB dialect) for the model-input and signal-flag jobs.
+"""Reference SQL (DuckDB dialect) for the model-input job.
 
-The feature matrix and the fixed-score signals are stated over the US datasets'
-reference SQL; steps that depend on a fitted model have no SQL statement.
+The feature matrix is stated over the US training dataset's reference SQL; steps that
+depend on a fitted model have no SQL statement.
 """
 
-from .us_sql import COVARIATES, US_PREDICTION_SET, US_TRAINING_SET
+from .us_sql import COVARIATES, US_TRAINING_SET
 
 _FEATURES = ", ".join(f'CAST("{c}" AS DOUBLE)'
                       for c in ["a", "b", "c", "d", "soc1", *[n for n, _ in COVARIATES]])
@@ -14,9 +14,3 @@ MODEL_FEATURE_MATRIX = f"""
 SELECT event, CAST(NULL AS INTEGER) AS as_of_year, CAST(label AS INTEGER) AS label,
        [{_FEATURES}] AS features
 FROM ({US_TRAINING_SET}) t"""
-
-# Signals of the US prediction rows scored by the share a / (a + c), threshold 0.5.
-FLAG_SIGNALS = f"""
-SELECT event, soc1, CAST(a AS DOUBLE) / (a + c) AS probability,
-       CASE WHEN CAST(a AS DOUBLE) / (a + c) >= 0.5 THEN 1 ELSE 0 END AS signal
-FROM ({US_PREDICTION_SET}) p"""
