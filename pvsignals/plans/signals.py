@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation, models, sampling
 from ..operators.covariates import KR_COVARIATES, US_COVARIATES, covariate_names
-from ..session import checkpointed, ensure_checkpoint_dir, new_run_dir, shared_dir
+from ..session import (checkpointed, ensure_checkpoint_dir, memory_gb, new_run_dir,
+                       shared_dir)
 from ..sources.sinks import list_partition_values, path_exists, write_dataset, write_signals
 from . import kr, us
 
@@ -370,14 +371,20 @@ def _year_signals(spark, training, prediction, year: int, out: str):
     return year, reason
 
 
+# Driver memory a snapshot's concurrent fits may use (trees and broadcasts live there).
+GB_PER_CONCURRENT_SNAPSHOT = 3.0
+MAX_CONCURRENT_SNAPSHOTS = 3
+
+
 def first_signal_year(spark: SparkSession, root: str, out_dir: str | None = None,
                       first: int = kr.FIRST_YEAR, last: int = kr.LAST_YEAR,
-                      concurrent_years: int = 3) -> DataFrame:
+                      concurrent_years: int | None = None) -> DataFrame:
     """Earliest snapshot in which each unknown Korean event is flagged, per model.
 
     Every snapshot ``first..last`` runs the full procedure (split, oversampling, folds,
     grid search, refit, threshold, scoring) with both models; snapshots run
-    ``concurrent_years`` at a time.  Per-year signals are kept partitioned by
+    ``concurrent_years`` at a time (by default as many as the driver memory allows,
+    at most three).  Per-year signals are kept partitioned by
     ``as_of_year`` and ``model`` under ``out_dir`` (by default a folder named by a hash
     of the snapshots, so a rerun on the same data resumes with the snapshots not yet
     done).  A snapshot that cannot train is skipped and listed under ``skipped``.
@@ -391,6 +398,9 @@ def first_signal_year(spark: SparkSession, root: str, out_dir: str | None = None
             if path_exists(spark, f"{out}/signals/as_of_year={v}/_SUCCESS")}
     done |= {int(v) for v in list_partition_values(spark, f"{out}/skipped", "as_of_year")}
     pending = [y for y in range(first, last + 1) if y not in done]
+    if concurrent_years is None:
+        concurrent_years = int(max(1, min(MAX_CONCURRENT_SNAPSHOTS,
+                                          memory_gb(spark) // GB_PER_CONCURRENT_SNAPSHOT)))
     with ThreadPoolExecutor(max_workers=concurrent_years) as pool:
         list(pool.map(lambda y: _year_signals(spark, training, prediction, y, out), pending))
     per_year = spark.read.parquet(f"{out}/signals")

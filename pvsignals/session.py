@@ -16,11 +16,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "pvsignals", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create or reuse a session with the settings the jobs are tuned for.
+
+    ``driver_memory`` only applies when this call starts the JVM (a new local session);
+    concurrent model fits keep their trees on the driver.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -81,3 +87,15 @@ def checkpointed(df, eager: bool = True):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def memory_gb(spark: SparkSession, key: str = "spark.driver.memory",
+              default: str = "1g") -> float:
+    """A memory setting of the session in GiB (``512m``, ``8g``, ``2048k``...)."""
+    text = (spark.conf.get(key, None) or default).strip().lower()
+    units = {"k": 1 / 2**20, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    if text[-1:] == "b":
+        text = text[:-1]
+    if text[-1:] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / 2**30
