@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.versions import latest_rows
 from ..sources.sinks import path_exists
-from ..sources.tables import US_SCHEMAS
+from ..sources.tables import US_SCHEMAS, conform
 
 CASE = "caseid"
 VERSION = "caseversion"
@@ -71,14 +71,15 @@ def merge_latest(current: DataFrame, batch: DataFrame, keep: list[str]) -> DataF
     return untouched.unionByName(recomputed.distinct())
 
 
-def _upsert(table_dir: str, keep: list[str], state_schema: str):
+def _upsert(table_dir: str, keep: list[str], state_schema: str, schema: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = version_path(table_dir, batch_id)
         if path_exists(spark, f"{target}/_SUCCESS"):
             return
         current = read_current(spark, table_dir, state_schema)
-        merge_latest(current, batch, keep).write.mode("overwrite").parquet(target)
+        # Text is normalised as in the batch readers: trailing blanks off, empty as NULL.
+        merge_latest(current, conform(batch, schema), keep).write.mode("overwrite").parquet(target)
         (batch.select("year", "quarter").distinct()
          .write.mode("overwrite").parquet(f"{table_dir}/_quarters/batch={batch_id}"))
     return run
@@ -98,7 +99,7 @@ def follow_latest_versions(spark: SparkSession, landing_dir: str, table_dir: str
     state_schema = ", ".join(f"{c} {full[c]}" for c in keep)
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
-    query = (stream.writeStream.foreachBatch(_upsert(table_dir, keep, state_schema))
+    query = (stream.writeStream.foreachBatch(_upsert(table_dir, keep, state_schema, schema))
              .option("checkpointLocation", checkpoint_dir or f"{table_dir}/_stream")
              .trigger(availableNow=True).start())
     query.awaitTermination()
