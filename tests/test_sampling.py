@@ -157,3 +157,36 @@ def test_class_balance_counts(spark):
     got = {(r["stage"], r["label"]): r["rows"]
            for r in sampling.class_balance(only_zero, only_zero).collect()}
     assert got[("before", 1)] == 0 and got[("after", 1)] == 0
+
+
+def test_approximate_neighbours_are_near(spark):
+    df, rows = _points(spark, 400, dim=5, seed=9)
+    got = sampling.approximate_neighbours(df, k=5).collect()
+    expect = _brute_neighbours(rows, 5)
+    by_pid = {}
+    for r in got:
+        by_pid.setdefault(r["pid"], []).append(r)
+    assert set(by_pid) == set(expect)
+    hits = 0
+    for pid, lst in by_pid.items():
+        assert sorted(r["rank"] for r in lst) == list(range(5))
+        assert len({r["nid"] for r in lst}) == 5 and pid not in {r["nid"] for r in lst}
+        vec = dict(rows)
+        for r in lst:
+            assert r["dist"] == pytest.approx(math.dist(vec[pid], vec[r["nid"]]))
+        true = {q for q, _ in expect[pid]}
+        hits += len(true & {r["nid"] for r in lst})
+    assert hits / (5 * len(by_pid)) > 0.6
+
+
+def test_approximate_neighbours_fall_back_to_exact(spark):
+    # A tight cluster and a few far outliers: hashing finds no close partners for the
+    # outliers, which then get their exact neighbours.
+    rows = [(i, [float(i % 3) * 0.01, 0.0]) for i in range(60)]
+    rows += [(100 + i, [1000.0 * (i + 1), -500.0 * i]) for i in range(3)]
+    df = spark.createDataFrame(rows, "pid BIGINT, vec ARRAY<DOUBLE>")
+    got = sampling.approximate_neighbours(df, k=5, hash_tables=2, rounds=1).collect()
+    expect = _brute_neighbours(rows, 5)
+    for pid in (100, 101, 102):
+        mine = sorted((r["rank"], r["nid"]) for r in got if r["pid"] == pid)
+        assert [n for _, n in mine] == [q for q, _ in expect[pid]]
