@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+from ..sources.lookups import MAX_BROADCAST_ROWS
+
 
 def suspect_drugs(drugs: DataFrame, role_col: str, roles) -> DataFrame:
     """Keep drug rows whose role is one of ``roles`` (suspected drugs)."""
@@ -26,6 +29,33 @@ def select_cohort(df: DataFrame, name_col: str, study: str, comparator: str) ->
     return df.where(cohort_condition(name_col, study, comparator))
 
 
+def broadcast_keys(rows: DataFrame, cols: list[str],
+                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The distinct ``cols`` of ``rows`` when there are at most ``max_rows`` of them.
+
+    Only the reports naming the study drug or the comparator matter downstream, a small
+    slice of every report table.  Their key set is written once to the shared folder and
+    counted there; a set within the bound is returned for :func:`restrict_to_keys`, a
+    larger one gives None.
+    """
+    keys = checkpointed(rows.select(*cols).distinct())
+    return keys if keys.count() <= max_rows else None
+
+
+def restrict_to_keys(df: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose key columns occur in ``keys``, cut before any shuffle.
+
+    The key set is broadcast and ``df`` is filtered by a semi-join inside its own scan
+    stage, so the bulk of a large table is never shuffled.  With ``keys`` None (the set
+    failed the size check) ``df`` is returned as it is, and the caller's own join on the
+    same keys does the filtering by shuffle.  Use it only where that join is inner on the
+    keys, or a left join whose driving rows all carry keys of ``keys``.
+    """
+    if keys is None:
+        return df
+    return df.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def assign_arm(name_col: str, study: str) -> Column:
     """``study_drug``: 1 for the study prefix, 0 for the comparator."""
     return F.when(F.col(name_col).startswith(study), 1).otherwise(0).cast("int")

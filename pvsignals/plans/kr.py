@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from ..functions import kr_codes
 from ..operators.assemble import (CELLS, assemble_dataset, frequency_rank, split_by_label)
-from ..operators.cohort import (assign_arm, cohort_condition, drug_event_pairs,
-                                rejected_pairs, suspect_drugs)
+from ..operators.cohort import (assign_arm, broadcast_keys, cohort_condition,
+                                drug_event_pairs, rejected_pairs, restrict_to_keys,
+                                suspect_drugs)
 from ..operators.contingency import arm_totals, contingency, event_arm_counts
 from ..operators.covariates import (KR_COVARIATES, KR_COVARIATES_AS_WRITTEN, count_columns,
                                     covariate_names, indicator_columns)
@@ -85,8 +86,11 @@ def suspected(drug: DataFrame, study: str | None = None,
 
 
 def pair_table(drug: DataFrame, adr: DataFrame, study: str | None = None,
-               comparator: str | None = None) -> DataFrame:
-    events = adr.select("kd_no", "whoart_arrn", "whoart_seq", "rvln_dt")
+               comparator: str | None = None, reports: DataFrame | None = None) -> DataFrame:
+    """Drug-event pairs; ``reports`` (see :func:`restrict_to_keys`) cuts the events to
+    the reports of the chosen drugs before the join."""
+    events = restrict_to_keys(adr.select("kd_no", "whoart_arrn", "whoart_seq", "rvln_dt"),
+                              reports)
     return drug_event_pairs(suspected(drug, study, comparator), events, "kd_no",
                             "dose_str_dt", "rvln_dt", PAIR_GRAIN)
 
@@ -111,15 +115,18 @@ def cohort_table(t: dict, as_written: bool = False, study: str = STUDY,
     """Cohort rows: latest reports' pairs of the study drug or the comparator, joined to
     patient and reporter levels on ``kd_no`` and made distinct on the recoded grain.
 
-    The prefix filter is applied to the drug scan before any join; every join is on
-    ``kd_no``, so the four inputs are each shuffled once and the distinct reuses that
-    partitioning.
+    The prefix filter is applied to the drug scan before any join, and the event,
+    patient and reporter tables are cut to the cohort's reports by a broadcast semi-join
+    when that key set passes the size check.  Every join is on ``kd_no``, so the inputs
+    are each shuffled once and the distinct reuses that partitioning.
     """
-    pairs = pair_table(t["drug"], t["adr"], study, comparator)
+    reports = broadcast_keys(suspected(t["drug"], study, comparator), ["kd_no"])
+    pairs = pair_table(t["drug"], t["adr"], study, comparator, reports)
     latest = latest_report_table(t["group"]).select("kd_no")
     rows = (pairs.join(latest, "kd_no", "left_semi")
-            .join(patient_levels(t["basic"]), "kd_no")
-            .join(reporter_levels(t["reporter"], as_written), "kd_no"))
+            .join(patient_levels(restrict_to_keys(t["basic"], reports)), "kd_no")
+            .join(reporter_levels(restrict_to_keys(t["reporter"], reports), as_written),
+                  "kd_no"))
     return (rows.select(*COHORT_GRAIN).distinct()
             .withColumn("study_drug", assign_arm("drug_chem", study)))
 

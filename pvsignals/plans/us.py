@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ..functions import us_codes
 from ..functions.text import parse_plain_number
 from ..operators.assemble import CELLS, assemble_dataset, split_by_label
-from ..operators.cohort import assign_arm, cohort_condition, suspect_drugs
+from ..operators.cohort import (assign_arm, broadcast_keys, cohort_condition,
+                                restrict_to_keys, suspect_drugs)
 from ..operators.contingency import arm_totals, contingency, event_arm_counts
 from ..operators.covariates import US_COVARIATES, count_columns, covariate_names
 from ..operators.versions import latest_rows
@@ -78,13 +79,20 @@ def report_level_table(latest: DataFrame, outc: DataFrame, rpsr: DataFrame,
 
 def analysis_table(t: dict, as_written: bool = False, study: str = STUDY,
                    comparator: str = COMPARATOR) -> DataFrame:
-    """Recoded analysis rows: one per distinct combination of raw values."""
-    latest = latest_version_table(t["demo"], resolve=not as_written)
+    """Recoded analysis rows: one per distinct combination of raw values.
+
+    Every other table is first cut to the cohort's reports (all versions of its cases
+    for the patient table, so that version resolution still sees whole cases) when that
+    key set passes the broadcast size check.
+    """
     drugs = cohort_drug_table(t["drug"], study, comparator).drop("study_drug")
+    reports = broadcast_keys(drugs, KEY)
+    cases = None if reports is None else reports.select("caseid").distinct()
+    latest = latest_version_table(restrict_to_keys(t["demo"], cases), resolve=not as_written)
     raw = (drugs.join(latest, KEY)
-           .join(t["reac"].select(*KEY, "pt"), KEY, "left")
-           .join(t["outc"].select(*KEY, "outc_cod"), KEY, "left")
-           .join(t["rpsr"].select(*KEY, "rpsr_cod"), KEY, "left")
+           .join(restrict_to_keys(t["reac"].select(*KEY, "pt"), reports), KEY, "left")
+           .join(restrict_to_keys(t["outc"].select(*KEY, "outc_cod"), reports), KEY, "left")
+           .join(restrict_to_keys(t["rpsr"].select(*KEY, "rpsr_cod"), reports), KEY, "left")
            .select(*RAW_GRAIN).distinct())
     return raw.select(
         "primaryid", "caseid", "prod_ai", "role_cod", "pt",
