@@ -121,9 +121,25 @@ def _top_k(cand: DataFrame, k: int) -> DataFrame:
             .where(F.col("rank") < k).select("pid", F.col("rank").cast("int"), "nid", "dist"))
 
 
-def _within_bound(pts: DataFrame, with_r: DataFrame) -> DataFrame:
-    """Every pair ``(pid, nid)`` with ``|p(nid) - p(pid)| <= r(pid)``, with its distance,
-    found by an equi-join on bins of the projection."""
+def _candidates(pts: DataFrame, k: int) -> DataFrame:
+    """The points that can be anyone's neighbour: the ``k + 1`` smallest ``pid`` of each
+    distinct vector.
+
+    A point further down its vector's list is never among anyone's ``k`` nearest: the
+    ``k + 1`` before it are exactly as near and come first in ``pid`` order, and at most
+    one of them is the query point itself.  Keeping only them bounds the pairs that a
+    repeated vector yields, however many points share it.  Spark applies the
+    ``row_number`` limit in each map task before the shuffle, so a vector held by a
+    large share of the points never gathers in one task.
+    """
+    w = Window.partitionBy("vec").orderBy("pid")
+    return (pts.withColumn("_copy", F.row_number().over(w))
+            .where(F.col("_copy") <= k + 1).drop("_copy"))
+
+
+def _within_bound(cands: DataFrame, with_r: DataFrame) -> DataFrame:
+    """Every pair ``(pid, nid)`` with ``|p(nid) - p(pid)| <= r(pid)`` and ``nid`` among
+    ``cands``, with its distance, found by an equi-join on bins of the projection."""
     width = with_r.agg(F.avg("r")).first()[0] or 0.0
     width = width if width > 0 else 1.0
     left = with_r.select(
@@ -131,7 +147,7 @@ def _within_bound(pts: DataFrame, with_r: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.floor((F.col("p") - F.col("r")) / width).cast("bigint"),
                              F.floor((F.col("p") + F.col("r")) / width).cast("bigint")))
         .alias("bin"))
-    right = pts.select(F.col("pid").alias("nid"), F.col("vec").alias("nvec"),
+    right = cands.select(F.col("pid").alias("nid"), F.col("vec").alias("nvec"),
                        F.col("p").alias("np"),
                        F.floor(F.col("p") / width).cast("bigint").alias("bin"))
     return (left.join(right, "bin")
@@ -152,6 +168,8 @@ def nearest_neighbours(points: DataFrame, k: int = 5, buckets: int | None = None
     the ``k`` nearest among each point's ``2k`` neighbours in that order bound its
     k-th distance ``r``; every true neighbour then lies within ``|p(y) - p(x)| <= r``,
     which is found with an equi-join on bins of ``p`` followed by the exact test.
+    Only the first ``k + 1`` copies of a repeated vector are candidates (see
+    :func:`_candidates`), which changes no result.
     """
     pts, m = _indexed_points(points, buckets)
     if m <= k:
@@ -161,7 +179,7 @@ def nearest_neighbours(points: DataFrame, k: int = 5, buckets: int | None = None
     if only is not None:
         bound = bound.join(only.select("pid").distinct(), "pid", "left_semi")
     with_r = pts.join(bound, "pid")
-    out = _top_k(_within_bound(pts, with_r), k)
+    out = _top_k(_within_bound(_candidates(pts, k), with_r), k)
     # The neighbour table is small (k rows a point): keep it and release the points.
     out = out.persist()
     out.count()
@@ -196,10 +214,11 @@ def approximate_neighbours(points: DataFrame, k: int = 5, hash_tables: int = 4,
         inputCol="v", outputCol="h", numHashTables=hash_tables,
         bucketLength=bucket_length or max(threshold, 1e-9), seed=seed).fit(vec)
     hashed = lsh.transform(vec).persist()
+    cands = hashed.join(_candidates(pts, k).select("pid"), "pid", "left_semi")
     found = None
     todo = hashed
     for _ in range(rounds):
-        pairs = (lsh.approxSimilarityJoin(todo, hashed, threshold, distCol="dist")
+        pairs = (lsh.approxSimilarityJoin(todo, cands, threshold, distCol="dist")
                  .select(F.col("datasetA.pid").alias("pid"), F.col("datasetB.pid").alias("nid"),
                          "dist")
                  .where(F.col("pid") != F.col("nid")))

@@ -46,6 +46,25 @@ def test_nearest_neighbours_exact(spark, n, buckets):
         assert [d for _, _, d in lst] == pytest.approx([d for _, d in expect[pid]])
 
 
+def test_nearest_neighbours_exact_with_a_hot_vector(spark):
+    # A third of the points share one vector and a few more share another, with ids
+    # shuffled so that copies of a vector are not contiguous.
+    rng = random.Random(7)
+    ids = list(range(240))
+    rng.shuffle(ids)
+    rows = [(pid, [2.0, 3.0, 1.0]) for pid in ids[:80]]
+    rows += [(pid, [0.0, 1.0, 4.0]) for pid in ids[80:87]]
+    rows += [(pid, [float(rng.randint(0, 5)) for _ in range(3)]) for pid in ids[87:]]
+    df = spark.createDataFrame(rows, "pid BIGINT, vec ARRAY<DOUBLE>")
+    got = sampling.nearest_neighbours(df, k=5, buckets=4).collect()
+    expect = _brute_neighbours(rows, 5)
+    by_pid = {}
+    for r in got:
+        by_pid.setdefault(r["pid"], []).append((r["rank"], r["nid"]))
+    assert {pid: [nid for _, nid in sorted(lst)] for pid, lst in by_pid.items()} == \
+        {pid: [q for q, _ in lst] for pid, lst in expect.items()}
+
+
 def test_nearest_neighbours_needs_more_points_than_k(spark):
     df, _ = _points(spark, 5, dup=False)
     with pytest.raises(ValueError):
