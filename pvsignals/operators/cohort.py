@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
+from ..session import new_run_dir
 from ..sources.lookups import MAX_BROADCAST_ROWS
 
 
@@ -34,11 +34,14 @@ def broadcast_keys(rows: DataFrame, cols: list[str],
     """The distinct ``cols`` of ``rows`` when there are at most ``max_rows`` of them.
 
     Only the reports naming the study drug or the comparator matter downstream, a small
-    slice of every report table.  Their key set is written once to the shared folder and
-    counted there; a set within the bound is returned for :func:`restrict_to_keys`, a
-    larger one gives None.
+    slice of every report table.  Their key set is computed once, written as a small
+    table under the shared work folder and counted from it; a set within the bound is
+    returned for :func:`restrict_to_keys`, a larger one gives None.
     """
-    keys = checkpointed(rows.select(*cols).distinct())
+    spark = rows.sparkSession
+    path = new_run_dir(spark, "cohort_keys")
+    rows.select(*cols).distinct().write.parquet(path)
+    keys = spark.read.parquet(path)
     return keys if keys.count() <= max_rows else None
 
 
