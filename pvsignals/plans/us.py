@@ -78,15 +78,16 @@ def report_level_table(latest: DataFrame, outc: DataFrame, rpsr: DataFrame,
 
 
 def analysis_table(t: dict, as_written: bool = False, study: str = STUDY,
-                   comparator: str = COMPARATOR) -> DataFrame:
+                   comparator: str = COMPARATOR, prefilter: bool = True) -> DataFrame:
     """Recoded analysis rows: one per distinct combination of raw values.
 
-    Every other table is first cut to the cohort's reports (all versions of its cases
-    for the patient table, so that version resolution still sees whole cases) when that
-    key set passes the broadcast size check.
+    With ``prefilter``, every other table is first cut to the cohort's reports (all
+    versions of its cases for the patient table, so that version resolution still sees
+    whole cases) when that key set passes the broadcast size check.  Callers whose
+    tables are already cut to a few cases can skip it.
     """
     drugs = cohort_drug_table(t["drug"], study, comparator).drop("study_drug")
-    reports = broadcast_keys(drugs, KEY)
+    reports = broadcast_keys(drugs, KEY) if prefilter else None
     cases = None if reports is None else reports.select("caseid").distinct()
     latest = latest_version_table(restrict_to_keys(t["demo"], cases), resolve=not as_written)
     raw = (drugs.join(latest, KEY)

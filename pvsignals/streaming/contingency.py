@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.cohort import broadcast_keys
 from ..operators.contingency import contingency
 from ..plans.us import analysis_table
 from ..sources.sinks import path_exists
@@ -34,8 +35,10 @@ def _period(year: str = "year", quarter: str = "quarter"):
 
 
 def case_contributions(tables: dict) -> DataFrame:
-    """Analysis rows per ``(caseid, pt, study_drug)`` of the given report rows."""
-    rows = analysis_table({k.removeprefix("us_"): v for k, v in tables.items()})
+    """Analysis rows per ``(caseid, pt, study_drug)`` of the given report rows, which
+    are already cut to the cases a quarter touched."""
+    rows = analysis_table({k.removeprefix("us_"): v for k, v in tables.items()},
+                          prefilter=False)
     return rows.groupBy("caseid", "pt", "study_drug").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -63,12 +66,16 @@ def _batch(landing: dict, state_dir: str, out_dir: str):
                 .select("caseid")
             touched = ids if touched is None else touched.unionByName(ids)
         touched = touched.distinct()
+        # A quarter touches a bounded share of the cases: when their ids pass the size
+        # check, history and state are filtered map-side instead of shuffled in full.
+        small = broadcast_keys(touched, ["caseid"])
+        ids = touched if small is None else F.broadcast(small)
         recomputed = case_contributions(
-            {t: df.join(touched, "caseid", "left_semi") for t, df in history.items()})
+            {t: df.join(ids, "caseid", "left_semi") for t, df in history.items()})
         contrib_at = version_path(state_dir, batch_id)
         if not path_exists(spark, f"{contrib_at}/_SUCCESS"):
             current = read_current(spark, state_dir, CONTRIBUTION_SCHEMA)
-            (current.join(touched, "caseid", "left_anti").unionByName(recomputed)
+            (current.join(ids, "caseid", "left_anti").unionByName(recomputed)
              .write.mode("overwrite").parquet(contrib_at))
         contrib = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(contrib_at)
         counts_from_contributions(contrib).write.mode("overwrite").parquet(counts_at)
