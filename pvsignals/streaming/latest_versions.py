@@ -17,7 +17,9 @@ The quarters of each batch are logged beside the table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators.cohort import broadcast_keys
 from ..operators.versions import latest_rows
 from ..sources.sinks import path_exists
 from ..sources.tables import US_SCHEMAS, conform
@@ -65,9 +67,13 @@ def merge_latest(current: DataFrame, batch: DataFrame, keep: list[str]) -> DataF
     recomputed; the others are carried over as they are."""
     incoming = batch.select(*keep).distinct()
     touched = incoming.select(CASE).distinct()
-    untouched = current.join(touched, CASE, "left_anti")
+    # A quarter's cases pass the size check in practice: the state is then split into
+    # kept and replaced cases map-side, without shuffling the whole table.
+    small = broadcast_keys(touched, [CASE])
+    ids = touched if small is None else F.broadcast(small)
+    untouched = current.join(ids, CASE, "left_anti")
     recomputed = latest_rows(
-        current.join(touched, CASE, "left_semi").unionByName(incoming), CASE, VERSION)
+        current.join(ids, CASE, "left_semi").unionByName(incoming), CASE, VERSION)
     return untouched.unionByName(recomputed.distinct())
 
 
