@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pvsignals.llm.word_pieces import in_portions
 
@@ -160,7 +160,20 @@ def identify_languages(docs: DataFrame, learnt: LanguageFilter) -> DataFrame:
     return packed.mapInArrow(identify, schema).select("row.*", "lang_pred", "score")
 
 
-def held_out() -> F.Column:
+def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
+    """Rows of ``docs`` whose text is in a language that its labelled rows teach.
+
+    Texts without a letter go, and so do those most of whose n-grams no language knows.
+    Without any labelled row nothing can be judged and all rows stay.
+    """
+    learnt = learn_languages(docs)
+    if not learnt.languages:
+        return docs
+    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), learnt)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+
+
+def held_out() -> Column:
     """Whether a document is kept from learning: a fifth of all, by the checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
