@@ -29,6 +29,10 @@ WORDS, PERCENT = 5, 80
 FREQUENT = 500_000
 #: 64-bit parts of the parity sketch.
 SKETCH = 8
+#: Sets in one prefix tree.
+PARTNERS = 4096
+#: Ids that are broadcast at most (8 bytes each).
+BROADCAST_IDS = 2_000_000
 
 
 class GlobalOrder:
@@ -141,24 +145,38 @@ class TreeOverlap:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough."""
+    """The pairs (a, b) whose sets overlap enough.
+
+    The sets to compare with ``a`` follow ``a``'s own in the order of a prefix tree.  Where
+    there are very many they are dealt to several such trees.
+    """
+    trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("trees"))
+    first = (trees.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)))
+             .join(sets.withColumnRenamed("node", "a"), "a").select("a", "tree", F.lit(None).cast("long").alias("b"), "shingles"))
+    others = (pairs.join(trees, "a").withColumn("tree", F.pmod("b", "trees"))
+              .join(sets.withColumnRenamed("node", "b"), "b").select("a", "tree", "b", "shingles"))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, tree = None, None
+        tree = None
         for batch in batches:
-            a, b, kept = batch.column(0).to_pylist(), batch.column(1).to_pylist(), []
-            for k in range(len(a)):
-                if a[k] != name:
-                    name, tree = a[k], TreeOverlap(batch.column(2)[k].values.to_numpy(), percent)
-                if tree.linked(batch.column(3)[k].values.to_numpy()):
-                    kept.append((a[k], b[k]))
+            kept = []
+            for a, b, shingles in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
+                if b is None:
+                    tree = TreeOverlap(shingles.values.to_numpy(), percent)
+                elif tree.linked(shingles.values.to_numpy()):
+                    kept.append((a, b))
             if kept:
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*kept)], ["a", "b"])
 
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b"))
-    # the second key splits a node with very many partners; the order is that of a prefix tree
-    dealt = both.select("a", "b", "one", "other").repartition("a", F.pmod(F.col("b"), F.lit(64)))
-    return dealt.sortWithinPartitions("a", "other").mapInArrow(compare, "a long, b long")
+    in_trees = first.unionByName(others).repartition("a", "tree")
+    return (in_trees.sortWithinPartitions("a", "tree", F.col("b").isNotNull(), "shingles")
+            .mapInArrow(compare, "a long, b long"))
+
+
+def _rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` with one of the ``ids``; few ids are sent to the texts, not the texts to them."""
+    small = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi")
 
 
 def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, frequent: int = FREQUENT) -> DataFrame:
@@ -205,8 +223,7 @@ def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
             if len(shingles):
                 yield _node(shingles), order.value.apply(shingles)[::-1].view(np.int64)
 
-        texts = docs.join(wanted, "doc_id", "left_semi")
-        return checkpointed(_over_sets(texts, ordered, "node long, shingles array<long>", words).dropDuplicates(["node"]))
+        return checkpointed(_over_sets(_rows_with(docs, wanted), ordered, "node long, shingles array<long>", words))
 
     stars = checkpointed(filtered(met.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()))
     links = checkpointed(_linked(stars, sets_of(stars), percent))
@@ -231,8 +248,8 @@ def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose document names its group; of repeated ids one row stays."""
     names = groups.where("doc_id = component_id").groupBy("doc_id").count()
-    single = docs.join(names.where("count = 1"), "doc_id", "left_semi")
-    repeated = docs.join(names.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    single = _rows_with(docs, names.where("count = 1").select("doc_id"))
+    repeated = _rows_with(docs, names.where("count > 1").select("doc_id")).dropDuplicates(["doc_id"])
     return single.unionByName(repeated).select(*docs.columns)
 
 

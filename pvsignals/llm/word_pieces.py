@@ -65,7 +65,7 @@ class TextEncoder:
     (little-endian unsigned 32-bit).
     """
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]], capacity: int = 300_000):
+    def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]], capacity: int = 200_000):
         self.encode_pieces, self.capacity = encode_pieces, capacity
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -89,7 +89,7 @@ class TextEncoder:
         return [b"".join([*map(piece_ids, head), *map(word_ids, words)]) for head, words in zip(heads, rest)]
 
 
-def in_portions(texts: Iterable[str], characters: int = 1_000_000) -> Iterable[list[str]]:
+def in_portions(texts: Iterable[str], characters: int = 500_000) -> Iterable[list[str]]:
     """Lists of whole texts of about so many characters together."""
     portion, size = [], 0
     for text in texts:
