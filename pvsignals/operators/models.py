@@ -1,8 +1,8 @@
 """Classifiers: feature vectors, boosted trees, random forests and grid search.
 
-The training sets hold one row per labelled event, so they are small; the models are
-fitted with MLlib so that the same code runs where the data live, and the fold models
-of a grid search are fitted in parallel.
+Random forests are MLlib's, and the fold models of their grid search are fitted in
+parallel.  Boosted trees are second-order (:mod:`.boosting`) and all fits of a grid point
+grow in the same Spark jobs.
 """
 
 from __future__ import annotations
@@ -11,19 +11,20 @@ import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       RandomForestClassificationModel,
+from pyspark.ml.classification import (RandomForestClassificationModel,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+from .boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 from .evaluation import roc_auc
 
-# Boosted trees: 500 rounds at learning rate 0.1, depth 10, at least 6 rows per leaf
-# (each row carries unit weight in MLlib's boosting), 0.8 of the features, seed 111.
-GBT_GRID = [{"maxIter": 500, "stepSize": 0.1, "maxDepth": 10, "minInstancesPerNode": 6,
-             "featureSubsetStrategy": "0.8", "seed": 111}]
+# Boosted trees: 500 rounds at learning rate 0.1, depth 10, at least 6 units of hessian
+# weight per leaf, minimum gain 0.2, 0.8 of the features for each tree, seed 111.
+GBT_GRID = [{"maxIter": 500, "stepSize": 0.1, "maxDepth": 10, "minChildWeight": 6.0,
+             "minGain": 0.2, "columnShare": 0.8, "seed": 111}]
 
 # Random forest: 600 trees, depth 12, at least 3 rows per leaf, Gini, bootstrap samples,
 # square root of the feature count per split, seed 111.
@@ -58,17 +59,10 @@ def with_vector(df: DataFrame, features: str = "features", out: str = "vec") ->
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 
-def estimator(model: str, params: dict | None = None):
-    """``gbt`` or ``forest`` classifier reading ``vec`` and ``label``."""
-    if model == "gbt":
-        est = GBTClassifier(featuresCol="vec", labelCol="label", maxBins=64)
-    elif model == "forest":
-        est = RandomForestClassifier(featuresCol="vec", labelCol="label", maxBins=64)
-    else:
-        raise ValueError(f"unknown model {model!r}")
-    if params:
-        est = est.setParams(**params)
-    return est
+def forest_estimator(params: dict | None = None) -> RandomForestClassifier:
+    """Random forest reading ``vec`` and ``label``."""
+    est = RandomForestClassifier(featuresCol="vec", labelCol="label", maxBins=64)
+    return est.setParams(**params) if params else est
 
 
 def param_text(point: dict) -> str:
@@ -80,6 +74,28 @@ def _fold_auc(model, valid: DataFrame) -> float:
     return float(roc_auc(scored, by=()).first()["auc"])
 
 
+def _result(df: DataFrame, model: str, points: list[dict], metrics: list[float]):
+    """Place of the best grid point and the table of all."""
+    best = max(range(len(points)), key=lambda i: (metrics[i], -i))
+    rows = [(model, param_text(point), float(metric), i == best)
+            for i, (point, metric) in enumerate(zip(points, metrics))]
+    return best, df.sparkSession.createDataFrame(
+        rows, "model STRING, params STRING, mean_cv_auc DOUBLE, best BOOLEAN")
+
+
+def _boosted_search(df: DataFrame, grid: list[dict], fold: str, folds: int):
+    """Grid search of boosted trees: the fold models of a point and its refit grow together."""
+    rows = checkpointed(df.select("features", "label", F.col(fold).cast("int").alias("fold")))
+    fitted, metrics = [], []
+    for point in grid:
+        *parts, whole = fit_boosted_trees(rows, BoostingSettings(**point), [*range(folds), -1])
+        aucs = [_fold_auc(part, rows.where(F.col("fold") == f)) for f, part in enumerate(parts)]
+        fitted.append(whole)
+        metrics.append(sum(aucs) / folds)
+    best, table = _result(df, "gbt", grid, metrics)
+    return fitted[best], table
+
+
 def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
                 folds: int = 5, parallelism: int = 6):
     """Cross-validate each grid point over the given folds, refit the best on all rows.
@@ -91,6 +107,10 @@ def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
     Returns ``(best_model, table)`` where the table has ``model, params, mean_cv_auc,
     best``.
     """
+    if model == "gbt":
+        return _boosted_search(df, [dict(p) for p in grid], fold, folds)
+    if model != "forest":
+        raise ValueError(f"unknown model {model!r}")
     data = with_vector(df.withColumn("label", F.col("label").cast("double"))
                        .withColumn(fold, F.col(fold).cast("int")))
     # The training rows are one per event, bounded by the event dictionary.  Few
@@ -104,36 +124,39 @@ def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
 
     def fit_fold(task):
         i, f = task
-        fitted = estimator(model, points[i]).fit(data.where(F.col(fold) != f))
+        fitted = forest_estimator(points[i]).fit(data.where(F.col(fold) != f))
         return task, _fold_auc(fitted, data.where(F.col(fold) == f))
 
     def refit(i):
-        return estimator(model, points[i]).fit(data)
+        return forest_estimator(points[i]).fit(data)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         early = pool.submit(refit, 0) if len(points) == 1 else None
         aucs = dict(pool.map(fit_fold, tasks))
         metrics = [sum(aucs[(i, f)] for f in range(folds)) / folds
                    for i in range(len(points))]
-        best_i = max(range(len(points)), key=lambda i: (metrics[i], -i))
+        best_i, table = _result(df, model, points, metrics)
         best = early.result() if early is not None else refit(best_i)
     data.unpersist()
-    rows = [(model, param_text(points[i]), float(metrics[i]), i == best_i)
-            for i in range(len(points))]
-    table = df.sparkSession.createDataFrame(
-        rows, "model STRING, params STRING, mean_cv_auc DOUBLE, best BOOLEAN")
     return best, table
 
 
-MODEL_CLASSES = {"gbt": GBTClassificationModel, "forest": RandomForestClassificationModel}
+def save_model(model, spark: SparkSession, path: str) -> None:
+    """Keep a fitted model for :func:`load_model`."""
+    if isinstance(model, BoostedTrees):
+        model.save(spark, path)
+    else:
+        model.write().overwrite().save(path)
 
 
-def load_model(model: str, path: str):
-    """A fitted ``gbt`` or ``forest`` model saved with ``model.write().save(path)``."""
-    return MODEL_CLASSES[model].load(path)
+def load_model(model: str, spark: SparkSession, path: str):
+    """A fitted ``gbt`` or ``forest`` model saved with :func:`save_model`."""
+    return BoostedTrees.load(spark, path) if model == "gbt" else RandomForestClassificationModel.load(path)
 
 
 def score(model, df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns with ``probability``, the class-1 probability of each row."""
+    if isinstance(model, BoostedTrees):
+        return df.select(*keep, model.probability(F.col("features")).alias("probability"))
     out = model.transform(with_vector(df))
     return out.select(*keep, vector_to_array("probability").getItem(1).alias("probability"))

@@ -108,11 +108,11 @@ class ModelRun:
             key = models.fingerprint(self.folds, model, [models.param_text(p) for p in grid])
             where = f"{shared_dir(spark)}/pvsignals/models/{key}"
             if path_exists(spark, f"{where}/table/_SUCCESS"):
-                best = models.load_model(model, f"{where}/{model}")
+                best = models.load_model(model, spark, f"{where}/{model}")
                 table = spark.read.parquet(f"{where}/table")
             else:
                 best, table = models.grid_search(self.folds, model, grid, folds=FOLDS)
-                best.write().overwrite().save(f"{where}/{model}")
+                models.save_model(best, spark, f"{where}/{model}")
                 table.write.mode("overwrite").parquet(f"{where}/table")
                 table = spark.read.parquet(f"{where}/table")
             self.fitted[model] = (best, table)
@@ -214,6 +214,12 @@ def gbt_grid_search(spark: SparkSession, root: str) -> DataFrame:
     return run.fit("gbt")[1]
 
 
+def us_boosted_tree_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The refitted boosted trees as a table of nodes, from which any probability follows."""
+    run, _ = us_run(spark, root)
+    return run.fit("gbt")[0].nodes(spark, US_FEATURES)
+
+
 def forest_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Mean five-fold AUC of each random-forest grid point; the best is refit and kept."""
     run, _ = us_run(spark, root)
@@ -263,7 +269,8 @@ def model_feature_matrix(spark: SparkSession, root: str,
     else:
         training, prediction = kr.snapshot_datasets(spark, root)
         df = training if dataset == "kr_training_snapshots" else prediction
-        event = F.lpad(F.col(kr.EVENT).cast("string"), 4, "0")
+        code = F.col(kr.EVENT).cast("string")
+        event = F.when(F.length(code) < 4, F.lpad(code, 4, "0")).otherwise(code)
         year, cols = F.col("as_of_year").cast("int"), KR_FEATURES
     return df.select(event.alias("event"), year.alias("as_of_year"),
                      F.col("label").cast("int").alias("label"),

@@ -17,11 +17,12 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "pvsignals", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  driver_memory: str = "8g") -> SparkSession:
+                  driver_memory: str = "8g", checkpoint_dir: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for.
 
     ``driver_memory`` only applies when this call starts the JVM (a new local session);
-    concurrent model fits keep their trees on the driver.
+    concurrent model fits keep their trees on the driver.  ``checkpoint_dir`` names the
+    shared work folder and, like it, only counts for a session that this call starts.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +36,8 @@ def build_session(app_name: str = "pvsignals", master: str | None = None,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -15,11 +15,10 @@ from pvsignals.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("pvsignals-tests", master="local[8]", shuffle_partitions=8)
+    # Tests run in one local JVM; a fresh private folder stands in for the shared one.
+    session = build_session("pvsignals-tests", master="local[8]", shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="pvsignals-test-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run in one local JVM; a fresh private folder stands in for the shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pvsignals-test-"))
     yield session
 
 

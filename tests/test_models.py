@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -53,3 +54,36 @@ def test_fingerprint_ignores_order(spark):
     assert models.fingerprint(df, "x") == models.fingerprint(df.repartition(4).orderBy("event"), "x")
     assert models.fingerprint(df, "x") != models.fingerprint(df.where("event <> 'e0'"), "x")
     assert models.fingerprint(df, "x") != models.fingerprint(df, "y")
+
+
+def test_boosted_tree_nodes_keep_their_rules(spark):
+    """Leaves hold 6 units of hessian weight, last splits gain 0.2, and hessians add up."""
+    df = sampling.stratified_folds(_planted(spark, 400), ["event"], "label", 5)
+    best, _ = models.grid_search(df, "gbt", [{"maxIter": 8, "maxDepth": 4, "seed": 111}], folds=5)
+    nodes = {(r["tree"], r["node"]): r for r in best.nodes(spark, ["x", "y", "z"]).collect()}
+    for (tree, _), node in nodes.items():
+        if node["feature"] is None:
+            assert node["hessian"] >= 6 - 1e-9
+            continue
+        children = [nodes[tree, node["left"]], nodes[tree, node["right"]]]
+        assert abs(sum(c["hessian"] for c in children) - node["hessian"]) < 1e-6
+        if all(c["feature"] is None for c in children):
+            assert node["gain"] >= 0.2
+    row = df.select("features", best.probability(F.col("features")).alias("p")).first()
+    total = 0.0
+    for tree in range(8):
+        node = nodes[tree, 0]
+        while node["feature"] is not None:
+            value = row["features"]["xyz".index(node["feature"])]
+            node = nodes[tree, node["left"] if value < node["threshold"] else node["right"]]
+        total += node["value"]
+    assert abs(1 / (1 + math.exp(-total)) - row["p"]) < 1e-9
+
+
+def test_saved_boosted_trees_score_alike(spark, tmp_path):
+    df = sampling.stratified_folds(_planted(spark, 200), ["event"], "label", 5)
+    best, _ = models.grid_search(df, "gbt", [{"maxIter": 3, "maxDepth": 3}], folds=5)
+    models.save_model(best, spark, str(tmp_path))
+    again = models.load_model("gbt", spark, str(tmp_path))
+    rows = df.select(best.probability(F.col("features")).alias("p"), again.probability(F.col("features")).alias("q")).collect()
+    assert all(r["p"] == r["q"] for r in rows)
