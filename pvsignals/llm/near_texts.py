@@ -27,8 +27,8 @@ from pvsignals.session import checkpointed
 WORDS, PERCENT = 5, 80
 #: Shingles that are held back as frequent; this bounds what is broadcast (16 bytes each).
 FREQUENT = 500_000
-#: 64-bit parts of the parity sketch.
-SKETCH = 8
+#: 64-bit parts of the parity sketch, and of the wider one that tells long sets apart.
+SKETCH, WIDE_SKETCH = 8, 128
 #: Sets in one prefix tree.
 PARTNERS = 4096
 #: Ids that are broadcast at most (8 bytes each).
@@ -58,9 +58,9 @@ def _node(shingles: np.ndarray) -> int:
     return (total + len(shingles)) % 2**64 - 2**63
 
 
-def _sketch(shingles: np.ndarray) -> list[int]:
-    """For each of 512 parts of all shingles, whether the set has an odd number of them."""
-    odd = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+def _sketch(shingles: np.ndarray, parts: int) -> list[int]:
+    """For each of ``64 * parts`` classes of all shingles, whether the set has an odd number of them."""
+    odd = np.bincount((shingles & np.uint64(64 * parts - 1)).astype(np.int64), minlength=64 * parts) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -147,9 +147,16 @@ class TreeOverlap:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap enough.
 
-    The sets to compare with ``a`` follow ``a``'s own in the order of a prefix tree.  Where
-    there are very many they are dealt to several such trees.
+    Long sets that differ too much by their wide sketches aren't sent.  The others follow
+    ``a``'s own in the order of a prefix tree.  Where there are very many they are dealt to
+    several such trees.
     """
+    wide = sets.select("node", "sketch", F.size("shingles").alias("size"))
+    apart = F.aggregate(F.zip_with("u", "v", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    pairs = checkpointed(
+        pairs.join(wide.toDF("a", "u", "m"), "a").join(wide.toDF("b", "v", "n"), "b")
+        .where(apart * (100 + percent) <= (F.col("m") + F.col("n")) * (100 - percent)).select("a", "b").distinct())
+    sets = sets.select("node", "shingles")
     trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("trees"))
     first = (trees.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)))
              .join(sets.withColumnRenamed("node", "a"), "a").select("a", "tree", F.lit(None).cast("long").alias("b"), "shingles"))
@@ -189,7 +196,7 @@ def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     other columns are not read.
     """
     def described(key: int | None, shingles: np.ndarray) -> Iterator[tuple]:
-        yield (key, len(shingles), _node(shingles) if len(shingles) and key is not None else None, *_sketch(shingles))
+        yield (key, len(shingles), _node(shingles) if len(shingles) and key is not None else None, *_sketch(shingles, SKETCH))
 
     sketches = [f"s{k}" for k in range(SKETCH)]
     known = checkpointed(_over_sets(docs, described, "doc_id long, size long, node long, "
@@ -221,9 +228,9 @@ def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 
         def ordered(key: int | None, shingles: np.ndarray) -> Iterator[tuple]:
             if len(shingles):
-                yield _node(shingles), order.value.apply(shingles)[::-1].view(np.int64)
+                yield _node(shingles), _sketch(shingles, WIDE_SKETCH), order.value.apply(shingles)[::-1].view(np.int64)
 
-        return checkpointed(_over_sets(_rows_with(docs, wanted), ordered, "node long, shingles array<long>", words))
+        return checkpointed(_over_sets(_rows_with(docs, wanted), ordered, "node long, sketch array<long>, shingles array<long>", words))
 
     stars = checkpointed(filtered(met.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()))
     links = checkpointed(_linked(stars, sets_of(stars), percent))

@@ -89,7 +89,7 @@ class TextEncoder:
         return [b"".join([*map(piece_ids, head), *map(word_ids, words)]) for head, words in zip(heads, rest)]
 
 
-def in_portions(texts: Iterable[str], characters: int = 500_000) -> Iterable[list[str]]:
+def in_portions(texts: Iterable[str], characters: int = 200_000) -> Iterable[list[str]]:
     """Lists of whole texts of about so many characters together."""
     portion, size = [], 0
     for text in texts:
