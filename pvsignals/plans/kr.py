@@ -178,7 +178,8 @@ def write_snapshot_datasets(spark: SparkSession, root: str, out_dir: str,
                             only_year: int | None = None) -> dict:
     """Write the training and prediction datasets partitioned by ``as_of_year``.
 
-    Only the snapshot partitions produced by this run are replaced.  Returns the paths.
+    A run over all snapshots replaces the whole datasets, so that a snapshot without rows
+    leaves nothing behind; a run for one year replaces that partition.  Returns the paths.
     """
     t = read_kr_tables(spark, root)
     features = snapshot_features(cohort_table(t), first, last, only_year=only_year)
@@ -187,8 +188,9 @@ def write_snapshot_datasets(spark: SparkSession, root: str, out_dir: str,
     training, prediction = split_by_label(labelled)
     paths = {"training": f"{out_dir}/training", "prediction": f"{out_dir}/prediction"}
     try:
-        write_dataset(training, paths["training"], ("as_of_year",))
-        write_dataset(prediction, paths["prediction"], ("as_of_year",))
+        replace = "all" if only_year is None else "partitions"
+        write_dataset(training, paths["training"], ("as_of_year",), replace)
+        write_dataset(prediction, paths["prediction"], ("as_of_year",), replace)
     finally:
         labelled.unpersist()
     return paths
@@ -387,12 +389,11 @@ def append_snapshot(spark: SparkSession, root: str, out_dir: str, year: int,
 
 def kr_snapshot_append(spark: SparkSession, root: str, year: int = LAST_YEAR,
                        first: int = FIRST_YEAR) -> DataFrame:
-    """Write the snapshots up to ``year - 1``, append ``year`` (twice, to show it is
-    idempotent) and return the rows of ``year`` from both datasets."""
+    """Write the snapshots up to ``year - 1``, append ``year`` and return the rows of
+    ``year`` from both datasets."""
     out = new_run_dir(spark, "kr_snapshot_append")
     if year > first:
         write_snapshot_datasets(spark, root, out, first, year - 1)
-    append_snapshot(spark, root, out, year, first)
     paths = append_snapshot(spark, root, out, year, first)
     parts = [read_snapshot_dataset(spark, paths[name]).where(F.col("as_of_year") == year)
              .select(F.lit(name).alias("dataset"), "*") for name in ("training", "prediction")]

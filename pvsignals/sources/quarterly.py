@@ -75,9 +75,13 @@ def header_line(spark: SparkSession, path: str) -> str:
 
 def _scan(spark: SparkSession, paths: list, sep: str) -> DataFrame:
     """One CSV scan of files sharing a header: every column as text, no quoting, no
-    whitespace trimming, empty fields as empty text."""
+    whitespace trimming, empty fields as empty text.
+
+    A line with more or fewer fields than the header fails the read.  That needs all
+    columns to be parsed, since a pruned line can't be counted."""
     return (spark.read.option("header", "true").option("sep", sep).option("quote", "")
-            .option("escape", "").option("inferSchema", "false").option("mode", "PERMISSIVE")
+            .option("escape", "").option("inferSchema", "false").option("mode", "FAILFAST")
+            .option("columnPruning", "false")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", None).option("emptyValue", "")

@@ -73,3 +73,13 @@ def test_stack_aligns_by_name(spark):
     typed = stack_extracts([b], "primaryid BIGINT, sex STRING, wt STRING")
     assert [tuple(r) for r in typed.collect()] == [(2, "F", None)]
     assert typed.where(F.col("wt").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("line", ["2$2$A$B", "2$2"])
+def test_lines_that_do_not_fit_the_header_fail(spark, tmp_path, line):
+    """The broken line is made up: a separator too many or too few."""
+    path = tmp_path / "REAC14Q1.txt"
+    path.write_text(f"primaryid$caseid$pt\n1$1$A\n{line}\n")
+    rows = read_delimited(spark, str(path), "primaryid BIGINT, pt STRING")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        rows.collect()
