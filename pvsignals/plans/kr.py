@@ -163,14 +163,19 @@ def labelled_dataset(spark: SparkSession, root: str, features: DataFrame) -> Dat
     return assemble_dataset(features, labels, organ, EVENT, COVARIATES, by=("as_of_year",))
 
 
+def assembled_snapshots(spark: SparkSession, root: str, first: int = FIRST_YEAR,
+                        last: int = LAST_YEAR, as_written: bool = False,
+                        only_year: int | None = None) -> DataFrame:
+    """Every event of the snapshots ``first..last`` with its counts, organ class and label."""
+    cohort = cohort_table(read_kr_tables(spark, root), as_written)
+    features = snapshot_features(cohort, first, last, as_written, only_year)
+    return labelled_dataset(spark, root, features)
+
+
 def snapshot_datasets(spark: SparkSession, root: str, first: int = FIRST_YEAR,
-                      last: int = LAST_YEAR, as_written: bool = False,
-                      only_year: int | None = None) -> tuple[DataFrame, DataFrame]:
+                      last: int = LAST_YEAR, as_written: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(training, prediction)`` datasets for the snapshots ``first..last``."""
-    t = read_kr_tables(spark, root)
-    cohort = cohort_table(t, as_written)
-    features = snapshot_features(cohort, first, last, as_written, only_year)
-    return split_by_label(labelled_dataset(spark, root, features), as_written)
+    return split_by_label(assembled_snapshots(spark, root, first, last, as_written), as_written)
 
 
 def write_snapshot_datasets(spark: SparkSession, root: str, out_dir: str,

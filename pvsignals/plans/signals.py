@@ -13,8 +13,8 @@ Oversampling happens before the folds are cut, so synthetic rows derived from on
 can land in several folds: the cross-validated AUC is optimistic, and
 :func:`generalisation_gap` reports it beside the clean test AUC.
 
-Every job takes ``(spark, root)``; jobs that write (signals, per-year results) write
-under a fresh folder of the shared work folder.
+Every job takes ``(spark, root)``; signals, per-year results and metrics have one table
+each in the shared work folder, in which a run replaces its own partitions.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluation, models, sampling
+from ..operators.assemble import split_by_label
 from ..operators.covariates import KR_COVARIATES, US_COVARIATES, covariate_names
 from ..session import (checkpointed, ensure_checkpoint_dir, memory_gb, new_run_dir,
                        shared_dir)
@@ -67,15 +68,15 @@ def fold_rows(balanced: DataFrame, keys: list[str]) -> DataFrame:
 
 
 class ModelRun:
-    """The prepared parts of one training dataset: split, oversampled folds."""
+    """The prepared parts of one training dataset: split, oversampled folds.
+
+    ``training`` is read several times, so it should be a written table or a checkpoint.
+    """
 
     def __init__(self, training: DataFrame, keys: list[str], feature_cols: list[str]):
         self.keys = keys
         self.feature_cols = feature_cols
-        # One row per labelled event: small, but its plan is the whole report pipeline.
-        # A reliable checkpoint cuts that lineage before the splits and self-joins.
-        rows = checkpointed(feature_rows(training, keys, feature_cols))
-        self.split = checkpointed(split_rows(rows, keys))
+        self.split = checkpointed(split_rows(feature_rows(training, keys, feature_cols), keys))
         self.train = self.split.where(F.col("part") == "train").drop("part")
         self.test = self.split.where(F.col("part") == "test").drop("part")
         self._balanced = None
@@ -160,16 +161,19 @@ class ModelRun:
 
 
 def us_run(spark: SparkSession, root: str) -> tuple[ModelRun, DataFrame]:
-    training, prediction = us.datasets(spark, root)
-    return ModelRun(training, ["event", "soc1"], US_FEATURES), checkpointed(prediction)
+    """The US training rows prepared for models, and the prediction rows.
+
+    Both are cut from one checkpoint, so the report pipeline runs once for them.
+    """
+    training, prediction = split_by_label(checkpointed(us.assembled(spark, root)))
+    return ModelRun(training, ["event", "soc1"], US_FEATURES), prediction
 
 
 def kr_run(spark: SparkSession, root: str, year: int = kr.LAST_YEAR):
-    training, prediction = kr.snapshot_datasets(spark, root, kr.FIRST_YEAR, year,
-                                                only_year=year)
-    training = training.withColumnRenamed(kr.EVENT, "event")
-    prediction = prediction.withColumnRenamed(kr.EVENT, "event")
-    return ModelRun(training, ["event", "soc1"], KR_FEATURES), checkpointed(prediction)
+    """The same for the Korean snapshot of ``year``."""
+    rows = kr.assembled_snapshots(spark, root, kr.FIRST_YEAR, year, only_year=year)
+    training, prediction = split_by_label(checkpointed(rows.withColumnRenamed(kr.EVENT, "event")))
+    return ModelRun(training, ["event", "soc1"], KR_FEATURES), prediction
 
 
 def _metrics_rows(run: ModelRun, model: str, extra: dict) -> DataFrame:
@@ -288,10 +292,13 @@ def flag_rows(scored: DataFrame, threshold: float = 0.5, keys=("event", "soc1"))
 def us_signals(spark: SparkSession, root: str, model: str, out_dir: str | None = None,
                threshold: float | None = None) -> DataFrame:
     """Signals of one model on the US prediction set, written to the signals table
-    (replacing only this model's partition) with its AUC report; returns the signals."""
+    (replacing only this model's partition) with its AUC report; returns the signals.
+
+    By default all models share one table in the shared folder.
+    """
     run, prediction = us_run(spark, root)
     signals = run.signals(model, prediction, threshold=threshold)
-    out = out_dir or new_run_dir(spark, "us_signals")
+    out = out_dir or f"{shared_dir(spark)}/pvsignals/us_signals"
     write_signals(signals, f"{out}/signals")
     report = run.report(model)
     write_dataset(report, f"{out}/metrics", ("model",))
@@ -327,7 +334,7 @@ def kr_signals(spark: SparkSession, root: str, year: int = kr.LAST_YEAR,
     """Both classifiers on snapshot ``year``: signals of its unknown events, written
     partitioned by model with the AUC report."""
     run, prediction = kr_run(spark, root, year)
-    out = out_dir or new_run_dir(spark, "kr_signals")
+    out = out_dir or f"{shared_dir(spark)}/pvsignals/kr_signals"
     for model in MODELS:
         write_signals(run.signals(model, prediction), f"{out}/signals")
         report = run.report(model)
@@ -394,7 +401,8 @@ def first_signal_year(spark: SparkSession, root: str, out_dir: str | None = None
     at most three).  Per-year signals are kept partitioned by
     ``as_of_year`` and ``model`` under ``out_dir`` (by default a folder named by a hash
     of the snapshots, so a rerun on the same data resumes with the snapshots not yet
-    done).  A snapshot that cannot train is skipped and listed under ``skipped``.
+    done).  A snapshot that cannot train is skipped and listed under ``skipped``; an event
+    of such snapshots alone has ``years_scored`` 0.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -410,12 +418,19 @@ def first_signal_year(spark: SparkSession, root: str, out_dir: str | None = None
                                           memory_gb(spark) // GB_PER_CONCURRENT_SNAPSHOT)))
     with ThreadPoolExecutor(max_workers=concurrent_years) as pool:
         list(pool.map(lambda y: _year_signals(spark, training, prediction, y, out), pending))
-    per_year = spark.read.parquet(f"{out}/signals")
-    scored = prediction.select(F.col(kr.EVENT).alias("event")).distinct()
+    events = prediction.select(F.col(kr.EVENT).alias("event")).distinct()
+    per_year = (spark.read.parquet(f"{out}/signals") if path_exists(spark, f"{out}/signals")
+                else spark.createDataFrame([], "event INT, as_of_year INT, model STRING, signal INT"))
+    return first_years(events, per_year)
+
+
+def first_years(events: DataFrame, per_year: DataFrame) -> DataFrame:
+    """``first_year`` and ``years_scored`` of every event and model from per-year signals."""
+    pairs = events.select("event", F.explode(F.array(*[F.lit(m) for m in MODELS])).alias("model"))
     flagged = evaluation.first_flagged(per_year, ["event", "model"])
-    return (flagged.join(scored, "event", "left_semi")
-            .select(F.col("event").cast("int").alias(kr.EVENT), "model", "first_year",
-                    "years_scored"))
+    return pairs.join(flagged, ["event", "model"], "left").select(
+        F.col("event").cast("int").alias(kr.EVENT), "model", "first_year",
+        F.coalesce("years_scored", F.lit(0)).alias("years_scored"))
 
 
 def skipped_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:

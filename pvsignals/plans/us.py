@@ -90,10 +90,10 @@ def analysis_table(t: dict, as_written: bool = False, study: str = STUDY,
     reports = broadcast_keys(drugs, KEY) if prefilter else None
     cases = None if reports is None else reports.select("caseid").distinct()
     latest = latest_version_table(restrict_to_keys(t["demo"], cases), resolve=not as_written)
-    raw = (drugs.join(latest, KEY)
-           .join(restrict_to_keys(t["reac"].select(*KEY, "pt"), reports), KEY, "left")
-           .join(restrict_to_keys(t["outc"].select(*KEY, "outc_cod"), reports), KEY, "left")
-           .join(restrict_to_keys(t["rpsr"].select(*KEY, "rpsr_cod"), reports), KEY, "left")
+    # A version filed several times has its rows as often; they would multiply in the joins.
+    reac, outc, rpsr = (restrict_to_keys(t[name].select(*KEY, code), reports).distinct()
+                        for name, code in (("reac", "pt"), ("outc", "outc_cod"), ("rpsr", "rpsr_cod")))
+    raw = (drugs.join(latest, KEY).join(reac, KEY, "left").join(outc, KEY, "left").join(rpsr, KEY, "left")
            .select(*RAW_GRAIN).distinct())
     return raw.select(
         "primaryid", "caseid", "prod_ai", "role_cod", "pt",
@@ -119,12 +119,15 @@ def labelled_dataset(spark: SparkSession, root: str, features: DataFrame) -> Dat
     return assemble_dataset(features, labels, organ, "pt", COVARIATES, event_out="event")
 
 
+def assembled(spark: SparkSession, root: str, as_written: bool = False) -> DataFrame:
+    """Every reported term with its counts, organ class and label."""
+    rows = analysis_table(read_us_tables(spark, root), as_written)
+    return labelled_dataset(spark, root, term_features(rows, as_written)).select(*DATASET_COLUMNS)
+
+
 def datasets(spark: SparkSession, root: str, as_written: bool = False):
     """``(training, prediction)`` datasets."""
-    rows = analysis_table(read_us_tables(spark, root), as_written)
-    labelled = labelled_dataset(spark, root, term_features(rows, as_written))
-    training, prediction = split_by_label(labelled, as_written)
-    return training.select(*DATASET_COLUMNS), prediction.select(*DATASET_COLUMNS)
+    return split_by_label(assembled(spark, root, as_written), as_written)
 
 
 def write_datasets(spark: SparkSession, root: str, out_dir: str) -> dict:

@@ -1,9 +1,10 @@
 """Keep the US two-by-two counts current as quarterly files arrive.
 
-The demographic file of a quarter announces it: a file stream over the demographic
-landing folder yields one quarter per micro-batch.  For each batch the job finds the
-cases with any row in the new quarter, in any of the five tables, and recomputes only
-those cases from their rows of that quarter and earlier.  A case's contribution is its
+All five tables are file streams, and the demographic file of a quarter announces it.
+Each micro-batch says which quarters have new files in any table.  The job finds the
+cases with a row in those quarters and recomputes only them, from their rows up to the
+latest quarter announced so far.  So a file that arrives late, be it a whole quarter or
+one table of it, is counted without taking back anything newer.  A case's contribution is its
 analysis rows per (term, arm); replacing a case's contribution retracts whatever its
 superseded versions contributed.  The counts are then the sums of all contributions,
 and the cells follow as in the batch job.
@@ -15,6 +16,8 @@ when its versions are complete and rewritten otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ from .latest_versions import read_current, version_path
 
 TABLES = ("us_demo", "us_drug", "us_reac", "us_outc", "us_rpsr")
 CONTRIBUTION_SCHEMA = "caseid BIGINT, pt STRING, study_drug INT, n BIGINT"
+QUARTER_SCHEMA = "year INT, quarter INT"
 COUNTS_SCHEMA = "pt STRING, a BIGINT, b BIGINT, c BIGINT, d BIGINT"
 
 
@@ -50,14 +54,25 @@ def counts_from_contributions(contrib: DataFrame) -> DataFrame:
     return contingency(per_term, "pt")
 
 
+def _latest_announced(spark: SparkSession, out_dir: str, batch_id: int) -> int:
+    """The latest period that batches before ``batch_id`` counted; 0 if there is none."""
+    if not path_exists(spark, f"{out_dir}/_quarters"):
+        return 0
+    before = published_quarters(spark, out_dir).where(F.col("batch") < batch_id)
+    return before.agg(F.max(_period())).first()[0] or 0
+
+
 def _batch(landing: dict, state_dir: str, out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counts_at = version_path(out_dir, batch_id)
         if path_exists(spark, f"{counts_at}/_SUCCESS"):
             return
-        quarters = batch.select("year", "quarter").distinct()
-        upto = batch.agg(F.max(_period())).first()[0]
+        # a few quarters a batch, however many rows their files have
+        arrived = batch.distinct().collect()
+        announced = {(r["year"], r["quarter"]) for r in arrived if r["announces"]}
+        quarters = spark.createDataFrame(sorted({(r["year"], r["quarter"]) for r in arrived}), QUARTER_SCHEMA)
+        upto = max([y * 10 + q for y, q in announced] + [_latest_announced(spark, out_dir, batch_id)])
         history = {t: conform(spark.read.parquet(landing[t]), US_SCHEMAS[t])
                    .where(_period() <= upto) for t in TABLES}
         touched = None
@@ -79,10 +94,21 @@ def _batch(landing: dict, state_dir: str, out_dir: str):
              .write.mode("overwrite").parquet(contrib_at))
         contrib = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(contrib_at)
         counts_from_contributions(contrib).write.mode("overwrite").parquet(counts_at)
-        quarters.write.mode("overwrite").parquet(f"{out_dir}/_quarters/batch={batch_id}")
+        (spark.createDataFrame(sorted(announced), QUARTER_SCHEMA)
+         .write.mode("overwrite").parquet(f"{out_dir}/_quarters/batch={batch_id}"))
     return run
 
 
+def arrivals(spark: SparkSession, landing: dict, files_per_batch: int) -> DataFrame:
+    """A stream of ``year, quarter, announces`` for every row that lands in any table;
+    ``announces`` is true for the demographic table."""
+    return reduce(DataFrame.unionByName, [
+        spark.readStream.schema(US_SCHEMAS[t]).option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing[t]).where("year is not null and quarter is not null")
+        .select("year", "quarter", F.lit(t == "us_demo").alias("announces"))
+        for t in TABLES])
+
+
 def follow_contingency(spark: SparkSession, landing: dict, state_dir: str, out_dir: str,
                        checkpoint_dir: str | None = None,
                        files_per_batch: int = 1) -> DataFrame:
@@ -92,9 +118,7 @@ def follow_contingency(spark: SparkSession, landing: dict, state_dir: str, out_d
     quarter files.  Run again when new files land; the stream resumes after the last
     completed quarter.
     """
-    stream = (spark.readStream.schema(US_SCHEMAS["us_demo"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing["us_demo"]))
-    query = (stream.writeStream.foreachBatch(_batch(landing, state_dir, out_dir))
+    query = (arrivals(spark, landing, files_per_batch).writeStream.foreachBatch(_batch(landing, state_dir, out_dir))
              .option("checkpointLocation", checkpoint_dir or f"{out_dir}/_stream")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -102,5 +126,5 @@ def follow_contingency(spark: SparkSession, landing: dict, state_dir: str, out_d
 
 
 def published_quarters(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``batch, year, quarter`` of every published count version."""
-    return spark.read.parquet(f"{out_dir}/_quarters")
+    """``batch, year, quarter``: the micro-batch that first counted each announced quarter."""
+    return spark.read.schema(f"{QUARTER_SCHEMA}, batch BIGINT").parquet(f"{out_dir}/_quarters")

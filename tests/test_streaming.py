@@ -66,10 +66,8 @@ def test_latest_versions_follow_quarters(spark):
     assert sorted(tuple(r) for r in logged) == periods
 
 
-def test_incremental_counts_equal_batch(spark):
-    run = tempfile.mkdtemp(prefix="counts-")
-    demo = _demo_rows()
-    # Made-up drug, reaction, outcome and source rows for the cases above.
+def _report_rows():
+    """Made-up drug, reaction, outcome and source rows for the cases above."""
     drug = [(101, 1, "PS", "ZELMAB", 2014, 1), (201, 2, "PS", "CORVATREX", 2014, 1),
             (102, 1, "SS", "ZELMAB", 2014, 2), (201, 2, "PS", "CORVATREX", 2014, 2),
             (303, 3, "PS", "ZELMAB", 2014, 2), (302, 3, "PS", "ZELMAB", 2014, 3),
@@ -78,12 +76,22 @@ def test_incremental_counts_equal_batch(spark):
             (201, 2, "Rash", 2014, 2), (303, 3, "Rash ", 2014, 2), (302, 3, "Cough", 2014, 3)]
     outc = [(102, 1, "HO", 2014, 2), (303, 3, "DE", 2014, 2)]
     rpsr = [(201, 2, "HP", 2014, 1)]
-    rows = {"us_demo": demo, "us_drug": drug, "us_reac": reac, "us_outc": outc,
+    return {"us_demo": _demo_rows(), "us_drug": drug, "us_reac": reac, "us_outc": outc,
             "us_rpsr": rpsr}
-    landing = {t: f"{run}/landing/{t}" for t in TABLES}
-    root = f"{run}/tables"
+
+
+def _batch_counts(spark, root, rows, upto):
+    """Counts of the batch job over the rows for which ``upto`` holds."""
     for t in TABLES:
-        spark.createDataFrame(rows[t], US_SCHEMAS[t]).write.parquet(f"{root}/{t}.parquet")
+        kept = [row for row in rows[t] if upto(t, row[-2:])]
+        spark.createDataFrame(kept, US_SCHEMAS[t]).write.parquet(f"{root}/{t}.parquet")
+    return sorted(map(tuple, us.us_contingency(spark, root).collect()), key=str)
+
+
+def test_incremental_counts_equal_batch(spark):
+    run = tempfile.mkdtemp(prefix="counts-")
+    rows = _report_rows()
+    landing = {t: f"{run}/landing/{t}" for t in TABLES}
     for i, period in enumerate([(2014, 1), (2014, 2), (2014, 3)]):
         for t in TABLES:
             if t != "us_demo":
@@ -93,6 +101,26 @@ def test_incremental_counts_equal_batch(spark):
               period, i)
         follow_contingency(spark, landing, f"{run}/state", f"{run}/out")
     got = follow_contingency(spark, landing, f"{run}/state", f"{run}/out")
-    want = us.us_contingency(spark, root)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert sorted(map(tuple, got.collect()), key=str) == _batch_counts(spark, f"{run}/tables", rows, lambda t, period: True)
     assert published_quarters(spark, f"{run}/out").count() == 3
+
+
+def test_late_files_are_counted_and_take_nothing_back(spark):
+    """The second quarter lands first and without its drugs; then the first, then the drugs."""
+    run = tempfile.mkdtemp(prefix="late-")
+    rows, first, second = _report_rows(), (2014, 1), (2014, 2)
+    landing = {t: f"{run}/landing/{t}" for t in TABLES}
+    os.makedirs(landing["us_drug"])
+    waves = [[(t, second) for t in TABLES if t != "us_drug"], [(t, first) for t in TABLES], [("us_drug", second)]]
+    landed = set()
+    for i, wave in enumerate(waves):
+        for table, period in wave:
+            _land(spark, landing[table], table, rows[table], US_SCHEMAS[table], period, i)
+            landed.add((table, period))
+        if i:
+            got = follow_contingency(spark, landing, f"{run}/state", f"{run}/out")
+            want = _batch_counts(spark, f"{run}/tables{i}", rows, lambda t, period: (t, period) in landed)
+            assert sorted(map(tuple, got.collect()), key=str) == want
+        else:
+            follow_contingency(spark, landing, f"{run}/state", f"{run}/out")
+    assert want
