@@ -61,7 +61,7 @@ def strict_spans(text: str) -> list[Span]:
         return []
     found = list(_emails(text))
     found += [Span("ip", *match.span()) for match in IP.finditer(text)
-              if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.groups())]
+              if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match.groups())]
     for match in CARD.finditer(text):
         digits = re.sub("[^0-9]", "", match[0])
         if 12 <= len(digits) <= 19 and passes_luhn(digits):

@@ -131,6 +131,11 @@ def test_strict_personal_data():
         assert [span[1:] for span in personal_data._emails(text)] == [match.span() for match in pattern.finditer(text)]
 
 
+def test_address_parts_with_thousands_of_zeros():
+    text = "0" * 5000 + "1.2.3.255 1.2.3.256"
+    assert [tuple(span) for span in personal_data.strict_spans(text) if span.kind == "ip"] == [("ip", 0, 5009)]
+
+
 def test_tagger_finds_spans_across_windows_and_masks_them(spark):
     random.seed(8)
 
