@@ -73,7 +73,7 @@ def _batch(landing: dict, state_dir: str, out_dir: str):
         announced = {(r["year"], r["quarter"]) for r in arrived if r["announces"]}
         quarters = spark.createDataFrame(sorted({(r["year"], r["quarter"]) for r in arrived}), QUARTER_SCHEMA)
         upto = max([y * 10 + q for y, q in announced] + [_latest_announced(spark, out_dir, batch_id)])
-        history = {t: conform(spark.read.parquet(landing[t]), US_SCHEMAS[t])
+        history = {t: conform(spark.read.schema(US_SCHEMAS[t]).parquet(landing[t]), US_SCHEMAS[t])
                    .where(_period() <= upto) for t in TABLES}
         touched = None
         for t in TABLES:
