@@ -6,11 +6,13 @@ sums and chooses the splits.  All fits of a search, one for each held-out fold a
 all rows, grow in the same pass, so they share the jobs.
 
 A task finds its rows' scores in its worker's memory and adds the newest trees to them.  A
-worker without them, as after a lost executor, starts from the trees themselves.
+worker without them, as after a lost executor, starts from the trees themselves.  A long run
+can keep its trees in a table as it goes, from which a later run continues.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 from functools import partial
@@ -19,12 +21,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ..sources.sinks import path_exists
+
 BINS = 64
 #: Rounds after which the finished trees are broadcast anew instead of sent with each task.
 SENT_ROUNDS = 25
+#: Rounds after which a run with a progress table adds its trees to it.
+KEPT_ROUNDS = 50
 MIN_PARTITIONS = 2
 NODE_SCHEMA = ("tree INT, node INT, feature STRING, threshold DOUBLE, `left` INT, `right` INT, "
                "gain DOUBLE, hessian DOUBLE, value DOUBLE")
+PROGRESS_SCHEMA = ("round INT, fit INT, feature ARRAY<INT>, bin ARRAY<INT>, `left` ARRAY<INT>, "
+                   "gain ARRAY<DOUBLE>, hessian ARRAY<DOUBLE>, value ARRAY<DOUBLE>")
 
 
 @dataclass(frozen=True)
@@ -51,17 +59,17 @@ class Tree:
     hessian: list[float] = field(default_factory=lambda: [0.0])
     value: list[float] = field(default_factory=lambda: [0.0])
 
-    def split(self, node: int, feature: int, at: int, gain: float) -> tuple[int, int]:
+    def split(self, node: int, feature: int, at: int, gain: float) -> int:
+        """Give a node two children and return the first."""
         child = len(self.feature)
         self.feature[node], self.bin[node], self.left[node], self.gain[node] = feature, at, child, gain
-        for _ in range(2):
-            self.feature.append(-1)
-            self.bin.append(0)
-            self.left.append(0)
-            self.gain.append(0.0)
-            self.hessian.append(0.0)
-            self.value.append(0.0)
-        return child, child + 1
+        for values, empty in ((self.feature, -1), (self.bin, 0), (self.left, 0), (self.gain, 0.0), (self.hessian, 0.0), (self.value, 0.0)):
+            values += [empty, empty]
+        return child
+
+    def weigh(self, node: int, gradient: float, hessian: float, step: float) -> None:
+        """Set what a node adds to the score if it stays a leaf."""
+        self.hessian[node], self.value[node] = float(hessian), float(-step * gradient / (hessian + 1))
 
     def prune(self, least: float) -> None:
         """Take back splits into two leaves that gain too little, from the last one up."""
@@ -124,7 +132,7 @@ def _level_sums(run: str, held: list[int], finished, base_round: int, recent: li
 
 
 def _choose(sums: np.ndarray, settings: BoostingSettings) -> tuple[np.ndarray, ...]:
-    """Best feature, bin and gain of each node with its summed gradient and hessian."""
+    """Best feature, bin and gain of each node, and the gradient and hessian of the whole node and of its left part."""
     gradient, hessian = sums
     total_g, total_h = gradient[:, 0].sum(1), hessian[:, 0].sum(1)
     left_g, left_h = gradient.cumsum(2)[:, :, :-1], hessian.cumsum(2)[:, :, :-1]
@@ -133,7 +141,9 @@ def _choose(sums: np.ndarray, settings: BoostingSettings) -> tuple[np.ndarray, .
     gain[(left_h < settings.minChildWeight) | (right_h < settings.minChildWeight)] = -1
     flat = gain.reshape(len(gain), -1)
     best = flat.argmax(1)
-    return best // (BINS - 1), best % (BINS - 1), flat[np.arange(len(flat)), best], total_g, total_h
+    nodes = np.arange(len(flat))
+    left = [part.reshape(flat.shape)[nodes, best] for part in (left_g, left_h)]
+    return best // (BINS - 1), best % (BINS - 1), flat[nodes, best], np.stack([total_g, total_h], 1), np.stack(left, 1)
 
 
 class BoostedTrees:
@@ -212,40 +222,72 @@ def feature_edges(rows: DataFrame, features: str = "features") -> list[np.ndarra
     return [np.array(sorted(edges)) for edges in found]
 
 
+def _kept_trees(spark: SparkSession, progress: str, fits: int, most: int) -> list[list[Tree]]:
+    """Trees of each fit for all rounds, up to ``most``, that the progress table has without a gap."""
+    models: list[list[Tree]] = [[] for _ in range(fits)]
+    if path_exists(spark, f"{progress}/_SUCCESS"):
+        kept = spark.read.schema(PROGRESS_SCHEMA).parquet(progress).where(F.col("round") < most)
+        for row in kept.dropDuplicates(["round", "fit"]).orderBy("round", "fit").collect():
+            if row["round"] == len(models[row["fit"]]):
+                models[row["fit"]].append(Tree(*row[2:]))
+    rounds = min(map(len, models))
+    return [model[:rounds] for model in models]
+
+
+def _keep_trees(spark: SparkSession, progress: str, models: list[list[Tree]], rounds: range) -> None:
+    rows = [(k, fit, tree.feature, tree.bin, tree.left, tree.gain, tree.hessian, tree.value)
+            for k in rounds for fit, tree in enumerate(model[k] for model in models)]
+    spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress)
+
+
 def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, held: list[int],
-                      rows_per_partition: int = 50_000) -> list[BoostedTrees]:
+                      rows_per_partition: int = 50_000, progress: str | None = None) -> list[BoostedTrees]:
     """One model for each entry of ``held``, trained on the rows of all other folds.
 
     ``rows`` has ``features`` (array of doubles without nulls), ``label`` (0 or 1) and
-    ``fold``; a fold that no row has, such as -1, trains on all rows.
+    ``fold``; a fold that no row has, such as -1, trains on all rows.  With a ``progress``
+    folder, to be used for these rows and settings alone, a run that was stopped is
+    continued from the last rounds it kept there.
     """
-    context, edges = rows.sparkSession.sparkContext, feature_edges(rows)
-    parts = max(MIN_PARTITIONS, -(-rows.count() // rows_per_partition))
+    spark, edges = rows.sparkSession, feature_edges(rows)
+    context, parts = spark.sparkContext, max(MIN_PARTITIONS, -(-rows.count() // rows_per_partition))
 
     def block(part):
         kept = list(part)
         values = np.array([row[0] for row in kept], float).reshape(len(kept), len(edges))
         yield bin_features(values, edges), np.array([row[1] for row in kept], float), np.array([row[2] for row in kept])
 
+    def sent_trees():
+        return context.broadcast([[model[k].packed() for model in models] for k in range(len(models[0]))])
+
     data = rows.select("features", "label", "fold").repartition(parts).rdd.mapPartitions(block).persist()
     random, run = np.random.default_rng(settings.seed), uuid.uuid4().hex
-    models: list[list[Tree]] = [[] for _ in held]
-    finished, base_round, recent = context.broadcast([]), 0, []
+    if progress:
+        # kept trees name thresholds by place, so they hold for equal thresholds only
+        progress = f"{progress}/{hashlib.sha1(repr([edge.tolist() for edge in edges]).encode()).hexdigest()[:20]}"
+    models = _kept_trees(spark, progress, len(held), settings.maxIter) if progress else [[] for _ in held]
+    finished, base_round, recent = sent_trees(), len(models[0]), []
     drawn = max(1, int(settings.columnShare * len(edges)))
-    for _ in range(settings.maxIter):
-        columns = np.sort(random.choice(len(edges), drawn, replace=False))
+    drawn_columns = [np.sort(random.choice(len(edges), drawn, replace=False)) for _ in range(settings.maxIter)]
+    kept_rounds = base_round
+    for columns in drawn_columns[base_round:]:
         growing, open_nodes = [Tree() for _ in held], [[0] for _ in held]
-        for depth in range(settings.maxDepth + 1):
+        for depth in range(settings.maxDepth):
             step = partial(_level_sums, run, held, finished, base_round, recent, [tree.packed() for tree in growing], open_nodes, columns)
-            feature, at, gain, gradient, hessian = _choose(sum(data.mapPartitionsWithIndex(step).collect()), settings)
+            feature, at, gain, whole, left = _choose(sum(data.mapPartitionsWithIndex(step).collect()), settings)
             slot, further = 0, []
             for tree, nodes in zip(growing, open_nodes):
                 further.append([])
                 for node in nodes:
-                    tree.hessian[node] = hessian[slot]
-                    tree.value[node] = -settings.stepSize * gradient[slot] / (hessian[slot] + 1)
-                    if depth < settings.maxDepth and gain[slot] > 1e-6:
-                        further[-1] += tree.split(node, int(columns[feature[slot]]), int(at[slot]), float(gain[slot]))
+                    if depth == 0:
+                        tree.weigh(node, *whole[slot], settings.stepSize)
+                    if gain[slot] > 1e-6:
+                        child = tree.split(node, int(columns[feature[slot]]), int(at[slot]), float(gain[slot]))
+                        for side, sums in enumerate((left[slot], whole[slot] - left[slot])):
+                            tree.weigh(child + side, *sums, settings.stepSize)
+                            # a lighter node can't be split into two that are heavy enough
+                            if sums[1] >= 2 * settings.minChildWeight:
+                                further[-1].append(child + side)
                     slot += 1
             open_nodes = further
             if not any(open_nodes):
@@ -255,7 +297,9 @@ def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, held: list[in
             model.append(tree)
         recent = [*recent, [tree.packed() for tree in growing]]
         if len(recent) == SENT_ROUNDS:
-            finished = context.broadcast([[model[k].packed() for model in models] for k in range(len(models[0]))])
-            base_round, recent = len(models[0]), []
+            finished, base_round, recent = sent_trees(), len(models[0]), []
+        if progress and len(models[0]) - kept_rounds == KEPT_ROUNDS:
+            _keep_trees(spark, progress, models, range(kept_rounds, len(models[0])))
+            kept_rounds = len(models[0])
     data.unpersist()
     return [BoostedTrees(trees, edges) for trees in models]

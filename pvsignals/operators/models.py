@@ -83,12 +83,13 @@ def _result(df: DataFrame, model: str, points: list[dict], metrics: list[float])
         rows, "model STRING, params STRING, mean_cv_auc DOUBLE, best BOOLEAN")
 
 
-def _boosted_search(df: DataFrame, grid: list[dict], fold: str, folds: int):
+def _boosted_search(df: DataFrame, grid: list[dict], fold: str, folds: int, progress: str | None):
     """Grid search of boosted trees: the fold models of a point and its refit grow together."""
     rows = checkpointed(df.select("features", "label", F.col(fold).cast("int").alias("fold")))
     fitted, metrics = [], []
-    for point in grid:
-        *parts, whole = fit_boosted_trees(rows, BoostingSettings(**point), [*range(folds), -1])
+    for place, point in enumerate(grid):
+        *parts, whole = fit_boosted_trees(rows, BoostingSettings(**point), [*range(folds), -1],
+                                          progress=progress and f"{progress}/{place}")
         aucs = [_fold_auc(part, rows.where(F.col("fold") == f)) for f, part in enumerate(parts)]
         fitted.append(whole)
         metrics.append(sum(aucs) / folds)
@@ -97,18 +98,20 @@ def _boosted_search(df: DataFrame, grid: list[dict], fold: str, folds: int):
 
 
 def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
-                folds: int = 5, parallelism: int = 6):
+                folds: int = 5, parallelism: int = 6, progress: str | None = None):
     """Cross-validate each grid point over the given folds, refit the best on all rows.
 
     ``df`` has ``features`` (array), ``label`` (0/1) and ``fold`` in ``0..folds-1``.
     Every fold model of every point is fitted concurrently (``parallelism`` at a
     time); each fold is scored by the exact ROC AUC of the model trained on the other
     folds.  With a single grid point the refit on all rows runs alongside the fold fits.
+    Boosted trees keep their rounds under ``progress``, if given, and continue from there;
+    the folder must belong to these rows and this grid.
     Returns ``(best_model, table)`` where the table has ``model, params, mean_cv_auc,
     best``.
     """
     if model == "gbt":
-        return _boosted_search(df, [dict(p) for p in grid], fold, folds)
+        return _boosted_search(df, [dict(p) for p in grid], fold, folds, progress)
     if model != "forest":
         raise ValueError(f"unknown model {model!r}")
     data = with_vector(df.withColumn("label", F.col("label").cast("double"))

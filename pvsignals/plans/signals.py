@@ -112,7 +112,7 @@ class ModelRun:
                 best = models.load_model(model, spark, f"{where}/{model}")
                 table = spark.read.parquet(f"{where}/table")
             else:
-                best, table = models.grid_search(self.folds, model, grid, folds=FOLDS)
+                best, table = models.grid_search(self.folds, model, grid, folds=FOLDS, progress=f"{where}/progress")
                 models.save_model(best, spark, f"{where}/{model}")
                 table.write.mode("overwrite").parquet(f"{where}/table")
                 table = spark.read.parquet(f"{where}/table")

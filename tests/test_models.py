@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pvsignals.operators import evaluation, models, sampling
+from pvsignals.operators import boosting, evaluation, models, sampling
 
 SMALL = {"gbt": [{"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "seed": 111}],
          "forest": [{"numTrees": 20, "maxDepth": 4, "seed": 111}]}
@@ -87,3 +87,18 @@ def test_saved_boosted_trees_score_alike(spark, tmp_path):
     again = models.load_model("gbt", spark, str(tmp_path))
     rows = df.select(best.probability(F.col("features")).alias("p"), again.probability(F.col("features")).alias("q")).collect()
     assert all(r["p"] == r["q"] for r in rows)
+
+
+def test_stopped_boosting_continues_from_kept_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "KEPT_ROUNDS", 2)
+    rows = sampling.stratified_folds(_planted(spark, 200), ["event"], "label", 5).cache()
+    once = boosting.fit_boosted_trees(rows, boosting.BoostingSettings(maxIter=5), [0, -1])
+    stopped = str(tmp_path / "progress")
+    boosting.fit_boosted_trees(rows, boosting.BoostingSettings(maxIter=3), [0, -1], progress=stopped)
+    chosen, levels = boosting._choose, []
+    monkeypatch.setattr(boosting, "_choose", lambda *given: levels.append(1) or chosen(*given))
+    resumed = boosting.fit_boosted_trees(rows, boosting.BoostingSettings(maxIter=5), [0, -1], progress=stopped)
+    assert 3 <= len(levels) <= 3 * 10
+    for whole, continued in zip(once, resumed):
+        assert [tree.feature for tree in whole.trees] == [tree.feature for tree in continued.trees]
+        assert all(abs(a - b) < 1e-9 for x, y in zip(whole.trees, continued.trees) for a, b in zip(x.value, y.value))
