@@ -28,7 +28,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])([A-Za-z0-9_-]{16,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 #: Lines of one encoding may be broken, as in key files.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 SEQUENCE, INTEGER, OCTETS, BITS, CONTEXT = 0x30, 0x02, 0x04, 0x03, 0xA0
 OPEN_KEY = b"openssh-key-v1\0"
 
@@ -108,11 +108,26 @@ def _decode(run: str) -> bytes:
         return b""
 
 
+def _sized_run(run: str) -> str:
+    """A base64 run up to the line in which the sequence that it starts with ends.
+
+    Lines of plain words may follow a key and look like more of it.
+    """
+    outer = _element(_decode(re.sub(r"[\r\n]", "", run[:24])[:12]), 0, len(run))
+    if outer and outer[0] == SEQUENCE:
+        letters = -(-outer[2] * 4 // 3)
+        for line in re.finditer(r"[^\r\n]+", run):
+            letters -= len(line[0].rstrip("="))
+            if letters <= 0:
+                return run[:line.end()]
+    return run
+
+
 def is_signed_token(header: str, payload: str) -> bool:
     """Whether two encoded parts are the header and the claims of a signed token."""
     try:
         parts = [json.loads(_decode(part)) for part in (header, payload)]
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return all(isinstance(part, dict) for part in parts) and isinstance(parts[0].get("alg"), str)
 
@@ -122,8 +137,11 @@ def confirmed_secrets(text: str) -> list[Span]:
     found = [Span("signed_token", *match.span()) for match in SIGNED.finditer(text)
              if is_signed_token(match[1], match[2])]
     for match in ENCODED.finditer(text):
-        run, span = match[0], Span("key", *match.span())
+        run = match[0]
         plain = len(run) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", run)
+        if not plain:
+            run = _sized_run(run)
+        span = Span("key", match.start(), match.start() + len(run))
         if is_private_key(bytes.fromhex(run) if plain else _decode(run)) and not overlaps(span, found):
             found.append(span)
     return in_order(found, CONFIRMED)
