@@ -78,19 +78,25 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, grams: int = KEPT_GRAMS) -> LanguageFilter:
     """Fill the filter from labelled rows (doc_id, text, lang).
 
-    At most ``documents`` rows of each language are learnt from, the first by a hash of
+    At most ``documents`` ids of each language are learnt from, the first by a hash of
     their id, and the ``grams`` n-grams that most of them hold are kept.  Rows without a
     text or language are left out.  Common languages come first, so they win ties.
     """
     known = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text")
-    languages = [row["lang"] for row in
-                 known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()]
+    found = (known.groupBy("lang").agg(F.count("*").alias("count"), F.approx_count_distinct("doc_id").alias("ids"))
+             .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect())
+    languages = [row["lang"] for row in found]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages; a mask can't hold them")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
-    # the ids are chosen without their texts; at most MAX_LANGUAGES * documents of them
-    chosen = (known.select("lang", "doc_id").withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= documents).select("lang", "doc_id").distinct())
+    if not languages:
+        return LanguageFilter([], np.zeros(SLOTS, np.uint8), np.zeros(0))
+    # the ids are chosen without their texts; only hashes low enough for twice the wanted
+    # number are ranked, so that a common language doesn't meet in one task
+    hashed = F.xxhash64(F.col("doc_id").cast("string"))
+    share = F.create_map(*(F.lit(value) for row in found for value in (row["lang"], 2.0 * documents / max(row["ids"], 1))))
+    low = known.select("lang", "doc_id").where(hashed / 2.0**64 + 0.5 <= share[F.col("lang")]).distinct()
+    chosen = (low.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "doc_id")))
+              .where(F.col("place") <= documents).select("lang", "doc_id"))
     sample = known.join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", "text")
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

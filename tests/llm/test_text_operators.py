@@ -178,6 +178,19 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert not secrets.is_private_key(key + b"\0") and not secrets.is_private_key(b"")
 
 
+def test_encoded_keys_end_where_their_length_says():
+    for size in (30, 31, 32):
+        # made-up keys whose base64 has two, one and no signs of padding
+        key = encoded(encoded(b"\1", 2) + encoded(bytes(range(size)), 4), 0x30)
+        run = base64.b64encode(key).decode()
+        lines = f"{run[:44]}\n{run[44:]}"
+        for text in (f"-----BEGIN EC PRIVATE KEY-----\n{lines}\n-----END EC PRIVATE KEY-----", f"use {lines}\nthanks\nall"):
+            (kind, start, end), = secrets.confirmed_secrets(text)
+            assert kind == "key" and text[start:end].rstrip("=") == lines.rstrip("=")
+    nested = base64.b64encode(b"[" * 9000).decode()
+    assert secrets.confirmed_secrets(f"{nested}.W10.x") == []
+
+
 def test_main_text_of_a_page(spark):
     page = """<html><head><title>no</title><script>var a="</p>";</script></head><body><nav><a href="/x">Menu</a></nav>
     <div class="ad">Buy, now, this</div><article><h1>Title &amp; more</h1><p><b>First</b>, long
