@@ -54,7 +54,7 @@ def shingle_sets(texts: list[str], words: int = 5) -> list[np.ndarray]:
     hashes, starts = word_hashes(b" ".join(encoded))
     bounds = np.searchsorted(starts, np.cumsum([0, *(len(data) + 1 for data in encoded)]))
     joined = hashes.copy()
-    for k in range(1, words):
+    for k in range(1, min(words, len(hashes))):
         joined[:len(hashes) - k] = joined[:len(hashes) - k] * STEP + hashes[k:]
     joined = _mix(joined)
     sets = []

@@ -58,6 +58,12 @@ def test_near_texts_equal_brute_force(spark):
     assert near_texts.near_text_groups(docs.limit(0)).count() == 0
 
 
+def test_near_texts_of_one_short_document(spark):
+    for count in range(6):
+        docs = spark.createDataFrame([(7, " ".join("abcde"[:count]))], "doc_id long, text string")
+        assert [tuple(row) for row in near_texts.near_text_groups(docs).collect()] == [(7, min(count, 1), 7)]
+
+
 def made_vectors(count, length=24):
     random = np.random.default_rng(10)
     base = random.normal(size=(count, length))
