@@ -66,7 +66,7 @@ def gram_hashes(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             mixed = (hashed ^ (hashed >> np.uint64(29))) * FACTOR
             mixed[~some] = 0
             for start in starts[1:-1]:
-                mixed[start - size + 1:start] = 0
+                mixed[max(start - size + 1, 0):start] = 0
             yield mixed, starts[:-1]
 
 
@@ -125,6 +125,8 @@ def judge(texts: list[str], learnt: LanguageFilter) -> list[tuple[str, float]]:
     """Language and score of each text; the score is the share of its n-grams that the language knows."""
     counts, totals = np.zeros((len(learnt.languages), len(texts))), np.zeros(len(texts))
     for hashes, starts in gram_hashes(texts):
+        if not len(hashes):
+            continue
         first, *others = _slots(hashes)
         masks = learnt.slots[first]
         for places in others:

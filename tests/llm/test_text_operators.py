@@ -119,6 +119,15 @@ def test_languages_of_held_out_texts(spark):
     assert languages.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).count() == docs.count()
 
 
+def test_languages_of_very_short_texts(spark):
+    learnt = languages.learn_languages(spark.createDataFrame([(1, WORDS["en"], "en")], "doc_id long, text string, lang string"))
+    for text, wanted in ((None, "und"), ("", "und"), ("-", "und"), ("t", "en")):
+        row, = languages.identify_languages(spark.createDataFrame([(1, text)], "doc_id long, text string"), learnt).collect()
+        assert row["lang_pred"] == wanted
+    # n-grams of the next text don't count for an empty one before it
+    assert languages.judge(["", "the river"], learnt)[0] == ("und", 0.0)
+
+
 def test_strict_personal_data():
     text = "und.34@mail.example.com\n1.2.3.4.5 300.1.1.1\n4111 1111-1111 1111\n+1 (017) 555-7713\n4111111111111112 a@b@c.d"
     found = [(kind, text[start:end]) for kind, start, end in personal_data.strict_spans(text)]
