@@ -27,8 +27,10 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])([A-Za-z0-9_-]{16,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
-#: Lines of one encoding may be broken, as in key files.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: A line break, real or written as in JSON, and the indent after it.
+BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+#: Lines of one encoding may be broken, as in key files.  The n of a written break isn't part of a run.
+ENCODED = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:(?<=\\)n)?([A-Za-z0-9+/_-]{{40,}}(?:{BREAK}[A-Za-z0-9+/]+)*={{0,2}})")
 SEQUENCE, INTEGER, OCTETS, BITS, CONTEXT = 0x30, 0x02, 0x04, 0x03, 0xA0
 OPEN_KEY = b"openssh-key-v1\0"
 
@@ -101,25 +103,41 @@ def is_private_key(data: bytes) -> bool:
 
 def _decode(run: str) -> bytes:
     """Bytes of a base64 run in either alphabet; none if it can't be decoded."""
-    run = re.sub(r"[\r\n=]", "", run).replace("-", "+").replace("_", "/")
+    run = re.sub(f"{BREAK}|=", "", run).replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
     except binascii.Error:
         return b""
 
 
+def _open_size(run: str) -> int:
+    """Bytes of the key in the open format that a base64 run starts with; 0 if it has none."""
+    if not run.startswith("b3BlbnNzaC1rZXktdjEA"):
+        return 0
+    letters = re.sub(f"{BREAK}|=", "", run)
+    # one letter over is no byte
+    data, at = _decode(letters[:len(letters) - (len(letters) % 4 == 1)]), len(OPEN_KEY)
+    # three names, the number of keys, and the public and the private part
+    for skipped in (0, 0, 0, 4, 0):
+        at += skipped
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return at if at <= len(data) else 0
+
+
 def _sized_run(run: str) -> str:
-    """A base64 run up to the line in which the sequence that it starts with ends.
+    """A base64 run up to the line in which the key that it starts with ends.
 
     Lines of plain words may follow a key and look like more of it.
     """
-    outer = _element(_decode(re.sub(r"[\r\n]", "", run[:24])[:12]), 0, len(run))
-    if outer and outer[0] == SEQUENCE:
-        letters = -(-outer[2] * 4 // 3)
-        for line in re.finditer(r"[^\r\n]+", run):
-            letters -= len(line[0].rstrip("="))
+    outer = _element(_decode(run[:12]), 0, len(run))
+    size = outer[2] if outer and outer[0] == SEQUENCE else _open_size(run)
+    if size:
+        letters, start = -(-size * 4 // 3), 0
+        for end, after in [*(line.span() for line in re.finditer(BREAK, run)), (len(run), len(run))]:
+            letters -= len(run[start:end].rstrip("="))
             if letters <= 0:
-                return run[:line.end()]
+                return run[:end]
+            start = after
     return run
 
 
@@ -137,11 +155,11 @@ def confirmed_secrets(text: str) -> list[Span]:
     found = [Span("signed_token", *match.span()) for match in SIGNED.finditer(text)
              if is_signed_token(match[1], match[2])]
     for match in ENCODED.finditer(text):
-        run = match[0]
+        run = re.split(BREAK, match[1], maxsplit=1)[0]
         plain = len(run) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", run)
         if not plain:
-            run = _sized_run(run)
-        span = Span("key", match.start(), match.start() + len(run))
+            run = _sized_run(match[1])
+        span = Span("key", match.start(1), match.start(1) + len(run))
         if is_private_key(bytes.fromhex(run) if plain else _decode(run)) and not overlaps(span, found):
             found.append(span)
     return in_order(found, CONFIRMED)

@@ -200,6 +200,21 @@ def test_encoded_keys_end_where_their_length_says():
     assert secrets.confirmed_secrets(f"{nested}.W10.x") == []
 
 
+def test_keys_in_indented_and_escaped_lines():
+    # made-up keys: a sequence with octets, and the open format with its named parts
+    parts = [b"none", b"none", b"", b"p" * 51, b"s" * 90]
+    sized = [len(part).to_bytes(4, "big") + part for part in parts]
+    for key in (encoded(encoded(b"\1", 2) + encoded(bytes(range(100)), 4), 0x30),
+                secrets.OPEN_KEY + b"".join(sized[:3]) + b"\0\0\0\1" + b"".join(sized[3:])):
+        run = base64.b64encode(key).decode()
+        for line_break in ("\n", "\r\n", "\n    ", "\n\t", "\\n", "\\r\\n"):
+            lines = line_break.join(run[k:k + 64] for k in range(0, len(run), 64))
+            for after in ("-----END PRIVATE KEY-----", "thanks", "to all"):
+                text = f"key: -----BEGIN PRIVATE KEY-----{line_break}{lines}{line_break}{after}"
+                (kind, start, end), = secrets.confirmed_secrets(text)
+                assert kind == "key" and text[start:end].rstrip("=") == lines.rstrip("=")
+
+
 def test_main_text_of_a_page(spark):
     page = """<html><head><title>no</title><script>var a="</p>";</script></head><body><nav><a href="/x">Menu</a></nav>
     <div class="ad">Buy, now, this</div><article><h1>Title &amp; more</h1><p><b>First</b>, long
