@@ -187,12 +187,14 @@ def _rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, frequent: int = FREQUENT) -> DataFrame:
-    """Shingle count and group of every document (doc_id, text).
+    """Shingle count, group and set of every document (doc_id, text).
 
     Two documents are linked if ``100 * overlap >= percent * union`` of their sets; a group
     is what links hold together and is named by its smallest doc_id in ``component_id``.
     A document without words is a group by itself, and so is one without an id, whose
-    group is null.  Repeated rows stay repeated; an empty table gives an empty result;
+    group is null.  ``node`` names the document's set, and ``kept`` says whether the id and
+    the set are those that stand for the group: ids can repeat, so an id alone may name
+    several groups.  Repeated rows stay repeated; an empty table gives an empty result;
     other columns are not read.
     """
     def described(key: int | None, shingles: np.ndarray) -> Iterator[tuple]:
@@ -247,19 +249,41 @@ def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
         grouped = components(links.unionByName(_linked(rest, sets_of(rest), percent))).withColumnsRenamed({"node": "n", "component": "c"})
 
     named = nodes.join(grouped, F.col("node") == F.col("n"), "left").select("node", "doc_id", F.coalesce("c", "node").alias("part"))
-    names = named.join(named.groupBy("part").agg(F.min("doc_id").alias("component_id")), "part").select("node", "component_id")
+    first = named.groupBy("part").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    names = named.join(first, "part").select("node", F.col("first.doc_id").alias("component_id"), (F.col("first.node") == F.col("node")).alias("stands"))
     return (known.select("doc_id", F.col("size").alias("n_shingles"), "node").join(names, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "node",
+                    F.coalesce(F.col("stands") & (F.col("doc_id") == F.col("component_id")), F.lit(True)).alias("kept")))
 
 
-def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose document names its group; of repeated ids one row stays."""
-    names = groups.where("doc_id = component_id").groupBy("doc_id").count()
-    single = _rows_with(docs, names.where("count = 1").select("doc_id"))
-    repeated = _rows_with(docs, names.where("count > 1").select("doc_id")).dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).select(*docs.columns)
+def _with_nodes(docs: DataFrame, words: int) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with its id and the name of its set; 0 stands for no words."""
+    packed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(*docs.columns).alias("row"))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = [_node(shingles) if len(shingles) else 0 for texts in in_portions(text.as_py() for text in batch.column(1))
+                     for shingles in shingle_sets(texts, words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), batch.column(2)], ["doc_id", "node", "row"])
+
+    return packed.mapInArrow(name, packed.select("doc_id", F.lit(0).cast("long").alias("node"), "row").schema)
+
+
+def one_of_each_group(docs: DataFrame, groups: DataFrame, words: int = WORDS) -> DataFrame:
+    """One row of ``docs`` for each group of ``near_text_groups``, and all rows without an id.
+
+    An id that repeats doesn't tell its rows apart, so those are chosen by their sets.
+    """
+    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("count"), F.max("kept").alias("kept")).where("kept")
+    single = _rows_with(docs, ids.where("count = 1").select("doc_id"))
+    repeated = ids.where("count > 1").select("doc_id")
+    chosen = groups.where("kept").join(repeated, "doc_id").select("doc_id", F.coalesce("node", F.lit(0)).alias("node")).distinct()
+    of_repeated = (_with_nodes(_rows_with(docs, repeated), words).join(chosen, ["doc_id", "node"], "left_semi")
+                   .dropDuplicates(["doc_id", "node"]).select("row.*"))
+    return single.unionByName(of_repeated).unionByName(docs.where("doc_id is null")).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of near copies among all texts of ``documents``."""
-    return near_text_groups(spark.read.parquet(f"{tables}/documents.parquet"))
+    groups = near_text_groups(spark.read.parquet(f"{tables}/documents.parquet"))
+    return groups.select("doc_id", "n_shingles", "component_id")

@@ -58,10 +58,20 @@ def test_near_texts_equal_brute_force(spark):
     assert near_texts.near_text_groups(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_without_ids_and_with_repeated_ones(spark):
+    red, blue, green = (" ".join(f"{name}{k}" for k in range(30)) for name in ("red", "blue", "green"))
+    rows = [(None, red), (None, green), (None, None), (5, red), (5, red), (5, blue), (5, ""), (7, red + " end"), (8, blue),
+            (3, green), (9, green), (9, "a b"), (6, green), (6, "c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in near_texts.one_of_each_group(docs, near_texts.near_text_groups(docs)).collect()]
+    wanted = [*rows[:3], (5, red), (5, blue), (5, ""), (3, green), (9, "a b"), (6, "c d")]
+    assert sorted(kept, key=str) == sorted(wanted, key=str)
+
+
 def test_near_texts_of_one_short_document(spark):
     for count in range(6):
         docs = spark.createDataFrame([(7, " ".join("abcde"[:count]))], "doc_id long, text string")
-        assert [tuple(row) for row in near_texts.near_text_groups(docs).collect()] == [(7, min(count, 1), 7)]
+        assert [tuple(row)[:3] for row in near_texts.near_text_groups(docs).collect()] == [(7, min(count, 1), 7)]
 
 
 def made_vectors(count, length=24):
