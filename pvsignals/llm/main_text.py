@@ -4,7 +4,7 @@ Each paragraph passes points for its length and commas to the element around it,
 of them to the one above.  An element's points are discounted by the share of its text that
 stands in links.  The best element is the article; siblings that score well, long
 paragraphs beside it and its headings belong to it.  Menus, forms, adverts, comments and
-the like are cut out first.
+the like are cut out first, unless the article itself stands in what is marked as such.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "consent disqus footer header masthead menu nav navbar navigation newsletter notice notices pager "
                   "pagination popup promo related respond share sharing sidebar social sponsor sponsored subscribe "
                   "toolbar widget modal contentinfo complementary search".split())
+#: Those of them that mark talk about the article or a list of others.
+ASIDE = frozenset("comment comments disqus related respond".split())
 #: An element of these kinds ends an open one of the same kind.
 REPEATED = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
             "th": ("tr", "table"), "option": ("select",)}
@@ -37,10 +39,10 @@ SIBLING_SHARE, LONG_PARAGRAPH = 0.2, 80
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "letters", "linked", "number")
+    __slots__ = ("tag", "parent", "dropped", "marks", "points", "letters", "linked", "number")
 
-    def __init__(self, tag: str, parent: "_Element | None", dropped: bool, number: int):
-        self.tag, self.parent, self.dropped, self.number = tag, parent, dropped, number
+    def __init__(self, tag: str, parent: "_Element | None", dropped: bool, marks: frozenset[str], number: int):
+        self.tag, self.parent, self.dropped, self.marks, self.number = tag, parent, dropped, marks, number
         self.points, self.letters, self.linked = 0.0, 0, 0
 
     def above(self) -> Iterator["_Element"]:
@@ -50,20 +52,62 @@ class _Element:
             element = element.parent
 
 
-def _is_dropped(tag: str, attributes: str, parent: _Element) -> bool:
+def _is_dropped(tag: str, marks: frozenset[str], parent: _Element) -> bool:
     if parent.dropped or tag in DROPPED:
         return True
     if tag == "header":
         return not any(element.tag == "article" for element in parent.above())
+    return bool(marks) and tag in INLINE
+
+
+def _marks(tag: str, attributes: str) -> frozenset[str]:
     if tag in ("article", "main", "body", "html") or "=" not in attributes:
-        return False
-    words = " ".join(NAMED.findall(attributes)).lower()
-    return not MARKS.isdisjoint(re.findall("[a-z]+", words))
+        return frozenset()
+    found: set[str] = set()
+    for name in " ".join(NAMED.findall(attributes)).lower().split():
+        words = re.findall("[a-z]+", name)
+        # "has-sidebar" and "comments-open" tell what else is on the page
+        if words and words[0] not in ("has", "with", "no", "without") and words[-1] not in ("open", "closed"):
+            found.update(words)
+    return MARKS & found
+
+
+def _uncut(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside marked elements, but for those that the article stands in.
+
+    A marked element stays if it holds most of the text of the page's article or main
+    element, or of the whole page if there is none.  Links don't count, nor do comments and
+    the like if there is other text.
+    """
+    if not any(element.marks for element in elements):
+        return blocks
+    marks, told, full, bare = [], [0] * len(elements), [0] * len(elements), 0
+    for element in elements:
+        marks.append(element.marks | marks[element.parent.number] if element.parent else element.marks)
+    for around, words, linked in blocks:
+        size, around_marks = len(words) - linked, marks[around.number]
+        bare += size * (not around_marks)
+        aside = not ASIDE.isdisjoint(around_marks)
+        for element in around.above():
+            full[element.number] += size
+            told[element.number] += 0 if aside else size
+    letters = told if told[0] else full
+    core = max((element for element in elements if element.tag in ("article", "main") and letters[element.number]),
+               key=lambda element: (element.tag == "article", letters[element.number]), default=elements[0])
+    if marks[core.number] and letters[core.number] < bare:
+        core = elements[0]
+    around_core, cut = {element.number for element in core.above()}, []
+    for element in elements:
+        number = element.number
+        stays = (not element.marks or number in around_core
+                 or 2 * letters[number] > letters[core.number] and core in element.above())
+        cut.append(not stays or element.parent is not None and cut[element.parent.number])
+    return [block for block in blocks if not cut[block[0].number]]
 
 
 def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
     """Elements of a page in order, and its blocks of text with the element around each."""
-    root = current = _Element("", None, False, 0)
+    root = current = _Element("", None, False, frozenset(), 0)
     elements, blocks, text, links, linked = [root], [], [], 0, 0
 
     def end_block() -> None:
@@ -73,10 +117,7 @@ def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
             around = current
             while around.tag in INLINE:
                 around = around.parent
-            blocks.append((around, words))
-            for element in around.above():
-                element.letters += len(words)
-                element.linked += min(linked, len(words))
+            blocks.append((around, words, min(linked, len(words))))
         text.clear()
         linked = 0
 
@@ -121,11 +162,17 @@ def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
                         break
                     if element.tag not in INLINE and (not stops or element.tag in stops):
                         break
-            current = _Element(tag, current, _is_dropped(tag, match[4], current), len(elements))
+            marks = _marks(tag, match[4])
+            current = _Element(tag, current, _is_dropped(tag, marks, current), marks, len(elements))
             elements.append(current)
     add(page[at:])
     end_block()
-    return elements, blocks
+    blocks = _uncut(elements, blocks)
+    for around, words, linked in blocks:
+        for element in around.above():
+            element.letters += len(words)
+            element.linked += linked
+    return elements, [(around, words) for around, words, _ in blocks]
 
 
 def main_text(page: str) -> str:

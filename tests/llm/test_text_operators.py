@@ -200,6 +200,18 @@ def test_encoded_keys_end_where_their_length_says():
     assert secrets.confirmed_secrets(f"{nested}.W10.x") == []
 
 
+def test_main_text_in_marked_wrappers():
+    text = "<p>The first part, long enough to count.</p><p>The second part, as long as that.</p>"
+    wanted = "The first part, long enough to count. The second part, as long as that."
+    side = '<div class="sidebar"><p>Other things, here.</p></div>'
+    talk = f'<section id="comments"><article><p>{"A reader, who writes. " * 20}</p></article></section>'
+    for inner in (f"<article>{text}</article>", f"<main>{text}</main>", f"<div>{text}</div>"):
+        for wrapper in ('<div class="content has-sidebar">', '<div id="page" class="right-sidebar">', '<div class="single comments-open">', "<div>"):
+            for page in (f"{wrapper}{inner}{side}{talk}</div>", f"{side}{wrapper}{inner}</div>{talk}",
+                         f'<div class="with-menu">{wrapper}{inner}</div>{side}</div>'):
+                assert main_text.main_text(f"<body>{page}<footer>all</footer></body>") == wanted
+
+
 def test_keys_in_indented_and_escaped_lines():
     # made-up keys: a sequence with octets, and the open format with its named parts
     parts = [b"none", b"none", b"", b"p" * 51, b"s" * 90]
