@@ -1,9 +1,10 @@
 """Main text of web pages by scores in the element tree.
 
-Each paragraph passes points for its length and commas to the element around it, and half
-of them to the one above.  An element's points are discounted by the share of its text that
+Each paragraph passes points for its length and commas to the element around it, half of
+them to the one above, a third to the next and so on.  An element's points are discounted by the share of its text that
 stands in links.  The best element is the article; siblings that score well, long
-paragraphs beside it and its headings belong to it.  Menus, forms, adverts, comments and
+paragraphs beside it and its headings belong to it, and so do sections that are wrapped
+like it.  Menus, forms, adverts, comments and
 the like are cut out first, unless the article itself stands in what is marked as such.
 """
 
@@ -175,6 +176,34 @@ def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
     return elements, [(around, words) for around, words, _ in blocks]
 
 
+def _sections(elements: list[_Element], best: _Element, scores: list[float], density: list[float]) -> set[int]:
+    """Numbers of the sections of an article of which ``best`` is only one, each wrapped by itself.
+
+    They are known by text at the same path of tags.  Within an article or main element any
+    such text counts; elsewhere it must score well.
+    """
+    above = list(best.above())
+    tags = [element.tag for element in above]
+    depths = {element.number: depth for depth, element in enumerate(above)}
+    region = next((depth for depth, tag in enumerate(tags) if tag in ("article", "main")), 0)
+    meets, branches = 0, set()
+    for element in elements:
+        number = element.number
+        if element.tag != best.tag or element is best or element.parent is best.parent or not scores[number] or density[number] >= 0.25:
+            continue
+        path = list(element.above())
+        if [other.tag for other in path] == tags:
+            depth = next(depth for depth, other in enumerate(path) if other.number in depths)
+            branches.add((depth, path[depth - 1].number))
+            if depth <= region or scores[number] >= SIBLING_SHARE * scores[best.number]:
+                meets = max(meets, depth)
+    if not meets:
+        return set()
+    if tags[meets] in ("", "html", "body"):
+        return {above[meets - 1].number} | {number for depth, number in branches if depth <= meets}
+    return {element.number for element in elements if element.parent is above[meets] and density[element.number] < 0.25}
+
+
 def main_text(page: str) -> str:
     """The article's blocks in page order, joined by blanks; empty if the page has none."""
     elements, blocks = _blocks(page)
@@ -183,14 +212,12 @@ def main_text(page: str) -> str:
     for around, words in blocks:
         points = 1 + words.count(",") + min(len(words) / 100, 3)
         holder = around.parent if around.tag in ("p", "pre", "td", "blockquote", *HEADINGS) else around
-        if holder is not None:
-            holder.points += points
-            if holder.parent is not None:
-                holder.parent.points += points / 2
+        for level, element in enumerate(holder.above() if holder else ()):
+            element.points += points / (level + 1)
     density = [element.linked / element.letters if element.letters else 0 for element in elements]
     scores = [element.points * (1 - density[element.number]) for element in elements]
     best = max(elements, key=lambda element: (scores[element.number], element.letters, -element.number))
-    kept = {best.number}
+    kept = {best.number} | _sections(elements, best, scores, density)
     for element in elements:
         if element.parent is best.parent and element is not best and element.parent is not None:
             number = element.number

@@ -212,6 +212,18 @@ def test_main_text_in_marked_wrappers():
                 assert main_text.main_text(f"<body>{page}<footer>all</footer></body>") == wanted
 
 
+def test_main_text_of_wrapped_sections():
+    for count in (2, 3, 9):
+        parts = [f"Part {k} tells, at some length, what comes next. " * (1 if k == 1 else 6) for k in range(count)]
+        rows = "".join(f'<div class="row"><div class="col"><p>{part}</p><p>{part}</p></div></div>' for part in parts)
+        wanted = " ".join(" ".join([part, part]) for part in map(str.strip, parts))
+        for page in (f"<main>{rows}</main>", f"<article>{rows}</article>", f"<div>{rows}</div>", rows):
+            links = '<div><ul><li><a href="/x">Some other page</a></li></ul></div>'
+            assert main_text.main_text(f"<body><nav>menu</nav>{page}</body>") == wanted
+            if count == 2:
+                assert main_text.main_text(f"<body>{links}{page}</body>") == wanted
+
+
 def test_keys_in_indented_and_escaped_lines():
     # made-up keys: a sequence with octets, and the open format with its named parts
     parts = [b"none", b"none", b"", b"p" * 51, b"s" * 90]
