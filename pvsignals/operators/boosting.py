@@ -1,9 +1,10 @@
 """Boosted trees with second-order leaves, grown as one distributed sum for each level.
 
 Rows stay in their partitions as binned features.  For each level of each tree a task sums
-gradient and hessian by fit, node, feature and bin over its rows; the driver adds up those
-sums and chooses the splits.  All fits of a search, one for each held-out fold and one on
-all rows, grow in the same pass, so they share the jobs.
+gradient and hessian by fit, node, feature and bin over its rows; the tasks' sums are added up
+on the executors, and the driver chooses the splits.  All fits grow in the same pass and so
+share the jobs: those of a search, one for each held-out fold and one on all rows, and those of
+any number of training sets, such as yearly snapshots.
 
 A task finds its rows' scores in its worker's memory and adds the newest trees to them.  A
 worker without them, as after a lost executor, starts from the trees themselves.  A long run
@@ -24,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ..sources.sinks import path_exists
 
 BINS = 64
+#: Gradients and hessians are rounded to multiples of 1 / EXACT.
+EXACT = 2.0**30
 #: Rounds after which the finished trees are broadcast anew instead of sent with each task.
 SENT_ROUNDS = 25
 #: Rounds after which a run with a progress table adds its trees to it.
@@ -92,43 +95,71 @@ def _leaves(tree: tuple, binned: np.ndarray) -> np.ndarray:
     return node
 
 
+def _packed_round(trees: list[Tree]) -> tuple[np.ndarray, ...]:
+    """The trees of one round, one for each fit, end to end: bounds, features, bins, left children, values."""
+    columns = [np.concatenate([getattr(tree, name) for tree in trees]) for name in ("feature", "bin", "left", "value")]
+    return (np.cumsum([0, *(len(tree.feature) for tree in trees)]), *(column.astype(np.int32) for column in columns[:3]), columns[3])
+
+
+def _tree_of(packed: tuple[np.ndarray, ...], fit: int) -> tuple[np.ndarray, ...]:
+    bounds, *columns = packed
+    return tuple(column[bounds[fit]:bounds[fit + 1]] for column in columns)
+
+
 #: Scores of a partition's rows in this worker: (run, partition) to (round, scores by fit).
-_SCORES: dict[tuple[str, int], tuple[int, np.ndarray]] = {}
+_SCORES: dict[tuple[str, int], tuple[int, list[np.ndarray]]] = {}
 
 
-def _level_sums(run: str, held: list[int], finished, base_round: int, recent: list[list[tuple]],
-                growing: list[tuple], open_nodes: list[list[int]], columns: np.ndarray, index: int, blocks):
-    """Sums (fit and node, feature, bin, gradient or hessian) of one partition's rows."""
-    # reading to the end lets Spark keep this worker, and so its memory, for the next level
-    (binned, label, fold), = list(blocks)
-    now = base_round + len(recent)
-    known, scores = _SCORES.get((run, index), (-1, None))
+def _scores(run: str, index: int, rows: list[np.ndarray], finished, base_round: int, recent: list[tuple]) -> list[np.ndarray]:
+    """Scores of each fit's rows after all rounds, taking up what this worker remembers."""
+    known, scores = _SCORES.get((run, index), (-1, []))
+    rounds = recent[max(known - base_round, 0):]
     if known < base_round:
-        known, scores = 0, np.zeros((len(held), len(label)))
-        for trees in finished.value:
-            for fit, tree in enumerate(trees):
-                scores[fit] += tree[3][_leaves(tree, binned)]
-        known = base_round
-    for trees in recent[known - base_round:]:
-        for fit, tree in enumerate(trees):
+        scores, rounds = [np.zeros(len(binned)) for binned in rows], [*finished.value, *recent]
+    for packed in rounds:
+        for fit, binned in enumerate(rows):
+            tree = _tree_of(packed, fit)
             scores[fit] += tree[3][_leaves(tree, binned)]
     for old in [key for key in _SCORES if key[1] == index]:
         del _SCORES[old]
-    _SCORES[run, index] = (now, scores)
-    slots, wide = sum(map(len, open_nodes)), len(columns)
-    sums, first = np.zeros((2, slots * wide * BINS)), 0
-    for fit, nodes in enumerate(open_nodes):
+    _SCORES[run, index] = (base_round + len(recent), scores)
+    return scores
+
+
+def _level_sums(run: str, fits: list[tuple[int, int]], finished, base_round: int, recent: list[tuple], growing: tuple,
+                open_nodes: list[list[int]], columns: np.ndarray, bins: dict[int, np.ndarray], index: int, blocks):
+    """Gradients and hessians of one partition's rows by fit, open node, feature and bin, end to end."""
+    # reading to the end lets Spark keep this worker, and so its memory, for the next level
+    block, = list(blocks)
+    none = np.empty((0, len(next(iter(bins.values())))), np.uint8), np.empty(0), np.empty(0, np.int64)
+    sets = [block.get(training, none) for training, _ in fits]
+    scores, found = _scores(run, index, [binned for binned, _, _ in sets], finished, base_round, recent), []
+    for fit, ((training, held), (binned, label, fold), nodes) in enumerate(zip(fits, sets, open_nodes)):
+        if not nodes:
+            continue
+        tree, width = _tree_of(growing, fit), bins[training][columns]
+        place = np.full(len(tree[0]), -1)
+        place[nodes] = np.arange(len(nodes))
+        slot = place[_leaves(tree, binned)]
+        rows = np.flatnonzero((slot >= 0) & (fold != held))
+        chance = 1 / (1 + np.exp(-scores[fit][rows]))
+        cells = (slot[rows, None] * width.sum() + (np.cumsum(width) - width) + binned[rows][:, columns]).ravel()
+        for values in (chance - label[rows], chance * (1 - chance)):
+            # rounded so that sums are exact and trees don't depend on how rows are partitioned
+            found.append(np.bincount(cells, np.repeat(np.round(values * EXACT) / EXACT, len(columns)), len(nodes) * width.sum()))
+    yield np.concatenate(found)
+
+
+def _by_bin(sums: np.ndarray, fits: list[tuple[int, int]], open_nodes: list[list[int]], columns: np.ndarray, bins: dict[int, np.ndarray]) -> np.ndarray:
+    """The sums of all partitions as (gradient or hessian, node, feature, bin); bins that a feature lacks are 0."""
+    found, first, done = np.zeros((2, sum(map(len, open_nodes)), len(columns), BINS)), 0, 0
+    for (training, _), nodes in zip(fits, open_nodes):
         if nodes:
-            place = np.full(len(growing[fit][0]), -1)
-            place[nodes] = np.arange(first, first + len(nodes))
-            slot = place[_leaves(growing[fit], binned)]
-            rows = np.flatnonzero((slot >= 0) & (fold != held[fit]))
-            chance = 1 / (1 + np.exp(-scores[fit, rows]))
-            cells = ((slot[rows, None] * wide + np.arange(wide)) * BINS + binned[rows][:, columns]).ravel()
-            for k, values in enumerate((chance - label[rows], chance * (1 - chance))):
-                sums[k] += np.bincount(cells, np.repeat(values, wide), sums.shape[1])
-        first += len(nodes)
-    yield sums.reshape(2, slots, wide, BINS)
+            width = bins[training][columns]
+            size = 2 * len(nodes) * width.sum()
+            found[:, first:first + len(nodes), np.arange(BINS) < width[:, None]] = sums[done:done + size].reshape(2, len(nodes), -1)
+            first, done = first + len(nodes), done + size
+    return found
 
 
 def _choose(sums: np.ndarray, settings: BoostingSettings) -> tuple[np.ndarray, ...]:
@@ -214,12 +245,12 @@ def bin_features(values: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(edges[k], values[:, k], side="right") for k in range(values.shape[1])], 1)
 
 
-def feature_edges(rows: DataFrame, features: str = "features") -> list[np.ndarray]:
-    """At most ``BINS - 1`` thresholds of each feature, at evenly spaced quantiles."""
+def feature_edges(rows: DataFrame, features: str = "features") -> dict[int, list[np.ndarray]]:
+    """For each training set at most ``BINS - 1`` thresholds of each feature, at evenly spaced quantiles."""
     width = rows.select(F.size(features)).first()[0]
     shares = [k / BINS for k in range(1, BINS)]
-    found = rows.agg(*(F.array_distinct(F.percentile_approx(F.col(features)[k], shares, 10_000)).alias(str(k)) for k in range(width))).first()
-    return [np.array(sorted(edges)) for edges in found]
+    found = rows.groupBy("training").agg(*(F.array_distinct(F.percentile_approx(F.col(features)[k], shares, 10_000)).alias(str(k)) for k in range(width)))
+    return {training: [np.array(sorted(edges)) for edges in by_feature] for training, *by_feature in found.collect()}
 
 
 def _kept_trees(spark: SparkSession, progress: str, fits: int, most: int) -> list[list[Tree]]:
@@ -244,37 +275,56 @@ def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, held: list[in
                       rows_per_partition: int = 50_000, progress: str | None = None) -> list[BoostedTrees]:
     """One model for each entry of ``held``, trained on the rows of all other folds.
 
-    ``rows`` has ``features`` (array of doubles without nulls), ``label`` (0 or 1) and
-    ``fold``; a fold that no row has, such as -1, trains on all rows.  With a ``progress``
-    folder, to be used for these rows and settings alone, a run that was stopped is
-    continued from the last rounds it kept there.
+    ``rows`` has ``features``, ``label`` and ``fold`` as for :func:`fit_training_sets`.
+    """
+    return fit_training_sets(rows.withColumn("training", F.lit(0)), settings, [(0, fold) for fold in held], rows_per_partition, progress)
+
+
+def fit_training_sets(rows: DataFrame, settings: BoostingSettings, fits: list[tuple[int, int]],
+                      rows_per_partition: int = 50_000, progress: str | None = None) -> list[BoostedTrees]:
+    """One model for each (training set, fold) of ``fits``, trained on the set's rows of all other folds.
+
+    ``rows`` has ``training`` (number of the row's training set), ``features`` (array of
+    doubles without nulls), ``label`` (0 or 1) and ``fold``; a fold that no row has, such as
+    -1, trains on the whole set.  Each set has thresholds of its own, and its trees are the
+    same whichever others grow beside them.  The number of Spark jobs depends on the deepest
+    tree of each round, not on the number of sets.
+
+    With a ``progress`` folder, to be used for these rows and settings alone, a run that was
+    stopped is continued from the last rounds it kept there.
     """
     spark, edges = rows.sparkSession, feature_edges(rows)
     context, parts = spark.sparkContext, max(MIN_PARTITIONS, -(-rows.count() // rows_per_partition))
+    bins, wide = {training: np.array([len(of_feature) + 1 for of_feature in found]) for training, found in edges.items()}, len(next(iter(edges.values())))
 
     def block(part):
         kept = list(part)
-        values = np.array([row[0] for row in kept], float).reshape(len(kept), len(edges))
-        yield bin_features(values, edges), np.array([row[1] for row in kept], float), np.array([row[2] for row in kept])
+        training = np.array([row[3] for row in kept], int)
+        values = np.array([row[0] for row in kept], float).reshape(len(kept), wide)
+        label, fold = np.array([row[1] for row in kept], float), np.array([row[2] for row in kept], int)
+        yield {one: (bin_features(values[own], edges[one]).astype(np.uint8), label[own], fold[own])
+               for one in np.unique(training).tolist() for own in [training == one]}
 
     def sent_trees():
-        return context.broadcast([[model[k].packed() for model in models] for k in range(len(models[0]))])
+        return context.broadcast([_packed_round([model[k] for model in models]) for k in range(len(models[0]))])
 
-    data = rows.select("features", "label", "fold").repartition(parts).rdd.mapPartitions(block).persist()
+    data = rows.select("features", "label", "fold", "training").repartition(parts).rdd.mapPartitions(block).persist()
     random, run = np.random.default_rng(settings.seed), uuid.uuid4().hex
     if progress:
         # kept trees name thresholds by place, so they hold for equal thresholds only
-        progress = f"{progress}/{hashlib.sha1(repr([edge.tolist() for edge in edges]).encode()).hexdigest()[:20]}"
-    models = _kept_trees(spark, progress, len(held), settings.maxIter) if progress else [[] for _ in held]
+        known = [[edge.tolist() for edge in edges[training]] for training, _ in fits]
+        progress = f"{progress}/{hashlib.sha1(repr(known).encode()).hexdigest()[:20]}"
+    models = _kept_trees(spark, progress, len(fits), settings.maxIter) if progress else [[] for _ in fits]
     finished, base_round, recent = sent_trees(), len(models[0]), []
-    drawn = max(1, int(settings.columnShare * len(edges)))
-    drawn_columns = [np.sort(random.choice(len(edges), drawn, replace=False)) for _ in range(settings.maxIter)]
+    drawn = max(1, int(settings.columnShare * wide))
+    drawn_columns = [np.sort(random.choice(wide, drawn, replace=False)) for _ in range(settings.maxIter)]
     kept_rounds = base_round
     for columns in drawn_columns[base_round:]:
-        growing, open_nodes = [Tree() for _ in held], [[0] for _ in held]
+        growing, open_nodes = [Tree() for _ in fits], [[0] for _ in fits]
         for depth in range(settings.maxDepth):
-            step = partial(_level_sums, run, held, finished, base_round, recent, [tree.packed() for tree in growing], open_nodes, columns)
-            feature, at, gain, whole, left = _choose(sum(data.mapPartitionsWithIndex(step).collect()), settings)
+            step = partial(_level_sums, run, fits, finished, base_round, recent, _packed_round(growing), open_nodes, columns, bins)
+            sums = data.mapPartitionsWithIndex(step).treeReduce(np.add)
+            feature, at, gain, whole, left = _choose(_by_bin(sums, fits, open_nodes, columns, bins), settings)
             slot, further = 0, []
             for tree, nodes in zip(growing, open_nodes):
                 further.append([])
@@ -295,11 +345,11 @@ def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, held: list[in
         for model, tree in zip(models, growing):
             tree.prune(settings.minGain)
             model.append(tree)
-        recent = [*recent, [tree.packed() for tree in growing]]
+        recent = [*recent, _packed_round(growing)]
         if len(recent) == SENT_ROUNDS:
             finished, base_round, recent = sent_trees(), len(models[0]), []
         if progress and len(models[0]) - kept_rounds == KEPT_ROUNDS:
             _keep_trees(spark, progress, models, range(kept_rounds, len(models[0])))
             kept_rounds = len(models[0])
     data.unpersist()
-    return [BoostedTrees(trees, edges) for trees in models]
+    return [BoostedTrees(trees, edges[training]) for (training, _), trees in zip(fits, models)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.ml.classification import (RandomForestClassificationModel,
                                        RandomForestClassifier)
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
-from .boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
+from .boosting import BoostedTrees, BoostingSettings, fit_training_sets
 from .evaluation import roc_auc
 
 # Boosted trees: 500 rounds at learning rate 0.1, depth 10, at least 6 units of hessian
@@ -83,18 +84,38 @@ def _result(df: DataFrame, model: str, points: list[dict], metrics: list[float])
         rows, "model STRING, params STRING, mean_cv_auc DOUBLE, best BOOLEAN")
 
 
-def _boosted_search(df: DataFrame, grid: list[dict], fold: str, folds: int, progress: str | None):
-    """Grid search of boosted trees: the fold models of a point and its refit grow together."""
-    rows = checkpointed(df.select("features", "label", F.col(fold).cast("int").alias("fold")))
-    fitted, metrics = [], []
+def boosted_searches(trainings: dict[int, DataFrame], grid: list[dict], fold: str = "fold", folds: int = 5,
+                     progress: str | None = None, parallelism: int = 6) -> dict[int, tuple[BoostedTrees, DataFrame]]:
+    """:func:`grid_search` of boosted trees for each of several training sets.
+
+    The fold models and the refits of all sets grow in the same Spark jobs, so many sets take
+    hardly more of them than one.
+    """
+    parts = [df.select(F.lit(training).alias("training"), "features", "label", F.col(fold).cast("int").alias("fold"))
+             for training, df in trainings.items()]
+    rows = checkpointed(reduce(DataFrame.unionByName, parts))
+    fits = [(training, held) for training in trainings for held in [*range(folds), -1]]
+    fitted: dict[int, list[BoostedTrees]] = {training: [] for training in trainings}
+    metrics: dict[int, list[float]] = {training: [] for training in trainings}
+
+    def mean_auc(training: int, found: dict[tuple[int, int], BoostedTrees]) -> float:
+        own = rows.where(F.col("training") == training)
+        scored = [score(found[training, held], own.where(F.col("fold") == held), ["label", "fold"]) for held in range(folds)]
+        aucs = roc_auc(reduce(DataFrame.unionByName, scored), by=("fold",)).agg(F.sum("auc")).first()[0]
+        return float(aucs) / folds
+
     for place, point in enumerate(grid):
-        *parts, whole = fit_boosted_trees(rows, BoostingSettings(**point), [*range(folds), -1],
-                                          progress=progress and f"{progress}/{place}")
-        aucs = [_fold_auc(part, rows.where(F.col("fold") == f)) for f, part in enumerate(parts)]
-        fitted.append(whole)
-        metrics.append(sum(aucs) / folds)
-    best, table = _result(df, "gbt", grid, metrics)
-    return fitted[best], table
+        models = fit_training_sets(rows, BoostingSettings(**point), fits, progress=progress and f"{progress}/{place}")
+        found = dict(zip(fits, models))
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for training, metric in zip(trainings, pool.map(partial(mean_auc, found=found), trainings)):
+                fitted[training].append(found[training, -1])
+                metrics[training].append(metric)
+    searches = {}
+    for training, df in trainings.items():
+        best, table = _result(df, "gbt", grid, metrics[training])
+        searches[training] = fitted[training][best], table
+    return searches
 
 
 def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
@@ -111,7 +132,7 @@ def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
     best``.
     """
     if model == "gbt":
-        return _boosted_search(df, [dict(p) for p in grid], fold, folds, progress)
+        return boosted_searches({0: df}, [dict(p) for p in grid], fold, folds, progress)[0]
     if model != "forest":
         raise ValueError(f"unknown model {model!r}")
     data = with_vector(df.withColumn("label", F.col("label").cast("double"))

@@ -19,16 +19,17 @@ each in the shared work folder, in which a run replaces its own partitions.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import evaluation, models, sampling
 from ..operators.assemble import split_by_label
 from ..operators.covariates import KR_COVARIATES, US_COVARIATES, covariate_names
-from ..session import (checkpointed, ensure_checkpoint_dir, memory_gb, new_run_dir,
-                       shared_dir)
+from ..session import checkpointed, ensure_checkpoint_dir, new_run_dir, shared_dir
 from ..sources.sinks import list_partition_values, path_exists, write_dataset, write_signals
 from . import kr, us
 
@@ -98,25 +99,36 @@ class ModelRun:
             self._folds = checkpointed(fold_rows(self.balanced, self.keys))
         return self._folds
 
+    def kept_in(self, model: str, grid: list[dict]) -> str:
+        """Folder of this search's best model and its table, named by a hash of the folds and the grid."""
+        spark = self.folds.sparkSession
+        ensure_checkpoint_dir(spark)
+        key = models.fingerprint(self.folds, model, [models.param_text(p) for p in grid])
+        return f"{shared_dir(spark)}/pvsignals/models/{key}"
+
+    def load(self, model: str, where: str) -> bool:
+        """Take over a search that an earlier run has kept; False if there is none."""
+        spark = self.folds.sparkSession
+        if path_exists(spark, f"{where}/table/_SUCCESS"):
+            self.fitted[model] = models.load_model(model, spark, f"{where}/{model}"), spark.read.parquet(f"{where}/table")
+        return model in self.fitted
+
+    def keep(self, model: str, where: str, best, table: DataFrame) -> None:
+        """Keep a finished search for this run and later ones on the same data."""
+        spark = self.folds.sparkSession
+        models.save_model(best, spark, f"{where}/{model}")
+        table.write.mode("overwrite").parquet(f"{where}/table")
+        self.fitted[model] = best, spark.read.parquet(f"{where}/table")
+
     def fit(self, model: str, grid=None):
         """Grid search of one model; the refitted best model and its table are kept in
-        the shared folder under a hash of the folds and the grid, and reused by later
-        runs on the same data."""
+        the shared folder and reused by later runs on the same data."""
         if model not in self.fitted:
-            spark = self.folds.sparkSession
-            ensure_checkpoint_dir(spark)
             grid = grid or GRIDS[model]
-            key = models.fingerprint(self.folds, model, [models.param_text(p) for p in grid])
-            where = f"{shared_dir(spark)}/pvsignals/models/{key}"
-            if path_exists(spark, f"{where}/table/_SUCCESS"):
-                best = models.load_model(model, spark, f"{where}/{model}")
-                table = spark.read.parquet(f"{where}/table")
-            else:
+            where = self.kept_in(model, grid)
+            if not self.load(model, where):
                 best, table = models.grid_search(self.folds, model, grid, folds=FOLDS, progress=f"{where}/progress")
-                models.save_model(best, spark, f"{where}/{model}")
-                table.write.mode("overwrite").parquet(f"{where}/table")
-                table = spark.read.parquet(f"{where}/table")
-            self.fitted[model] = (best, table)
+                self.keep(model, where, best, table)
         return self.fitted[model]
 
     def test_scores(self, model: str) -> DataFrame:
@@ -160,6 +172,22 @@ class ModelRun:
             "model", "cv_auc", "test_auc", (F.col("cv_auc") - F.col("test_auc")).alias("gap"))
 
 
+def fit_boosted_together(runs: list[ModelRun], grid=None) -> None:
+    """Grid search of boosted trees for several training sets, all grown in the same Spark jobs.
+
+    Each set gets the model it would get alone.  Searches kept by earlier runs are reused.
+    """
+    grid = grid or GRIDS["gbt"]
+    places = [run.kept_in("gbt", grid) for run in runs]
+    open_runs = {k: run for k, run in enumerate(runs) if not run.load("gbt", places[k])}
+    if open_runs:
+        key = hashlib.sha1(" ".join(places[k] for k in open_runs).encode()).hexdigest()[:20]
+        progress = f"{shared_dir(runs[0].folds.sparkSession)}/pvsignals/models/together/{key}"
+        found = models.boosted_searches({k: run.folds for k, run in open_runs.items()}, grid, folds=FOLDS, progress=progress)
+        for k, run in open_runs.items():
+            run.keep("gbt", places[k], *found[k])
+
+
 def us_run(spark: SparkSession, root: str) -> tuple[ModelRun, DataFrame]:
     """The US training rows prepared for models, and the prediction rows.
 
@@ -365,70 +393,117 @@ def trainable(split: DataFrame) -> str | None:
     return None
 
 
-def _year_signals(spark, training, prediction, year: int, out: str):
-    tr = training.where(F.col("as_of_year") == year).drop("as_of_year") \
-        .withColumnRenamed(kr.EVENT, "event")
-    pr = prediction.where(F.col("as_of_year") == year).drop("as_of_year") \
-        .withColumnRenamed(kr.EVENT, "event")
-    run = ModelRun(tr, ["event", "soc1"], KR_FEATURES)
-    reason = trainable(run.split)
-    if reason is None:
-        scored = checkpointed(pr)
-        frames = [run.signals(m, scored) for m in MODELS]
-        write_signals(frames[0].unionByName(frames[1]), f"{out}/signals/as_of_year={year}")
-        for m in MODELS:
-            _log_report(run.report(m), f"KR {year}")
-    else:
-        log.warning("snapshot %s skipped: %s", year, reason)
-        (spark.createDataFrame([(year, reason)], "as_of_year INT, reason STRING")
-         .write.mode("overwrite").parquet(f"{out}/skipped/as_of_year={year}"))
-    return year, reason
-
+#: Snapshots that are prepared, and whose forests are fitted, at the same time.
+CONCURRENT_SNAPSHOTS = 4
+CONCURRENT_FORESTS = 2
 
-# Driver memory a snapshot's concurrent fits may use (trees and broadcasts live there).
-GB_PER_CONCURRENT_SNAPSHOT = 3.0
-MAX_CONCURRENT_SNAPSHOTS = 3
 
+def snapshot_signals(snapshots: dict[tuple, tuple[DataFrame, DataFrame]], features: list[str], columns: list[str], out: str,
+                     grids: dict[str, list[dict]] | None = None) -> None:
+    """Signals of both models for each snapshot, as tables under ``out``.
 
-def first_signal_year(spark: SparkSession, root: str, out_dir: str | None = None,
-                      first: int = kr.FIRST_YEAR, last: int = kr.LAST_YEAR,
-                      concurrent_years: int | None = None) -> DataFrame:
+    ``snapshots`` maps the values of ``columns`` to the snapshot's training and prediction
+    rows.  Each snapshot has the whole procedure to itself: split, oversampling, folds, grid
+    search, refit and threshold.  The boosted trees of all snapshots grow in the same Spark
+    jobs while the forests are fitted beside them.  ``out/signals`` has a partition for each
+    snapshot and model; snapshots that can't be trained are listed in ``out/skipped`` with the
+    reason.  A stopped call goes on where it was: finished snapshots are left out by the caller,
+    kept forests and kept rounds of the boosted trees are taken up.
+    """
+    grids = grids or GRIDS
+
+    def folder(key: tuple, kind: str) -> str:
+        return "/".join([out, kind, *(f"{column}={value}" for column, value in zip(columns, key))])
+
+    def prepared(key: tuple) -> ModelRun | None:
+        run = ModelRun(snapshots[key][0], ["event", "soc1"], features)
+        reason = trainable(run.split)
+        if reason is None:
+            run.kept_in("gbt", grids["gbt"])
+            return run
+        log.warning("snapshot %s skipped: %s", key, reason)
+        run.split.sparkSession.createDataFrame([(reason,)], "reason STRING").coalesce(1).write.mode("overwrite").parquet(folder(key, "skipped"))
+        return None
+
+    def publish(key: tuple) -> None:
+        run, prediction = runs[key], checkpointed(snapshots[key][1])
+        frames = [run.signals(model, prediction) for model in MODELS]
+        write_signals(frames[0].unionByName(frames[1]), folder(key, "signals"))
+        for model in MODELS:
+            _log_report(run.report(model), f"snapshot {key}")
+
+    with ThreadPoolExecutor(CONCURRENT_SNAPSHOTS) as pool, ThreadPoolExecutor(CONCURRENT_FORESTS) as forests:
+        runs = {key: run for key, run in zip(snapshots, pool.map(prepared, snapshots)) if run}
+        fitted = [forests.submit(run.fit, "forest", grids["forest"]) for run in runs.values()]
+        if runs:
+            fit_boosted_together(list(runs.values()), grids["gbt"])
+        for forest in fitted:
+            forest.result()
+        list(pool.map(publish, runs))
+
+
+def yearly_signals(spark: SparkSession, root: str, out_dir: str | None = None, first: int = kr.FIRST_YEAR,
+                   last: int = kr.LAST_YEAR, grids: dict[str, list[dict]] | None = None) -> tuple[DataFrame, DataFrame]:
+    """All unknown events of the Korean snapshots ``first..last``, and their signals by ``as_of_year`` and ``model``.
+
+    The signals are kept under ``out_dir`` (by default a folder named by a hash of the
+    snapshots), where a later call finds the finished snapshots and only works on the others.
+    """
+    training, prediction = (df.withColumnRenamed(kr.EVENT, "event") for df in _snapshot_frames(spark, root, first, last))
+    key = models.fingerprint(training.unionByName(prediction), "yearly_signals", repr(grids))
+    out = out_dir or f"{shared_dir(spark)}/pvsignals/yearly_signals/{key}"
+    done = {int(year) for kind in ("signals", "skipped") for year in list_partition_values(spark, f"{out}/{kind}", "as_of_year")
+            if path_exists(spark, f"{out}/{kind}/as_of_year={year}/_SUCCESS")}
+    pending = {(year,): tuple(df.where(F.col("as_of_year") == year).drop("as_of_year") for df in (training, prediction))
+               for year in range(first, last + 1) if year not in done}
+    snapshot_signals(pending, KR_FEATURES, ["as_of_year"], out, grids)
+    signals = (spark.read.parquet(f"{out}/signals") if path_exists(spark, f"{out}/signals")
+               else spark.createDataFrame([], "event INT, as_of_year INT, model STRING, signal INT"))
+    return prediction.select("event").distinct(), signals
+
+
+def first_signal_year(spark: SparkSession, root: str, out_dir: str | None = None, first: int = kr.FIRST_YEAR,
+                      last: int = kr.LAST_YEAR, grids: dict[str, list[dict]] | None = None) -> DataFrame:
     """Earliest snapshot in which each unknown Korean event is flagged, per model.
 
-    Every snapshot ``first..last`` runs the full procedure (split, oversampling, folds,
-    grid search, refit, threshold, scoring) with both models; snapshots run
-    ``concurrent_years`` at a time (by default as many as the driver memory allows,
-    at most three).  Per-year signals are kept partitioned by
-    ``as_of_year`` and ``model`` under ``out_dir`` (by default a folder named by a hash
-    of the snapshots, so a rerun on the same data resumes with the snapshots not yet
-    done).  A snapshot that cannot train is skipped and listed under ``skipped``; an event
-    of such snapshots alone has ``years_scored`` 0.
+    An event that only occurs in snapshots that could not be trained has ``years_scored`` 0.
+    See :func:`yearly_signals` for what is kept and how a stopped run goes on.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    training, prediction = _snapshot_frames(spark, root, first, last)
-    key = models.fingerprint(training.unionByName(prediction), "first_signal_year")
-    out = out_dir or f"{shared_dir(spark)}/pvsignals/first_signal_year/{key}"
-    done = {int(v) for v in list_partition_values(spark, f"{out}/signals", "as_of_year")
-            if path_exists(spark, f"{out}/signals/as_of_year={v}/_SUCCESS")}
-    done |= {int(v) for v in list_partition_values(spark, f"{out}/skipped", "as_of_year")}
-    pending = [y for y in range(first, last + 1) if y not in done]
-    if concurrent_years is None:
-        concurrent_years = int(max(1, min(MAX_CONCURRENT_SNAPSHOTS,
-                                          memory_gb(spark) // GB_PER_CONCURRENT_SNAPSHOT)))
-    with ThreadPoolExecutor(max_workers=concurrent_years) as pool:
-        list(pool.map(lambda y: _year_signals(spark, training, prediction, y, out), pending))
-    events = prediction.select(F.col(kr.EVENT).alias("event")).distinct()
-    per_year = (spark.read.parquet(f"{out}/signals") if path_exists(spark, f"{out}/signals")
-                else spark.createDataFrame([], "event INT, as_of_year INT, model STRING, signal INT"))
-    return first_years(events, per_year)
+    return first_years(*yearly_signals(spark, root, out_dir, first, last, grids))
+
+
+def kr_signal_stability(spark: SparkSession, root: str, out_dir: str | None = None,
+                        grids: dict[str, list[dict]] | None = None) -> DataFrame:
+    """How often each unknown Korean event's signal flips between consecutive yearly snapshots, per model."""
+    return signal_flips(*yearly_signals(spark, root, out_dir, grids=grids))
+
+
+def signal_flips(events: DataFrame, per_year: DataFrame) -> DataFrame:
+    """Signals gained and lost between years that follow each other, for every event and model.
+
+    An event counts as flagged in a year if any of its rows is; years that did not score it
+    make no pair.
+    """
+    yearly = per_year.groupBy("event", "model", "as_of_year").agg(F.max("signal").alias("signal"))
+    by_event = Window.partitionBy("event", "model").orderBy("as_of_year")
+    change = F.when(F.lag("as_of_year").over(by_event) == F.col("as_of_year") - 1, F.col("signal") - F.lag("signal").over(by_event))
+    counted = yearly.withColumn("change", change).groupBy("event", "model").agg(
+        F.count("*").alias("years_scored"), F.count("change").alias("pairs"),
+        F.count_if(F.col("change") == 1).alias("gained"), F.count_if(F.col("change") == -1).alias("lost"))
+    counts = [F.coalesce(name, F.lit(0)).cast("int").alias(name) for name in ("years_scored", "pairs", "gained", "lost")]
+    return (_events_by_model(events).join(counted, ["event", "model"], "left")
+            .select(F.col("event").cast("int").alias(kr.EVENT), "model", *counts)
+            .withColumn("flip_rate", F.try_divide(F.col("gained") + F.col("lost"), F.col("pairs"))))
+
+
+def _events_by_model(events: DataFrame) -> DataFrame:
+    return events.select("event", F.explode(F.array(*[F.lit(m) for m in MODELS])).alias("model"))
 
 
 def first_years(events: DataFrame, per_year: DataFrame) -> DataFrame:
     """``first_year`` and ``years_scored`` of every event and model from per-year signals."""
-    pairs = events.select("event", F.explode(F.array(*[F.lit(m) for m in MODELS])).alias("model"))
     flagged = evaluation.first_flagged(per_year, ["event", "model"])
-    return pairs.join(flagged, ["event", "model"], "left").select(
+    return _events_by_model(events).join(flagged, ["event", "model"], "left").select(
         F.col("event").cast("int").alias(kr.EVENT), "model", "first_year",
         F.coalesce("years_scored", F.lit(0)).alias("years_scored"))
 

@@ -90,15 +90,3 @@ def checkpointed(df, eager: bool = True):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
-
-
-def memory_gb(spark: SparkSession, key: str = "spark.driver.memory",
-              default: str = "1g") -> float:
-    """A memory setting of the session in GiB (``512m``, ``8g``, ``2048k``...)."""
-    text = (spark.conf.get(key, None) or default).strip().lower()
-    units = {"k": 1 / 2**20, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    if text[-1:] == "b":
-        text = text[:-1]
-    if text[-1:] in units:
-        return float(text[:-1]) * units[text[-1]]
-    return float(text) / 2**30

@@ -102,3 +102,14 @@ def test_stopped_boosting_continues_from_kept_rounds(spark, tmp_path, monkeypatc
     for whole, continued in zip(once, resumed):
         assert [tree.feature for tree in whole.trees] == [tree.feature for tree in continued.trees]
         assert all(abs(a - b) < 1e-9 for x, y in zip(whole.trees, continued.trees) for a, b in zip(x.value, y.value))
+
+
+def test_a_training_set_grows_the_same_trees_alone_and_with_others(spark):
+    sets = {k: sampling.stratified_folds(_planted(spark, n, seed=k), ["event"], "label", 5).withColumn("training", F.lit(k)).cache()
+            for k, n in ((3, 160), (7, 420))}
+    settings = boosting.BoostingSettings(maxIter=6, maxDepth=4, minChildWeight=2.0)
+    together = boosting.fit_training_sets(sets[3].unionByName(sets[7]).repartition(3), settings, [(7, 0), (3, -1), (7, -1)], rows_per_partition=150)
+    alone = [boosting.fit_training_sets(sets[k], settings, [(k, held)])[0] for k, held in ((7, 0), (3, -1), (7, -1))]
+    assert [model.trees for model in together] == [model.trees for model in alone]
+    assert all((a == b).all() for x, y in zip(together, alone) for a, b in zip(x.edges, y.edges))
+    assert len({repr(model.trees) for model in together}) == 3

@@ -49,3 +49,43 @@ def test_first_year_of_events_that_were_never_scored(spark):
     assert some == [(1, "forest", None, 0), (1, "gbt", 2011, 3), (2, "forest", None, 0), (2, "gbt", None, 0)]
     none = signals.first_years(events, spark.createDataFrame([], schema)).collect()
     assert len(none) == 4 and all(row["first_year"] is None and row["years_scored"] == 0 for row in none)
+
+
+GRIDS = {"gbt": SMALL_GRID, "forest": [{"numTrees": 5, "maxDepth": 3, "seed": 111}]}
+
+
+def _snapshots(spark, *years):
+    """Made-up snapshots by year; the one of 2011 has a single related event."""
+    found = {}
+    for year in years:
+        events = _events(spark, 120 + 30 * (year - 2010))
+        rows = events.withColumn("label", F.when((F.lit(year) == 2011) & (F.col("label") == 1) & (F.col("event") != "event 13"), 0).otherwise(F.col("label")))
+        found[year,] = rows.where("label < 2"), rows.where("label = 2").select("event", "soc1", "a", "b", "label")
+    return found
+
+
+def _read(spark, out):
+    return {(r["as_of_year"], r["model"], r["event"]): (r["probability"], r["signal"]) for r in spark.read.parquet(f"{out}/signals").collect()}
+
+
+def test_snapshots_are_trained_by_themselves_and_hopeless_ones_are_listed(spark, monkeypatch):
+    both, one = (tempfile.mkdtemp(prefix="snapshots-") for _ in range(2))
+    signals.snapshot_signals(_snapshots(spark, 2010, 2011, 2012), ["a", "b"], ["as_of_year"], both, GRIDS)
+    found = _read(spark, both)
+    assert {key[:2] for key in found} == {(year, model) for year in (2010, 2012) for model in ("gbt", "forest")}
+    skipped = signals.skipped_snapshots(spark, both).collect()
+    assert [row["as_of_year"] for row in skipped] == [2011] and "label" in skipped[0]["reason"]
+    # kept models are taken up: a second call fits nothing
+    monkeypatch.setattr(signals.models, "grid_search", None)
+    monkeypatch.setattr(signals.models, "boosted_searches", None)
+    signals.snapshot_signals(_snapshots(spark, 2012), ["a", "b"], ["as_of_year"], one, GRIDS)
+    assert _read(spark, one) == {key: value for key, value in found.items() if key[0] == 2012}
+
+
+def test_flips_between_years_that_follow_each_other(spark):
+    rows = [(1, 2010, 0), (1, 2011, 1), (1, 2011, 0), (1, 2012, 0), (1, 2014, 1), (2, 2010, 1), (2, 2012, 0)]
+    scored = spark.createDataFrame([(event, year, "gbt", signal) for event, year, signal in rows], "event INT, as_of_year INT, model STRING, signal INT")
+    found = {tuple(row)[:2]: tuple(row)[2:] for row in signals.signal_flips(spark.createDataFrame([(1,), (2,), (3,)], "event INT"), scored).collect()}
+    none = (0, 0, 0, 0, None)
+    assert found == {(1, "gbt"): (4, 2, 1, 1, 1.0), (2, "gbt"): (2, 0, 0, 0, None), (3, "gbt"): none,
+                     **{(event, "forest"): none for event in (1, 2, 3)}}
