@@ -29,6 +29,10 @@ WORDS, PERCENT = 5, 80
 FREQUENT = 500_000
 #: 64-bit parts of the parity sketch, and of the wider one that tells long sets apart.
 SKETCH, WIDE_SKETCH = 8, 128
+#: Shingles that a parity sketch is made of at least; longer sets are halved by hash until they have fewer than twice as many.
+SKETCHED = 256
+#: A sample of two linked sets looks too different with a chance below exp(-CERTAINTY).
+CERTAINTY = 28
 #: Sets in one prefix tree.
 PARTNERS = 4096
 #: Ids that are broadcast at most (8 bytes each).
@@ -64,6 +68,18 @@ def _sketch(shingles: np.ndarray, parts: int) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def _level(size: int) -> int:
+    """How often a set of this size is halved for its sketch."""
+    return max((size // SKETCHED).bit_length() - 1, 0)
+
+
+def _levelled_sketches(shingles: np.ndarray) -> list[int]:
+    """Sketches of the set halved as often as its size asks for, and once more."""
+    level = _level(len(shingles))
+    chosen = shingles[shingles >> np.uint64(40) & np.uint64((1 << level) - 1) == 0]
+    return _sketch(chosen, SKETCH) + _sketch(chosen[chosen >> np.uint64(40 + level) & np.uint64(1) == 0], SKETCH)
+
+
 def _over_sets(docs: DataFrame, rows_of: Callable[[object, np.ndarray], Iterator[tuple]], schema: str,
                words: int) -> DataFrame:
     """Rows that ``rows_of`` makes of each document's id and shingle set."""
@@ -109,11 +125,17 @@ def _may_overlap(percent: int) -> Column:
     """Whether sizes and sketches of ``x`` and ``y`` allow the overlap.
 
     Sets overlap by p percent only if they differ in at most (100 - p) / (100 + p) of their
-    summed sizes; parts of odd count in just one of them are each a difference.
+    summed sizes; parts of odd count in just one of them are each a difference.  Long sets
+    are sampled down to one level, at which more differences than that share are allowed
+    for: a linked pair is missed less than once in a million million times.
     """
-    apart = sum((F.bit_count(F.col(f"x.s{k}").bitwiseXOR(F.col(f"y.s{k}"))) for k in range(SKETCH)), F.lit(0))
-    return ((F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-            & (apart * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)))
+    level = F.greatest("x.level", "y.level")
+    sides = [[F.when(F.col(f"{side}.level") < level, F.col(f"{side}.t{k}")).otherwise(F.col(f"{side}.s{k}")) for k in range(SKETCH)] for side in "xy"]
+    apart = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(*sides)), F.lit(0))
+    most = (F.col("x.size") + F.col("y.size")) * ((100 - percent) / (100 + percent)) / F.pow(F.lit(2.0), level)
+    third = CERTAINTY / 3
+    more = F.when(level == 0, 1e-6).otherwise(third + F.sqrt(third**2 + 2 * CERTAINTY * most))
+    return (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent) & (apart <= most + more)
 
 
 class TreeOverlap:
@@ -198,9 +220,9 @@ def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     other columns are not read.
     """
     def described(key: int | None, shingles: np.ndarray) -> Iterator[tuple]:
-        yield (key, len(shingles), _node(shingles) if len(shingles) and key is not None else None, *_sketch(shingles, SKETCH))
+        yield (key, len(shingles), _node(shingles) if len(shingles) and key is not None else None, _level(len(shingles)), *_levelled_sketches(shingles))
 
-    sketches = [f"s{k}" for k in range(SKETCH)]
+    sketches = ["level", *(f"{name}{k}" for name in "st" for k in range(SKETCH))]
     known = checkpointed(_over_sets(docs, described, "doc_id long, size long, node long, "
                                     + ", ".join(f"{name} long" for name in sketches), words))
     nodes = checkpointed(known.where("node is not null").groupBy("node").agg(
@@ -240,10 +262,12 @@ def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     placed = (met.join(grouped, F.col("node") == F.col("n"), "left")
               .select("shingle", "node", F.coalesce("c", "node").alias("part")))
     split = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("shingle")
-    open_rows = checkpointed(placed.join(split, "shingle").join(nodes.drop("doc_id"), "node"))
+    # two nodes that share their last open shingle too have met there already
+    before = F.lag("shingle").over(Window.partitionBy("node").orderBy("shingle"))
+    open_rows = checkpointed(placed.join(split, "shingle").withColumn("before", before).join(nodes.drop("doc_id"), "node"))
     rest = checkpointed(open_rows.alias("x").join(
         open_rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.part") != F.col("y.part")) & _may_overlap(percent))
+        & (F.col("x.part") != F.col("y.part")) & F.coalesce(F.col("x.before") != F.col("y.before"), F.lit(True)) & _may_overlap(percent))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         grouped = components(links.unionByName(_linked(rest, sets_of(rest), percent))).withColumnsRenamed({"node": "n", "component": "c"})

@@ -33,7 +33,7 @@ COMMON = 5_000
 #: Phrases whose suffixes are sorted by one task.
 SECTION = 50_000
 #: Phrases that a task collects before it settles those that are equal.
-COLLECTED = 1_000_000
+COLLECTED = 300_000
 #: Id that rows without one are given: they come after all others.
 LAST = 2**63 - 1
 #: End of a run that takes in the whole phrase.
