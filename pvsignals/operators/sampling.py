@@ -187,73 +187,21 @@ def nearest_neighbours(points: DataFrame, k: int = 5, buckets: int | None = None
     return out
 
 
-def approximate_neighbours(points: DataFrame, k: int = 5, hash_tables: int = 4,
-                           bucket_length: float | None = None, rounds: int = 3,
-                           seed: int = 0) -> DataFrame:
-    """``k`` near neighbours of every point from random-projection hashing.
-
-    Candidate pairs share a hash bucket in at least one of ``hash_tables`` tables and
-    lie within a distance threshold (by default the median of the points' k-th
-    distance bounds); the ``k`` nearest candidates are kept.  Points left with fewer
-    than ``k`` candidates try again with the threshold doubled, up to ``rounds`` times;
-    any still short get their exact neighbours from :func:`nearest_neighbours`.  Same
-    signature and output as :func:`nearest_neighbours`; the neighbours found by hashing
-    are near but not always the nearest.
-    """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    pts, m = _indexed_points(points, None)
-    if m <= k:
-        raise ValueError(f"need more than {k} points for {k} neighbours, got {m}")
-    pts = pts.persist()
-    bounds = _kth_bound(pts, k, m)
-    threshold = bounds.agg(F.percentile_approx("r", 0.5)).first()[0] or 1.0
-    vec = pts.select("pid", array_to_vector("vec").alias("v"))
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="v", outputCol="h", numHashTables=hash_tables,
-        bucketLength=bucket_length or max(threshold, 1e-9), seed=seed).fit(vec)
-    hashed = lsh.transform(vec).persist()
-    cands = hashed.join(_candidates(pts, k).select("pid"), "pid", "left_semi")
-    found = None
-    todo = hashed
-    for _ in range(rounds):
-        pairs = (lsh.approxSimilarityJoin(todo, cands, threshold, distCol="dist")
-                 .select(F.col("datasetA.pid").alias("pid"), F.col("datasetB.pid").alias("nid"),
-                         "dist")
-                 .where(F.col("pid") != F.col("nid")))
-        top = _top_k(pairs, k).persist()
-        full = top.groupBy("pid").count().where(F.col("count") == k).select("pid")
-        kept = top.join(full, "pid", "left_semi")
-        found = kept if found is None else found.unionByName(kept)
-        todo = todo.join(full, "pid", "left_anti").persist()
-        if todo.count() == 0:
-            break
-        threshold *= 2
-    short = todo.select("pid")
-    if short.count() > 0:
-        found = found.unionByName(nearest_neighbours(points, k, only=short))
-    out = found.persist()
-    out.count()
-    hashed.unpersist()
-    pts.unpersist()
-    return out
-
-
 def _unit_uniform(h: Column) -> Column:
     """Map a 64-bit hash to [0, 1) using its top 53 bits."""
     return F.shiftrightunsigned(h, 11).cast("double") / float(2 ** 53)
 
 
 def smote(df: DataFrame, keys: list[str], features: str = "features", label: str = "label",
-          k: int = 5, seed: int = 0, neighbours=None) -> DataFrame:
+          k: int = 5, seed: int = 0, neighbours=None, name_neighbours: bool = False) -> DataFrame:
     """Oversample the minority label up to the majority count with SMOTE.
 
     Returns every input row with ``synthetic`` false and ``draw`` NULL, plus synthetic
     minority rows ``x + u * (y - x)``: ``x`` is a minority row picked by hash, ``y`` one of
     its ``k`` nearest minority neighbours picked by hash, and ``u`` in [0, 1) from a hash.
     A synthetic row keeps the ``keys`` of its base row ``x`` and its draw number.
-    ``neighbours`` may supply another neighbour finder with the signature of
+    With ``name_neighbours`` it also has those of ``y``, as ``neighbour_<key>``; they are NULL
+    on input rows.  ``neighbours`` may supply another neighbour finder with the signature of
     :func:`nearest_neighbours`.  Fails when the minority has ``k`` rows or fewer.
     """
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
@@ -262,8 +210,9 @@ def smote(df: DataFrame, keys: list[str], features: str = "features", label: str
     minority = min(counts, key=lambda v: (counts[v], v))
     majority = max(counts, key=lambda v: (counts[v], -v))
     deficit = counts[majority] - counts[minority]
-    base = df.select(*keys, label, F.lit(False).alias("synthetic"),
-                     F.lit(None).cast("bigint").alias("draw"), features)
+    named = {f"neighbour_{key}": key for key in keys} if name_neighbours else {}
+    base = df.select(*keys, *(F.lit(None).cast(df.schema[key].dataType).alias(name) for name, key in named.items()),
+                     label, F.lit(False).alias("synthetic"), F.lit(None).cast("bigint").alias("draw"), features)
     if deficit == 0:
         return base
     m = counts[minority]
@@ -281,10 +230,10 @@ def smote(df: DataFrame, keys: list[str], features: str = "features", label: str
                      F.pmod(row_hash(seed, [i, F.lit(1)]), F.lit(k)).cast("int").alias("rank"),
                      _unit_uniform(row_hash(seed, [i, F.lit(2)])).alias("u")))
     xs = minor.select(F.col("idx").alias("pid"), *keys, F.col(features).alias("x"))
-    ys = minor.select(F.col("idx").alias("nid"), F.col(features).alias("y"))
+    ys = minor.select(F.col("idx").alias("nid"), *(F.col(key).alias(name) for name, key in named.items()), F.col(features).alias("y"))
     synth = (draws.join(nn.select("pid", "rank", "nid"), ["pid", "rank"])
              .join(xs, "pid").join(ys, "nid")
-             .select(*keys, F.lit(minority).cast(df.schema[label].dataType).alias(label),
+             .select(*keys, *named, F.lit(minority).cast(df.schema[label].dataType).alias(label),
                      F.lit(True).alias("synthetic"), "draw",
                      F.zip_with("x", "y", lambda a, b: a + F.col("u") * (b - a))
                      .alias(features)))

@@ -513,15 +513,3 @@ def skipped_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     if not path_exists(spark, f"{out_dir}/skipped"):
         return spark.createDataFrame([], "as_of_year INT, reason STRING")
     return spark.read.parquet(f"{out_dir}/skipped").select("as_of_year", "reason")
-
-
-def smote_large_minority(spark: SparkSession, root: str) -> DataFrame:
-    """SMOTE over every Korean training snapshot row (all snapshots stacked, the largest
-    labelled table the reports give), with neighbours from random-projection hashing
-    instead of the exact search."""
-    training, _ = _snapshot_frames(spark, root, kr.FIRST_YEAR, kr.LAST_YEAR)
-    keys = ["as_of_year", kr.EVENT, "soc1"]
-    rows = checkpointed(feature_rows(training, keys, KR_FEATURES))
-    out = sampling.smote(rows, keys, "features", "label", SMOTE_K, SMOTE_SEED,
-                         neighbours=sampling.approximate_neighbours)
-    return out.select(*keys, "label", "synthetic", "features")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from pvsignals.plans import kr, kr_sql, lookups, us, us_sql
+from pvsignals.plans import kr, kr_sql, lookups, screening, screening_sql, us, us_sql
 
 JOBS = [
     (kr.kr_version_keys, kr_sql.KR_VERSION_KEYS),
@@ -51,6 +51,7 @@ JOBS = [
     (us.us_prediction_set, us_sql.US_PREDICTION_SET),
     (us.us_training_set_as_written, us_sql.US_TRAINING_SET_AS_WRITTEN),
     (us.us_refiled_versions, us_sql.US_REFILED_VERSIONS),
+    (screening.us_drug_event_screen, screening_sql.US_DRUG_EVENT_SCREEN),
 ]
 
 

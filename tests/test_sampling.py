@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pvsignals.operators import sampling
+from pvsignals.operators.neighbours import approximate_neighbours
 
 
 def _points(spark, n, dim=4, seed=1, dup=True):
@@ -178,34 +179,39 @@ def test_class_balance_counts(spark):
     assert got[("before", 1)] == 0 and got[("after", 1)] == 0
 
 
+def _share_within_kth(found, points, k):
+    """How many of the found neighbours are no farther than the true k-th one, and whether all rows have k others."""
+    vectors = np.array([vec for _, vec in points])
+    place = {pid: n for n, (pid, _) in enumerate(points)}
+    kth = {pid: np.sort(np.linalg.norm(vectors - vectors[n], axis=1))[k] for pid, n in place.items()}
+    by_pid = {}
+    for row in found:
+        assert row["dist"] == pytest.approx(math.dist(vectors[place[row["pid"]]], vectors[place[row["nid"]]]))
+        by_pid.setdefault(row["pid"], {})[row["rank"]] = row["nid"]
+    assert by_pid.keys() == place.keys()
+    assert all(sorted(own) == list(range(k)) and len({*own.values(), pid}) == k + 1 for pid, own in by_pid.items())
+    return sum(row["dist"] <= kth[row["pid"]] + 1e-9 for row in found) / len(found)
+
+
 def test_approximate_neighbours_are_near(spark):
     df, rows = _points(spark, 400, dim=5, seed=9)
-    got = sampling.approximate_neighbours(df, k=5).collect()
-    expect = _brute_neighbours(rows, 5)
-    by_pid = {}
-    for r in got:
-        by_pid.setdefault(r["pid"], []).append(r)
-    assert set(by_pid) == set(expect)
-    hits = 0
-    for pid, lst in by_pid.items():
-        assert sorted(r["rank"] for r in lst) == list(range(5))
-        assert len({r["nid"] for r in lst}) == 5 and pid not in {r["nid"] for r in lst}
-        vec = dict(rows)
-        for r in lst:
-            assert r["dist"] == pytest.approx(math.dist(vec[pid], vec[r["nid"]]))
-        true = {q for q, _ in expect[pid]}
-        hits += len(true & {r["nid"] for r in lst})
-    assert hits / (5 * len(by_pid)) > 0.6
-
-
-def test_approximate_neighbours_fall_back_to_exact(spark):
-    # A tight cluster and a few far outliers: hashing finds no close partners for the
-    # outliers, which then get their exact neighbours.
-    rows = [(i, [float(i % 3) * 0.01, 0.0]) for i in range(60)]
-    rows += [(100 + i, [1000.0 * (i + 1), -500.0 * i]) for i in range(3)]
-    df = spark.createDataFrame(rows, "pid BIGINT, vec ARRAY<DOUBLE>")
-    got = sampling.approximate_neighbours(df, k=5, hash_tables=2, rounds=1).collect()
-    expect = _brute_neighbours(rows, 5)
-    for pid in (100, 101, 102):
-        mine = sorted((r["rank"], r["nid"]) for r in got if r["pid"] == pid)
-        assert [n for _, n in mine] == [q for q, _ in expect[pid]]
+    assert _share_within_kth(approximate_neighbours(df, k=5).collect(), rows, 5) > 0.9
+
+
+def test_approximate_neighbours_of_counts_that_are_often_equal(spark):
+    """Half of all points are one vector, and most others have small counts."""
+    draw = np.random.default_rng(5)
+    counts = np.minimum(draw.pareto(0.6, (3000, 4)), 1e5).astype(int).astype(float)
+    counts[::2] = [1, 0, 0, 900]
+    rows = [(n, vec) for n, vec in enumerate(counts.tolist())]
+    df = spark.createDataFrame(rows, "pid BIGINT, vec ARRAY<DOUBLE>").repartition(7)
+    assert _share_within_kth(approximate_neighbours(df, k=5).collect(), rows, 5) > 0.9
+
+
+def test_approximate_neighbours_of_few_points_are_exact(spark):
+    """A tight cluster and far outliers, all within reach of each other."""
+    rows = [(i, [i % 3 * 0.01, i * 1e-4]) for i in range(20)] + [(100 + i, [1000.0 * (i + 1), -500.0 * i]) for i in range(3)]
+    df = spark.createDataFrame(rows, "pid BIGINT, vec ARRAY<DOUBLE>").coalesce(1)
+    assert _share_within_kth(approximate_neighbours(df, k=5).collect(), rows, 5) == 1
+    with pytest.raises(ValueError):
+        approximate_neighbours(df.limit(5), k=5)
