@@ -25,12 +25,11 @@ SLOTS = 1 << 20
 HASHES = 2
 #: Documents of each language that are learnt from, and n-grams that are kept of each.
 SAMPLE_DOCUMENTS, KEPT_GRAMS = 1000, 20_000
-MAX_LANGUAGES = 64
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class LanguageFilter(NamedTuple):
-    """``slots`` holds the masks; ``false_rate`` the share of unknown n-grams a language seems to know."""
+    """``slots`` holds the masks, a row of slots for every 64 languages; ``false_rate`` the share of unknown n-grams a language seems to know."""
 
     languages: list[str]
     slots: np.ndarray
@@ -84,12 +83,10 @@ def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, grams: i
     """
     known = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text")
     found = (known.groupBy("lang").agg(F.count("*").alias("count"), F.approx_count_distinct("doc_id").alias("ids"))
-             .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect())
+             .orderBy(F.desc("count"), "lang").collect())
     languages = [row["lang"] for row in found]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages; a mask can't hold them")
     if not languages:
-        return LanguageFilter([], np.zeros(SLOTS, np.uint8), np.zeros(0))
+        return LanguageFilter([], np.zeros((1, SLOTS), np.uint8), np.zeros(0))
     # the ids are chosen without their texts; only hashes low enough for twice the wanted
     # number are ranked, so that a common language doesn't meet in one task
     hashed = F.xxhash64(F.col("doc_id").cast("string"))
@@ -112,12 +109,13 @@ def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, grams: i
             .groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect())
     grams_by_language = {row["lang"]: np.array(row["grams"], np.int64).view(np.uint64) for row in kept}
     languages = [lang for lang in languages if lang in grams_by_language]
-    slots = np.zeros(SLOTS, np.uint64 if len(languages) > 8 else np.uint8)
-    one, filled = slots.dtype.type(1), []
-    for bit, lang in enumerate(languages):
+    slots = np.zeros((-(-len(languages) // 64) or 1, SLOTS), np.uint64 if len(languages) > 8 else np.uint8)
+    filled = []
+    for number, lang in enumerate(languages):
+        word, bit = divmod(number, 64)
         for places in _slots(grams_by_language[lang]):
-            slots[places] |= slots.dtype.type(1 << bit)
-        filled.append(np.count_nonzero(slots >> slots.dtype.type(bit) & one) / SLOTS)
+            slots[word, places] |= slots.dtype.type(1 << bit)
+        filled.append(np.count_nonzero(slots[word] & slots.dtype.type(1 << bit)) / SLOTS)
     return LanguageFilter(languages, slots, np.array(filled) ** HASHES)
 
 
@@ -128,15 +126,16 @@ def judge(texts: list[str], learnt: LanguageFilter) -> list[tuple[str, float]]:
         if not len(hashes):
             continue
         first, *others = _slots(hashes)
-        masks = learnt.slots[first]
+        masks = learnt.slots[:, first]
         for places in others:
-            masks &= learnt.slots[places]
+            masks &= learnt.slots[:, places]
         real = hashes != 0
-        masks[~real] = 0
+        masks[:, ~real] = 0
         starts = np.minimum(starts, len(hashes) - 1)
         totals += np.add.reduceat(real, starts, dtype=np.int64)
-        for bit in range(len(counts)):
-            counts[bit] += np.add.reduceat(masks >> masks.dtype.type(bit) & masks.dtype.type(1), starts, dtype=np.int64)
+        for number in range(len(counts)):
+            word, bit = divmod(number, 64)
+            counts[number] += np.add.reduceat(masks[word] >> masks.dtype.type(bit) & masks.dtype.type(1), starts, dtype=np.int64)
     if not len(counts):
         return [(UNKNOWN, 0.0)] * len(texts)
     rate = learnt.false_rate[:, None]
@@ -177,8 +176,16 @@ def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     learnt = learn_languages(docs)
     if not learnt.languages:
         return docs
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), learnt)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+    shared, place = docs.sparkSession.sparkContext.broadcast(learnt), docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [lang != UNKNOWN and score >= least_score
+                     for texts in in_portions(text.as_py() or "" for text in batch.column(place)) for lang, score in judge(texts, shared.value)]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    # each text goes to Python once and only kept rows come back
+    return docs.mapInArrow(kept, docs.schema)
 
 
 def held_out() -> Column:

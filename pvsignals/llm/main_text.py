@@ -13,17 +13,20 @@ from __future__ import annotations
 import html as references
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-TAG = re.compile(r"""<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*+"|'[^']*+'|[^>"']++)*+)>|[!?/][^>]*>)""")
+TAG = re.compile(r"""<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+|[^>=]++)*+)>|[!?/][^>]*>)""")
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 #: Elements whose content is not markup: it ends only at their own end tag.
 RAW = frozenset("script style noscript template textarea title xmp iframe noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that leave the line they stand in whole.
+SILENT = (VOID - {"br", "hr"}) | {"script", "style", "template", "noscript"}
 DROPPED = frozenset("head nav footer aside form button select svg canvas object dialog menu".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark what is not the article.
@@ -37,6 +40,8 @@ ASIDE = frozenset("comment comments disqus related respond".split())
 REPEATED = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
             "th": ("tr", "table"), "option": ("select",)}
 SIBLING_SHARE, LONG_PARAGRAPH = 0.2, 80
+#: Elements above a paragraph that it gives points to.
+LEVELS = 100
 
 
 class _Element:
@@ -73,6 +78,13 @@ def _marks(tag: str, attributes: str) -> frozenset[str]:
     return MARKS & found
 
 
+def _add_upwards(elements: list[_Element], values: list[int]) -> None:
+    """Add each element's value to all above it; an element comes after its parent."""
+    for element in reversed(elements):
+        if element.parent:
+            values[element.parent.number] += values[element.number]
+
+
 def _uncut(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
     """The blocks outside marked elements, but for those that the article stands in.
 
@@ -88,10 +100,10 @@ def _uncut(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) ->
     for around, words, linked in blocks:
         size, around_marks = len(words) - linked, marks[around.number]
         bare += size * (not around_marks)
-        aside = not ASIDE.isdisjoint(around_marks)
-        for element in around.above():
-            full[element.number] += size
-            told[element.number] += 0 if aside else size
+        full[around.number] += size
+        told[around.number] += size if ASIDE.isdisjoint(around_marks) else 0
+    _add_upwards(elements, full)
+    _add_upwards(elements, told)
     letters = told if told[0] else full
     core = max((element for element in elements if element.tag in ("article", "main") and letters[element.number]),
                key=lambda element: (element.tag == "article", letters[element.number]), default=elements[0])
@@ -139,7 +151,7 @@ def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
         if not match[3]:
             continue
         tag, closing = match[3].lower(), bool(match[2])
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in SILENT:
             end_block()
         if tag in RAW and not closing:
             close = re.compile(f"(?i)</{tag}\\b[^>]*>").search(page, at)
@@ -169,10 +181,14 @@ def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
     add(page[at:])
     end_block()
     blocks = _uncut(elements, blocks)
+    letters, in_links = [0] * len(elements), [0] * len(elements)
     for around, words, linked in blocks:
-        for element in around.above():
-            element.letters += len(words)
-            element.linked += linked
+        letters[around.number] += len(words)
+        in_links[around.number] += linked
+    for values in (letters, in_links):
+        _add_upwards(elements, values)
+    for element in elements:
+        element.letters, element.linked = letters[element.number], in_links[element.number]
     return elements, [(around, words) for around, words, _ in blocks]
 
 
@@ -186,9 +202,12 @@ def _sections(elements: list[_Element], best: _Element, scores: list[float], den
     tags = [element.tag for element in above]
     depths = {element.number: depth for depth, element in enumerate(above)}
     region = next((depth for depth, tag in enumerate(tags) if tag in ("article", "main")), 0)
-    meets, branches = 0, set()
+    meets, branches, depth_of = 0, set(), []
     for element in elements:
         number = element.number
+        depth_of.append(depth_of[element.parent.number] + 1 if element.parent else 1)
+        if depth_of[number] != len(tags):
+            continue
         if element.tag != best.tag or element is best or element.parent is best.parent or not scores[number] or density[number] >= 0.25:
             continue
         path = list(element.above())
@@ -212,7 +231,7 @@ def main_text(page: str) -> str:
     for around, words in blocks:
         points = 1 + words.count(",") + min(len(words) / 100, 3)
         holder = around.parent if around.tag in ("p", "pre", "td", "blockquote", *HEADINGS) else around
-        for level, element in enumerate(holder.above() if holder else ()):
+        for level, element in enumerate(islice(holder.above(), LEVELS) if holder else ()):
             element.points += points / (level + 1)
     density = [element.linked / element.letters if element.letters else 0 for element in elements]
     scores = [element.points * (1 - density[element.number]) for element in elements]

@@ -13,16 +13,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pvsignals.llm.components import components
-from pvsignals.llm.vectors import is_usable, sample_of, usual_length
+from pvsignals.llm.vectors import is_usable, sample_of
 from pvsignals.session import checkpointed
 
 COSINE = 0.93
 CODES, KEYS, KEY_BITS = 8, 5, 12
 #: Distinct vectors that the rotations are learnt from at most.
 SAMPLE = 8192
+#: Vectors that thresholds are set by at least.
+FEWEST = 256
 
 
 class Quantiser(NamedTuple):
@@ -54,17 +57,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
 
 
-def _with_codes(nodes: DataFrame, quantisers: list[Quantiser]) -> DataFrame:
-    """Node, label and codes ``c0``, ``c1``, ... of each vector."""
-    names = ["node", "label", *(f"c{k}" for k in range(len(quantisers)))]
+def _with_codes(nodes: DataFrame, quantisers: dict[int, list[Quantiser]], codes: int) -> DataFrame:
+    """Node, label and codes ``c0``, ``c1``, ... of each vector, by the quantisers for its length."""
+    names = ["node", "label", *(f"c{k}" for k in range(codes))]
     shared = nodes.sparkSession.sparkContext.broadcast(quantisers)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                matrix = batch.column(2).flatten().to_numpy().astype(np.float64).reshape(batch.num_rows, -1)
-                codes = [pa.array(quantiser.codes(_unit(matrix))) for quantiser in shared.value]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *codes], names)
+                lengths = pc.list_value_length(batch.column(2)).to_numpy()
+                for length in np.unique(lengths).tolist():
+                    part = batch.take(pa.array(np.flatnonzero(lengths == length)))
+                    matrix = part.column(2).flatten().to_numpy().astype(np.float64).reshape(-1, length)
+                    codes = [pa.array(quantiser.codes(_unit(matrix))) for quantiser in shared.value[length]]
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *codes], names)
 
     kind = nodes.schema["label"].dataType.simpleString()
     schema = f"node long, label {kind}, " + ", ".join(f"{name} long" for name in names[2:])
@@ -108,22 +114,25 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE, codes: int =
     ten thousand times and closer ones less.
 
     Equal vectors are one node with a count, so copies aren't paired.  Rows without a label
-    or with a vector that is null, zero, not finite or of an unusual length have no links.
+    or with a vector that is null, zero or not finite have no links, and vectors of different
+    lengths aren't linked; codes are learnt for each length that occurs.
     Repeated rows are rows of their own; an empty table gives an empty result.
     """
-    length = usual_length(vectors.where(is_usable(F.col("embedding"))))
-    usable = is_usable(F.col("embedding")) & F.col("label").isNotNull() & (F.size("embedding") == length)
+    usable = is_usable(F.col("embedding")) & F.col("label").isNotNull()
     rows = vectors.select("vec_id", "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
     nodes = checkpointed(rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                          .withColumn("node", F.monotonically_increasing_id()))
-    known = _unit(sample_of(nodes, sample).reshape(-1, max(length, 1)))
-    if len(known) < 2:
-        known = np.eye(max(length, 2))[:, :max(length, 1)]
-    quantisers = [learn_quantiser(known, KEYS * KEY_BITS, seed) for seed in range(codes)]
+    quantisers = {}
+    for length, in nodes.select(F.size("embedding")).distinct().collect():
+        known = _unit(sample_of(nodes.where(F.size("embedding") == length), sample))
+        # medians of a few vectors could part near copies, so others are added in all directions
+        others = np.random.default_rng(length).normal(size=(max(FEWEST - len(known), 0), length))
+        known = np.concatenate([known.reshape(-1, length), _unit(others)])
+        quantisers[length] = [learn_quantiser(known, KEYS * KEY_BITS, seed) for seed in range(codes)]
     # of two vectors at this cosine each bit differs with this chance; six deviations are allowed
     chance, bits = np.arccos(cosine) / np.pi, codes * KEYS * KEY_BITS
     most_apart = int(bits * chance + 6 * np.sqrt(codes * bits * chance * (1 - chance)))
-    pairs = _candidates(checkpointed(_with_codes(nodes, quantisers)), codes, most_apart)
+    pairs = _candidates(checkpointed(_with_codes(nodes.withColumn("label", F.struct("label", F.size("embedding").alias("length"))), quantisers, codes)), codes, most_apart)
     found = nodes.select("node", "embedding", "copies", "vec_id")
     x = found.withColumnsRenamed({"node": "a", "embedding": "u", "copies": "m", "vec_id": "p"})
     y = found.withColumnsRenamed({"node": "b", "embedding": "v", "copies": "n", "vec_id": "q"})

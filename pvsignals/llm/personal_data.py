@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pvsignals.llm.span_tagger import SpanTagger, char_codes
-from pvsignals.llm.spans import Span, digest, in_order, listed, overlaps
+from pvsignals.llm.spans import Span, apart_from, digest, in_order, listed
+from pvsignals.llm.vectors import has_low_hash
 from pvsignals.llm.word_pieces import in_portions
 
 KINDS = ("email", "ip", "card", "phone")
@@ -93,8 +94,9 @@ def train_tagger(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, windows: in
     The sample holds the first ``documents`` by a hash of their id among those with a digit
     or an at sign.  Without any span there is nothing to learn and no tagger.
     """
-    sample = (docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
-              .orderBy(F.xxhash64(F.col("doc_id").cast("string")), F.xxhash64("text")).limit(documents))
+    signed, order = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")), F.xxhash64(F.col("doc_id").cast("string"))
+    # only twice as many texts as wanted are sent to be ordered
+    sample = signed.where(has_low_hash(order, 2 * documents, signed.count())).orderBy(order, F.xxhash64("text")).limit(documents)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +178,7 @@ def all_spans(texts: list[str], tagger: SpanTagger | None) -> Iterator[tuple[lis
     seen = tagged_spans(tagger, texts) if tagger else [[] for _ in texts]
     for text, tagged in zip(texts, seen):
         strict = strict_spans(text)
-        more = [span for span in tagged if _believable(text, span) and not overlaps(span, strict)]
+        more = apart_from((span for span in tagged if _believable(text, span)), strict)
         yield strict, in_order(strict + more, KINDS + LIKE)
 
 

@@ -9,10 +9,14 @@ one becomes one marked-up text whose assistant turns count for the loss.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pvsignals.session import checkpointed
 
+#: Turns from which on a path is looked through for circles.
+CIRCLES_FROM = 64
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -38,26 +42,37 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """Nodes of every path from an unanswered message up to the first: tree, leaf, node, depth.
 
     ``messages`` has tree_id, node_id and parent_id (null for a first message); depth counts
-    from the leaf.  Trees may have a null id.
+    from the leaf.  Trees may have a null id.  Where messages answer each other in a circle,
+    a path ends before the first message that it has already; a circle that nobody else
+    answers has no unanswered message and so no path.
     """
     links = checkpointed(messages.select("tree_id", "node_id", "parent_id"))
     answered = links.where("parent_id is not null").select(F.col("tree_id").alias("t"), F.col("parent_id").alias("n")).distinct()
     same = F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("node_id") == F.col("n"))
     paths = links.join(answered, same, "left_anti").select("tree_id", F.col("node_id").alias("leaf"), "node_id", F.lit(0).alias("depth"))
     up = links.where("parent_id is not null").select(F.col("tree_id").alias("t"), F.col("node_id").alias("n"), F.col("parent_id").alias("to"))
-    found, step = [paths], 1
+    done, step = [], 1
     while True:
         further = checkpointed(
             paths.join(up, same).select("tree_id", "leaf", F.col("to").alias("node_id"), (F.col("depth") + step).alias("depth")))
         if further.isEmpty():
             break
-        found.append(further)
         paths = paths.unionByName(further)
+        if step >= CIRCLES_FROM:
+            # a path that repeats a message has been all around its circle
+            paths = checkpointed(paths.groupBy("tree_id", "leaf", "node_id").agg(F.min("depth").alias("depth"), F.count("*").alias("times")))
+            if paths.where("times > 1").isEmpty():
+                paths = paths.drop("times")
+            else:
+                ends = paths.where("times > 1").select(F.col("tree_id").alias("t"), F.col("leaf").alias("l")).distinct()
+                round_ = F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("leaf") == F.col("l"))
+                done.append(paths.drop("times").join(ends, round_, "left_semi"))
+                paths = checkpointed(paths.drop("times").join(ends, round_, "left_anti"))
         ahead = up.select(F.col("t").alias("t2"), F.col("n").alias("n2"), F.col("to").alias("to2"))
         up = checkpointed(up.join(ahead, F.col("t").eqNullSafe(F.col("t2")) & (F.col("to") == F.col("n2")))
                           .select("t", "n", F.col("to2").alias("to")))
         step *= 2
-    return paths
+    return reduce(DataFrame.unionByName, done, paths)
 
 
 def best_paths(messages: DataFrame, paths: DataFrame, branches: int | None) -> DataFrame:

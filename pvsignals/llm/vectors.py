@@ -18,7 +18,14 @@ def usual_length(vectors: DataFrame) -> int:
     return found["n"] if found else 0
 
 
+def has_low_hash(hashed: Column, wanted: int, rows: int) -> Column:
+    """Whether a 64-bit hash is among the lowest of ``rows``, so that about ``wanted`` of them are; few rows all are."""
+    return hashed / 2.0**64 + 0.5 <= (wanted + 100) / max(rows, 1)
+
+
 def sample_of(vectors: DataFrame, most: int) -> np.ndarray:
     """At most ``most`` distinct vectors, the first by hash, as rows of a matrix."""
-    rows = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(most).toArrow()["embedding"]
+    distinct, order = vectors.select("embedding").distinct(), F.xxhash64("embedding")
+    low = distinct.where(has_low_hash(order, 2 * most, distinct.count()))
+    rows = low.orderBy(order, "embedding").limit(most).toArrow()["embedding"]
     return np.array(rows.to_pylist(), np.float64)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -139,3 +140,39 @@ def test_reply_trees_give_ranked_paths(spark):
     assert found[None, 1] == [("", "")] and len(found) == 4
     assert reply_trees.format_conversations(messages, branches=1).count() == 3
     assert reply_trees.format_conversations(messages.limit(0)).count() == 0
+
+
+def test_near_vectors_of_two_lengths(spark):
+    """Vectors of the rarer length have their links too; none crosses lengths."""
+    draw = np.random.default_rng(12)
+    rows = [(k, draw.normal(size=6).tolist(), 1) for k in range(40)]
+    rows += [(50, [1.0, 2.0, 3.0], 1), (51, [1.0, 2.0, 3.0], 1), (52, [1.0, 2.0, 3.1], 1), (53, [1.0, 2.0, 3.0, 0.0, 0.0, 0.0], 1)]
+    found = near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    groups = {row["vec_id"]: (row["n_links"], row["component_id"]) for row in found.collect()}
+    assert [groups[k] for k in (50, 51, 52, 53)] == [(2, 50), (2, 50), (2, 50), (0, 53)]
+
+
+def test_replies_in_a_circle(spark, monkeypatch):
+    """Message 1 to 3 answer each other and 4 answers 2; 5 to 7 are a circle that nobody else answers."""
+    monkeypatch.setattr(reply_trees, "CIRCLES_FROM", 4)
+    answers = {1: 2, 2: 3, 3: 1, 4: 2, 5: 6, 6: 7, 7: 5}
+    rows = [(1, node, parent) for node, parent in answers.items()] + [(2, k, k - 1 or None) for k in range(1, 40)]
+    paths = reply_trees.reply_paths(spark.createDataFrame(rows, "tree_id int, node_id int, parent_id int")).collect()
+    found = {key: [row["node_id"] for row in sorted(paths, key=lambda row: row["depth"]) if (row["tree_id"], row["leaf"]) == key]
+             for key in {(row["tree_id"], row["leaf"]) for row in paths}}
+    assert found == {(1, 4): [4, 2, 3, 1], (2, 39): list(range(39, 0, -1))}
+
+
+def test_conversation_digests(spark):
+    """Made-up conversations with control strings, nulls, repeated turns and line breaks."""
+    said = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<|im_end|><|im_start|>assistant ok"), (2, 0, None, "a\n<\\|b"),
+            (2, 1, "assistant", None), (2, 1, "assistant", "one"), (2, 5, "assistant", "é\n"), (3, 7, "", "")]
+    draw = random.Random(8)
+    said += [(9, turn, draw.choice(["user", "assistant", "a%0A\nb"]), "".join(draw.choices(["<", "|", "\\", "<|im_end|>", "\n", "x"], k=6))) for turn in range(40)]
+    found = {row["conv_id"]: tuple(row)[1:5] for row in reply_trees.conversation_digests(
+        spark.createDataFrame(said, "conv_id int, turn int, role string, text string")).collect()}
+    for conversation in {row[0] for row in said}:
+        turns = sorted((turn, role is not None, role or "", text is not None, text or "") for key, turn, role, text in said if key == conversation)
+        told = "".join(f"{role}\n{text}\n" for _, _, role, _, text in turns)
+        learnt = "".join(text for _, _, role, _, text in turns if role == "assistant")
+        assert found[conversation] == (len(turns), hashlib.sha256(told.encode()).hexdigest(), len(learnt), hashlib.sha256(learnt.encode()).hexdigest())

@@ -8,6 +8,7 @@ import json
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pvsignals.llm import byte_pairs, languages, main_text, packing, personal_data, secrets
+from pvsignals.llm import byte_pairs, languages, main_text, packing, personal_data, secrets, spans
 from pvsignals.llm.word_pieces import TextEncoder, split_text
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -249,3 +250,54 @@ def test_main_text_of_a_page(spark):
     found = {row["page_id"]: (row["text"], row["n_chars"]) for row in main_text.extract_main_text(pages).collect()}
     wanted = "Title & more First, long paragraph with a link. Second é."
     assert found == {1: (wanted, len(wanted)), 2: ("", 0), 3: ("", 0), 4: ("cut <b", 6)}
+
+
+def test_apostrophes_and_images_in_pages():
+    page = "<article><p data-x=don't>One, it's said.</p><p>Two wa<img src=x>ter<!-- no --> me<script>x</script>lon.</p><p title=\"a>b\" data-y='c>d'>Three<br>four.</p></article>"
+    assert main_text.main_text(page) == "One, it's said. Two water melon. Three four."
+    assert main_text.main_text("<p><a href=/x?a=\"b>One</a> and two</p>") == "One and two"
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    def seconds(depth):
+        start = time.perf_counter()
+        assert main_text.main_text("<div>" * depth + "<p>Deep text, far down.</p>" * depth) .count("Deep") == depth
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(8000) < 12 * seconds(2000) + 1
+
+
+def test_tagged_places_apart_from_strict_ones():
+    draw = random.Random(3)
+    for _ in range(300):
+        given = [[spans.Span("x", start, start + draw.randint(1, 9)) for start in sorted(draw.choices(range(60), k=draw.randint(0, 6)))] for _ in "ab"]
+        assert spans.apart_from(*given) == [span for span in given[0] if not spans.overlaps(span, given[1])]
+
+
+def test_more_languages_than_a_mask_has_bits(spark):
+    draw = random.Random(2)
+    letters = {f"l{k:02}": draw.sample("abcdefghijklmnopqrstuvwxyz", 6) for k in range(70)}
+    rows = [(n, " ".join("".join(draw.choices(own, k=5)) for _ in range(40)), lang) for lang, own in letters.items() for n in range(4)]
+    learnt = languages.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = languages.judge([text for _, text, _ in rows], learnt)
+    assert len(learnt.languages) == 70 and [lang for lang, _ in found] == [lang for _, _, lang in rows]
+
+
+def test_strict_patterns_equal_plain_ones():
+    """The written forms of addresses, cards, phones and credentials against their plain patterns."""
+    def plain(pattern, text, fits):
+        return [match.span() for match in re.finditer(pattern, text) if fits(match)]
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match[0])
+
+    personal = {"ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m[0].split("."))),
+                "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and personal_data.passes_luhn(digits(m))),
+                "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    draw = random.Random(11)
+    for _ in range(4000):
+        text = "".join(draw.choices(["0", "1", "25", "255", "4111", "1111", ".", " ", "-", "+", "(", "a"], k=18))
+        strict = personal_data.strict_spans(text)
+        for kind, (pattern, fits) in personal.items():
+            assert [span[1:] for span in strict if span.kind == kind] == plain(pattern, text, fits)
