@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from pvsignals.plans import kr, kr_sql, lookups, screening, screening_sql, us, us_sql
+from pvsignals.plans import kr, kr_sql, lookups, reports, reports_sql, screening, screening_sql, us, us_sql
 
 JOBS = [
     (kr.kr_version_keys, kr_sql.KR_VERSION_KEYS),
@@ -51,6 +51,9 @@ JOBS = [
     (us.us_prediction_set, us_sql.US_PREDICTION_SET),
     (us.us_training_set_as_written, us_sql.US_TRAINING_SET_AS_WRITTEN),
     (us.us_refiled_versions, us_sql.US_REFILED_VERSIONS),
+    (reports.cohort_characteristics, reports_sql.COHORT_CHARACTERISTICS),
+    (reports.kr_time_to_onset, reports_sql.KR_TIME_TO_ONSET),
+    (reports.us_case_series, reports_sql.US_CASE_SERIES),
     (screening.us_drug_event_screen, screening_sql.US_DRUG_EVENT_SCREEN),
 ]
 
