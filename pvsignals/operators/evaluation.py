@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ranges that scores are cut into for running sums.
+RANGES = 64
+
 
 def _score_counts(scores: DataFrame, score: str, label: str, by) -> DataFrame:
     return scores.groupBy(*by, F.col(score).alias("threshold")).agg(
@@ -16,17 +19,37 @@ def _score_counts(scores: DataFrame, score: str, label: str, by) -> DataFrame:
         F.count_if(F.col(label) == 0).alias("neg"))
 
 
+def _with_totals(rows: DataFrame, totals: DataFrame, by) -> DataFrame:
+    """``rows`` with their group's row of ``totals``, which has one row per group."""
+    if not by:
+        return rows.crossJoin(F.broadcast(totals))
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in by]
+    return rows.join(totals.withColumnsRenamed({name: f"_{name}" for name in by}), same).drop(*(f"_{name}" for name in by))
+
+
 def _cumulative(scores: DataFrame, score: str, label: str, by) -> DataFrame:
     """Per (by, distinct score t): ``tp`` and ``fp`` = label-1 and label-0 rows scoring
-    ``>= t``, ``P`` and ``N`` the label totals, and the counts at ``t`` itself."""
+    ``>= t``, ``P`` and ``N`` the label totals, and the counts at ``t`` itself.
+
+    Scores are cut into ranges of about as many distinct scores.  Sums run within a range,
+    and those of the ranges above are added, so no task orders all scores.
+    """
     counts = _score_counts(scores, score, label, by)
-    down = Window.partitionBy(*by).orderBy(F.desc("threshold")).rowsBetween(
-        Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*by)
-    return counts.select(
+    edges = counts.agg(F.coalesce(F.percentile_approx("threshold", [k / RANGES for k in range(1, RANGES)], 10_000), F.array()).alias("_edges"))
+    above = F.size(F.filter("_edges", lambda edge: edge > F.col("threshold")))
+    placed = counts.crossJoin(F.broadcast(edges)).withColumn("_range", F.when(F.col("threshold").isNull(), RANGES).otherwise(above)).drop("_edges")
+    ranges = (placed.groupBy(*by, "_range").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+              .groupBy(*by).agg(F.collect_list(F.struct("_range", "pos", "neg")).alias("_ranges")))
+
+    def total(name: str, higher: bool = False) -> Column:
+        chosen = F.filter("_ranges", lambda part: part["_range"] < F.col("_range")) if higher else F.col("_ranges")
+        return F.aggregate(chosen, F.lit(0).cast("bigint"), lambda so_far, part: so_far + part[name])
+
+    down = Window.partitionBy(*by, "_range").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
+    return _with_totals(placed, ranges, by).select(
         *by, "threshold", "pos", "neg",
-        F.sum("pos").over(down).alias("tp"), F.sum("neg").over(down).alias("fp"),
-        F.sum("pos").over(total).alias("P"), F.sum("neg").over(total).alias("N"))
+        (F.sum("pos").over(down) + total("pos", higher=True)).alias("tp"), (F.sum("neg").over(down) + total("neg", higher=True)).alias("fp"),
+        total("pos").alias("P"), total("neg").alias("N"))
 
 
 def roc_auc(scores: DataFrame, score: str = "probability", label: str = "label",

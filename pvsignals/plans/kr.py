@@ -32,9 +32,8 @@ from ..operators.covariates import (KR_COVARIATES, KR_COVARIATES_AS_WRITTEN, cou
                                     covariate_names, indicator_columns)
 from ..operators.snapshots import cumulative, single_snapshot
 from ..operators.versions import flag_latest, latest_rows, ties_at_latest, version_keys
-from ..session import new_run_dir
 from ..sources.lookups import read_labels, read_organ_classes
-from ..sources.sinks import read_dataset, write_dataset
+from ..sources.sinks import dataset_dir, path_exists, read_dataset, write_dataset, write_partition
 from ..sources.tables import read_kr_tables
 
 STUDY = "zelmab"
@@ -193,9 +192,11 @@ def write_snapshot_datasets(spark: SparkSession, root: str, out_dir: str,
     training, prediction = split_by_label(labelled)
     paths = {"training": f"{out_dir}/training", "prediction": f"{out_dir}/prediction"}
     try:
-        replace = "all" if only_year is None else "partitions"
-        write_dataset(training, paths["training"], ("as_of_year",), replace)
-        write_dataset(prediction, paths["prediction"], ("as_of_year",), replace)
+        for name, rows in (("training", training), ("prediction", prediction)):
+            if only_year is None:
+                write_dataset(rows, paths[name], ("as_of_year",), replace="all")
+            else:
+                write_partition(rows, paths[name], "as_of_year", only_year)
     finally:
         labelled.unpersist()
     return paths
@@ -349,15 +350,15 @@ def kr_indicators(spark: SparkSession, root: str) -> DataFrame:
 def kr_training_snapshots(spark: SparkSession, root: str, first: int = FIRST_YEAR,
                           last: int = LAST_YEAR) -> DataFrame:
     """Yearly training datasets (labels 0 and 1), written partitioned by ``as_of_year``
-    together with the matching prediction datasets, and read back."""
-    paths = write_snapshot_datasets(spark, root, new_run_dir(spark, "kr_snapshots"), first, last)
+    together with the matching prediction datasets in place of earlier ones, and read back."""
+    paths = write_snapshot_datasets(spark, root, dataset_dir(spark, "kr_snapshots", root), first, last)
     return read_snapshot_dataset(spark, paths["training"])
 
 
 def kr_prediction_snapshots(spark: SparkSession, root: str, first: int = FIRST_YEAR,
                             last: int = LAST_YEAR) -> DataFrame:
     """Yearly prediction datasets (label 2), written with the training datasets."""
-    paths = write_snapshot_datasets(spark, root, new_run_dir(spark, "kr_snapshots"), first, last)
+    paths = write_snapshot_datasets(spark, root, dataset_dir(spark, "kr_snapshots", root), first, last)
     return read_snapshot_dataset(spark, paths["prediction"])
 
 
@@ -394,10 +395,13 @@ def append_snapshot(spark: SparkSession, root: str, out_dir: str, year: int,
 
 def kr_snapshot_append(spark: SparkSession, root: str, year: int = LAST_YEAR,
                        first: int = FIRST_YEAR) -> DataFrame:
-    """Write the snapshots up to ``year - 1``, append ``year`` and return the rows of
-    ``year`` from both datasets."""
-    out = new_run_dir(spark, "kr_snapshot_append")
-    if year > first:
+    """Add snapshot ``year`` to the written datasets and return its rows from both of them.
+
+    The datasets are those of :func:`kr_training_snapshots`.  If there are none yet, the
+    earlier years are written first; otherwise their files stay as they are.
+    """
+    out = dataset_dir(spark, "kr_snapshots", root)
+    if year > first and not path_exists(spark, f"{out}/prediction"):
         write_snapshot_datasets(spark, root, out, first, year - 1)
     paths = append_snapshot(spark, root, out, year, first)
     parts = [read_snapshot_dataset(spark, paths[name]).where(F.col("as_of_year") == year)

@@ -327,7 +327,7 @@ def us_signals(spark: SparkSession, root: str, model: str, out_dir: str | None =
     run, prediction = us_run(spark, root)
     signals = run.signals(model, prediction, threshold=threshold)
     out = out_dir or f"{shared_dir(spark)}/pvsignals/us_signals"
-    write_signals(signals, f"{out}/signals")
+    write_signals(signals, f"{out}/signals", model)
     report = run.report(model)
     write_dataset(report, f"{out}/metrics", ("model",))
     _log_report(report, "US")
@@ -351,7 +351,7 @@ def signals_export(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "signals_export")
     run, prediction = us_run(spark, root)
     for model in ("gbt", "forest", "gbt"):
-        write_signals(run.signals(model, prediction), f"{out}/signals")
+        write_signals(run.signals(model, prediction), f"{out}/signals", model)
     return spark.read.parquet(f"{out}/signals").select(*SIGNAL_COLUMNS)
 
 
@@ -364,7 +364,7 @@ def kr_signals(spark: SparkSession, root: str, year: int = kr.LAST_YEAR,
     run, prediction = kr_run(spark, root, year)
     out = out_dir or f"{shared_dir(spark)}/pvsignals/kr_signals"
     for model in MODELS:
-        write_signals(run.signals(model, prediction), f"{out}/signals")
+        write_signals(run.signals(model, prediction), f"{out}/signals", model)
         report = run.report(model)
         write_dataset(report, f"{out}/metrics", ("model",))
         _log_report(report, f"KR {year}")
@@ -374,8 +374,7 @@ def kr_signals(spark: SparkSession, root: str, year: int = kr.LAST_YEAR,
 
 def _snapshot_frames(spark: SparkSession, root: str, first: int, last: int):
     """Training and prediction snapshots written once and read back (small tables)."""
-    paths = kr.write_snapshot_datasets(spark, root, new_run_dir(spark, "kr_snapshots"),
-                                       first, last)
+    paths = kr.write_snapshot_datasets(spark, root, new_run_dir(spark, "kr_snapshots"), first, last)
     return (kr.read_snapshot_dataset(spark, paths["training"]),
             kr.read_snapshot_dataset(spark, paths["prediction"]))
 
@@ -427,9 +426,8 @@ def snapshot_signals(snapshots: dict[tuple, tuple[DataFrame, DataFrame]], featur
 
     def publish(key: tuple) -> None:
         run, prediction = runs[key], checkpointed(snapshots[key][1])
-        frames = [run.signals(model, prediction) for model in MODELS]
-        write_signals(frames[0].unionByName(frames[1]), folder(key, "signals"))
         for model in MODELS:
+            write_signals(run.signals(model, prediction), folder(key, "signals"), model)
             _log_report(run.report(model), f"snapshot {key}")
 
     with ThreadPoolExecutor(CONCURRENT_SNAPSHOTS) as pool, ThreadPoolExecutor(CONCURRENT_FORESTS) as forests:
@@ -452,8 +450,10 @@ def yearly_signals(spark: SparkSession, root: str, out_dir: str | None = None, f
     training, prediction = (df.withColumnRenamed(kr.EVENT, "event") for df in _snapshot_frames(spark, root, first, last))
     key = models.fingerprint(training.unionByName(prediction), "yearly_signals", repr(grids))
     out = out_dir or f"{shared_dir(spark)}/pvsignals/yearly_signals/{key}"
-    done = {int(year) for kind in ("signals", "skipped") for year in list_partition_values(spark, f"{out}/{kind}", "as_of_year")
-            if path_exists(spark, f"{out}/{kind}/as_of_year={year}/_SUCCESS")}
+    # the last model's signals are written last
+    ends = {"signals": f"/model={MODELS[-1]}", "skipped": ""}
+    done = {int(year) for kind, end in ends.items() for year in list_partition_values(spark, f"{out}/{kind}", "as_of_year")
+            if path_exists(spark, f"{out}/{kind}/as_of_year={year}{end}/_SUCCESS")}
     pending = {(year,): tuple(df.where(F.col("as_of_year") == year).drop("as_of_year") for df in (training, prediction))
                for year in range(first, last + 1) if year not in done}
     snapshot_signals(pending, KR_FEATURES, ["as_of_year"], out, grids)

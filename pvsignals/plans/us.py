@@ -27,9 +27,8 @@ from ..operators.cohort import (assign_arm, broadcast_keys, cohort_condition,
 from ..operators.contingency import arm_totals, contingency, event_arm_counts
 from ..operators.covariates import US_COVARIATES, count_columns, covariate_names
 from ..operators.versions import latest_rows
-from ..session import new_run_dir
 from ..sources.lookups import read_labels, read_organ_classes
-from ..sources.sinks import read_dataset, write_dataset
+from ..sources.sinks import dataset_dir, read_dataset, write_dataset
 from ..sources.tables import read_table, read_us_tables
 
 STUDY = "ZELMAB"
@@ -214,13 +213,13 @@ def us_arm_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def us_training_set(spark: SparkSession, root: str) -> DataFrame:
     """The training dataset (labels 0 and 1), written as a table and read back."""
-    paths = write_datasets(spark, root, new_run_dir(spark, "us_datasets"))
+    paths = write_datasets(spark, root, dataset_dir(spark, "us_datasets", root))
     return read_us_dataset(spark, paths["training"])
 
 
 def us_prediction_set(spark: SparkSession, root: str) -> DataFrame:
     """The prediction dataset (label 2), written with the training dataset."""
-    paths = write_datasets(spark, root, new_run_dir(spark, "us_datasets"))
+    paths = write_datasets(spark, root, dataset_dir(spark, "us_datasets", root))
     return read_us_dataset(spark, paths["prediction"])
 
 

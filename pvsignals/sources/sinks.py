@@ -1,13 +1,17 @@
 """Writers for datasets and signals.
 
-Datasets are written as Parquet.  A dataset partitioned by snapshot year or by model is
-written with dynamic partition overwrite, so a run replaces only the partitions it
-produces and leaves the others as they are.
+Datasets are written as Parquet.  A run that makes one snapshot year or one model replaces
+just that partition, also when it has no rows for it now, and leaves the others as they are.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import shared_dir
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
@@ -25,18 +29,28 @@ def write_dataset(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     writer.save(path)
 
 
+def write_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Make the rows of ``df`` the whole partition ``column = value`` of the dataset at ``path``.
+
+    Rows that an earlier run left there go even if ``df`` is empty; other partitions' files
+    are not touched.
+    """
+    df.where(F.col(column) == value).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def dataset_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The one place of a dataset made from the tables under ``root``."""
+    return f"{shared_dir(spark)}/pvsignals/datasets/{name}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a dataset written by :func:`write_dataset` (partition columns included)."""
     return spark.read.parquet(path)
 
 
-def write_signals(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write signals ``(event, soc1, model, probability, signal)`` partitioned by model.
-
-    Only the models present in ``df`` are replaced; other models' rows are untouched.
-    """
-    (df.write.format(fmt).mode("overwrite").partitionBy("model")
-     .option("partitionOverwriteMode", "dynamic").option("header", "true").save(path))
+def write_signals(df: DataFrame, path: str, model: str) -> None:
+    """Write one model's signals ``(event, soc1, model, probability, signal)``, replacing its earlier ones."""
+    write_partition(df, path, "model", model)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -30,8 +30,9 @@ def test_signals_cover_the_prediction_rows_and_find_the_planted_feature(spark):
     # a made-up earlier result of each model: only the boosted trees' is replaced
     old = spark.createDataFrame([("old", 1, "gbt", 0.1, 0), ("old", 1, "forest", 0.9, 1)],
                                 "event STRING, soc1 INT, model STRING, probability DOUBLE, signal INT")
-    write_signals(old, out)
-    write_signals(found, out)
+    for model in ("gbt", "forest"):
+        write_signals(old, out, model)
+    write_signals(found, out, "gbt")
     written = spark.read.parquet(out).collect()
     assert [row["event"] for row in written if row["model"] == "forest"] == ["old"]
     ours = {row["event"]: row for row in written if row["model"] == "gbt"}
