@@ -9,9 +9,9 @@ analysis rows per (term, arm); replacing a case's contribution retracts whatever
 superseded versions contributed.  The counts are then the sums of all contributions,
 and the cells follow as in the batch job.
 
-Contributions and published counts are versioned Parquet tables written once per
-micro-batch (see :mod:`.latest_versions`), so a replayed batch after a stop is skipped
-when its versions are complete and rewritten otherwise.
+Contributions and published counts are versioned Parquet tables: micro-batch ``n`` writes
+version ``v=n``, and the current table is the highest version whose write finished.  So a
+replayed batch after a stop is skipped when its versions are complete and rewritten otherwise.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from ..operators.contingency import contingency
 from ..plans.us import analysis_table
 from ..sources.sinks import path_exists
 from ..sources.tables import US_SCHEMAS, conform
-from .latest_versions import read_current, version_path
 
 TABLES = ("us_demo", "us_drug", "us_reac", "us_outc", "us_rpsr")
 CONTRIBUTION_SCHEMA = "caseid BIGINT, pt STRING, study_drug INT, n BIGINT"
@@ -34,6 +33,39 @@ QUARTER_SCHEMA = "year INT, quarter INT"
 COUNTS_SCHEMA = "pt STRING, a BIGINT, b BIGINT, c BIGINT, d BIGINT"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids of the finished versions of a versioned table, ascending."""
+    p, fs = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/v={batch_id:010d}"
+
+
+def read_current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The current version of a versioned table (empty with ``schema`` if none yet)."""
+    done = committed_versions(spark, table_dir)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(table_dir, done[-1]))
+
+
 def _period(year: str = "year", quarter: str = "quarter"):
     return F.col(year) * 10 + F.col(quarter)
 

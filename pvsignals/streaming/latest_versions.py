@@ -1,93 +1,50 @@
 """Follow quarterly demographic files and keep the latest version of every case.
 
-Quarter files land in one folder (one or more Parquet files a quarter, in arrival
-order).  A file stream reads them ``files_per_batch`` at a time; each micro-batch is
-merged into the target table by case id: rows of a higher version replace the case's
-rows, rows of the same version are added (a refiled version changes nothing, since
-rows are kept distinct), lower versions are ignored.  The merge keeps the highest
-version, so it gives the same table whatever the order the files arrive in.
-
-The target is a versioned Parquet table: micro-batch ``n`` writes a full new version
-``v=n`` and the current table is the highest version whose write finished.  That makes
-each micro-batch idempotent: after a stop, the stream's checkpoint replays at most the
-last unfinished batch, whose version is then either complete (and skipped) or rewritten.
+Quarter files land in one folder (one or more Parquet files a quarter, in arrival order).  A
+file stream reads them ``files_per_batch`` at a time.  Each micro-batch adds its own rows to
+a table of changes (:mod:`.change_log`), so a quarter that touches a hundredth of the cases
+writes about a hundredth of the table.  Reading the table gives, for every case, the rows of
+its highest version so far: a later version replaces an earlier one, a version filed again
+changes nothing, and the order in which files arrive doesn't matter.  Versions that are
+replaced go when change files are merged.
+
 The quarters of each batch are logged beside the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.cohort import broadcast_keys
 from ..operators.versions import latest_rows
 from ..sources.sinks import path_exists
 from ..sources.tables import US_SCHEMAS, conform
+from .change_log import append_changes, read_changes
 
 CASE = "caseid"
 VERSION = "caseversion"
 DEMO_GRAIN = ["primaryid", "caseid", "age", "age_cod", "sex", "occp_cod"]
+QUARTERS = "year INT, quarter INT, batch BIGINT"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of the finished versions of a versioned table, ascending."""
-    p, fs = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def version_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={batch_id:010d}"
+def latest(rows: DataFrame) -> DataFrame:
+    """Distinct rows of every case's highest version."""
+    return latest_rows(rows, CASE, VERSION).distinct()
 
 
-def read_current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The current version of a versioned table (empty with ``schema`` if none yet)."""
-    done = committed_versions(spark, table_dir)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table_dir, done[-1]))
+def _state_schema(schema: str) -> str:
+    kinds = dict(part.split() for part in schema.split(","))
+    return ", ".join(f"{column} {kinds[column]}" for column in (*DEMO_GRAIN, VERSION))
 
 
-def merge_latest(current: DataFrame, batch: DataFrame, keep: list[str]) -> DataFrame:
-    """Upsert ``batch`` into ``current`` by case: only cases present in the batch are
-    recomputed; the others are carried over as they are."""
-    incoming = batch.select(*keep).distinct()
-    touched = incoming.select(CASE).distinct()
-    # A quarter's cases pass the size check in practice: the state is then split into
-    # kept and replaced cases map-side, without shuffling the whole table.
-    small = broadcast_keys(touched, [CASE])
-    ids = touched if small is None else F.broadcast(small)
-    untouched = current.join(ids, CASE, "left_anti")
-    recomputed = latest_rows(
-        current.join(ids, CASE, "left_semi").unionByName(incoming), CASE, VERSION)
-    return untouched.unionByName(recomputed.distinct())
-
-
-def _upsert(table_dir: str, keep: list[str], state_schema: str, schema: str):
+def _append(table_dir: str, schema: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = version_path(table_dir, batch_id)
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        current = read_current(spark, table_dir, state_schema)
-        # Text is normalised as in the batch readers: trailing blanks off, empty as NULL.
-        merge_latest(current, conform(batch, schema), keep).write.mode("overwrite").parquet(target)
-        (batch.select("year", "quarter").distinct()
-         .write.mode("overwrite").parquet(f"{table_dir}/_quarters/batch={batch_id}"))
+        def rows() -> DataFrame:
+            # text is normalised as in the batch readers: trailing blanks off, empty as NULL
+            return latest(conform(batch, schema).select(*DEMO_GRAIN, VERSION))
+
+        append_changes(batch.sparkSession, f"{table_dir}/changes", _state_schema(schema), batch_id, rows, latest)
+        # written last: it tells that the batch is whole
+        batch.select("year", "quarter").distinct().write.mode("overwrite").parquet(f"{table_dir}/_quarters/batch={batch_id}")
     return run
 
 
@@ -100,18 +57,24 @@ def follow_latest_versions(spark: SparkSession, landing_dir: str, table_dir: str
     Run again when new files land: the stream's checkpoint (``checkpoint_dir``, by
     default beside the table) makes it resume with the files not yet processed.
     """
-    keep = [*DEMO_GRAIN, VERSION]
-    full = {f.split()[0]: f.split()[1] for f in (s.strip() for s in schema.split(","))}
-    state_schema = ", ".join(f"{c} {full[c]}" for c in keep)
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
-    query = (stream.writeStream.foreachBatch(_upsert(table_dir, keep, state_schema, schema))
+    query = (stream.writeStream.foreachBatch(_append(table_dir, schema))
              .option("checkpointLocation", checkpoint_dir or f"{table_dir}/_stream")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_current(spark, table_dir, state_schema).select(*DEMO_GRAIN)
+    return current_versions(spark, table_dir, schema)
+
+
+def current_versions(spark: SparkSession, table_dir: str, schema: str = US_SCHEMAS["us_demo"]) -> DataFrame:
+    """The table as of the last whole batch."""
+    done = processed_quarters(spark, table_dir).agg(F.max("batch")).first()[0]
+    changes = read_changes(spark, f"{table_dir}/changes", _state_schema(schema), 0 if done is None else done + 1)
+    return latest(changes).select(*DEMO_GRAIN)
 
 
 def processed_quarters(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``batch, year, quarter`` of every merged micro-batch."""
-    return spark.read.parquet(f"{table_dir}/_quarters")
+    """``batch, year, quarter`` of every whole micro-batch."""
+    if not path_exists(spark, f"{table_dir}/_quarters"):
+        return spark.createDataFrame([], QUARTERS)
+    return spark.read.schema(QUARTERS).parquet(f"{table_dir}/_quarters")

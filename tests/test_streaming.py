@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pvsignals.plans import us
 from pvsignals.sources.tables import US_SCHEMAS
+from pvsignals.streaming import change_log
 from pvsignals.streaming.contingency import TABLES, follow_contingency, published_quarters
-from pvsignals.streaming.latest_versions import follow_latest_versions, processed_quarters
+from pvsignals.streaming.latest_versions import follow_latest_versions, latest, processed_quarters
 
 # Made-up filed case versions: (primaryid, caseid, caseversion, age, sex, year, quarter).
 # Case 1 gets a follow-up, case 2 is refiled unchanged, case 3 gets an older version late.
@@ -66,6 +67,22 @@ def test_latest_versions_follow_quarters(spark):
     assert sorted(tuple(r) for r in logged) == periods
 
 
+def test_change_files_are_merged_in_groups(spark, monkeypatch):
+    """Each batch writes its own rows; rows that later ones replace go when files are merged."""
+    monkeypatch.setattr(change_log, "FAN", 3)
+    folder, schema = f"{tempfile.mkdtemp(prefix='changes-')}/log", "caseid BIGINT, caseversion INT"
+    for batch in range(11):
+        rows = [(batch % 2, batch), (100 + batch, 1)]
+        change_log.append_changes(spark, folder, schema, batch, lambda: spark.createDataFrame(rows, schema), latest)
+        # a replayed batch changes nothing
+        change_log.append_changes(spark, folder, schema, batch, lambda: None, latest)
+        found = {tuple(row) for row in latest(change_log.read_changes(spark, folder, schema, batch + 1)).collect()}
+        assert found == {(k % 2, k) for k in range(max(batch - 1, 0), batch + 1)} | {(100 + k, 1) for k in range(batch + 1)}
+    sizes = {name: spark.read.parquet(f"{folder}/{name}").count() for name in os.listdir(folder)}
+    assert sizes["0000000004-0000000004"] == 2 and sizes["0000000003-0000000005"] == 5 and sizes["0000000000-0000000008"] == 11
+    assert len(change_log._newest(folder, 11)) == 3
+
+
 def _report_rows():
     """Made-up drug, reaction, outcome and source rows for the cases above."""
     drug = [(101, 1, "PS", "ZELMAB", 2014, 1), (201, 2, "PS", "CORVATREX", 2014, 1),
