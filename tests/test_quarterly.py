@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from pvsignals.sources.quarantine import load_good_lines
 from pvsignals.sources.quarterly import (list_quarter_files, read_delimited, read_quarters,
                                          stack, stack_extracts)
 from pvsignals.sources.tables import US_SCHEMAS
@@ -83,3 +84,21 @@ def test_lines_that_do_not_fit_the_header_fail(spark, tmp_path, line):
     rows = read_delimited(spark, str(path), "primaryid BIGINT, pt STRING")
     with pytest.raises(Exception, match="(?i)malformed"):
         rows.collect()
+
+
+def test_broken_lines_are_kept_apart(spark, tmp_path):
+    """Made-up files of one table with lines that have a separator too many or too few."""
+    _write(tmp_path, "REAC2013Q1.txt", ["primaryid$caseid$pt", "101$1$Headache  ", "102$$1$Rash", "103$2", "", "104$2$"])
+    _write(tmp_path, "REAC2013Q2.txt", ["pt$primaryid$caseid", "Nausea$201$3", "Nausea$201$3"])
+    _write(tmp_path, "REAC2013Q3.txt", ["pt$primaryid$caseid", "301$4"])
+    out = f"{tmp_path}/out"
+    found = sorted(tuple(row) for row in load_good_lines(spark, str(tmp_path), out, ["us_reac"]).collect())
+    assert found == [("us_reac", 2013, 1, 2, 1, 2), ("us_reac", 2013, 2, 2, 0, 0), ("us_reac", 2013, 3, 0, 0, 1)]
+    loaded = spark.read.parquet(f"{out}/us_reac").select("primaryid", "caseid", "pt", "quarter").collect()
+    assert sorted(map(tuple, loaded), key=repr) == [(101, 1, "Headache", 1), (104, 2, None, 1), (201, 3, "Nausea", 2), (201, 3, "Nausea", 2)]
+    kept = spark.read.parquet(f"{out}/broken_lines").select("file_name", "line", "reason").collect()
+    assert sorted(map(tuple, kept)) == [("REAC2013Q1.txt", "", "too_short"), ("REAC2013Q1.txt", "102$$1$Rash", "too_long"),
+                                        ("REAC2013Q1.txt", "103$2", "too_short"), ("REAC2013Q3.txt", "301$4", "too_short")]
+    _write(tmp_path, "OUTC2015Q1.txt", ["primaryid$outc_cod", "1$HO"])
+    with pytest.raises(ValueError, match="caseid"):
+        load_good_lines(spark, str(tmp_path), out, ["us_outc"])
