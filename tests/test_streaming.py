@@ -9,10 +9,12 @@ import time
 from pyspark.sql import functions as F
 
 from pvsignals.plans import us
+from pvsignals.plans.screening import us_drug_event_screen
 from pvsignals.sources.tables import US_SCHEMAS
 from pvsignals.streaming import change_log
 from pvsignals.streaming.contingency import TABLES, follow_contingency, published_quarters
 from pvsignals.streaming.latest_versions import follow_latest_versions, latest, processed_quarters
+from pvsignals.streaming.pair_alerts import follow_pair_alerts
 
 # Made-up filed case versions: (primaryid, caseid, caseversion, age, sex, year, quarter).
 # Case 1 gets a follow-up, case 2 is refiled unchanged, case 3 gets an older version late.
@@ -141,3 +143,36 @@ def test_late_files_are_counted_and_take_nothing_back(spark):
         else:
             follow_contingency(spark, landing, f"{run}/state", f"{run}/out")
     assert want
+
+
+def test_pairs_are_alerted_once(spark):
+    """Made-up cases: DRUG and Rash become a signal in the second quarter and lose it in the third,
+    when later versions of their cases name another drug; a stop lies between all quarters."""
+    run, periods = tempfile.mkdtemp(prefix="alerts-"), [(2014, 1), (2014, 2), (2014, 3)]
+    demo, drug, reac = [], [], []
+    for case in range(300):
+        period, pair = periods[0] if case < 150 else periods[1], case >= 260
+        demo.append((case * 100 + 1, case, 1, None, None, None, None, None, *period))
+        drug.append((case * 100 + 1, case, "PS", "DRUG" if pair else f"OTHER {case % 7}", *period))
+        reac.append((case * 100 + 1, case, "Rash" if pair else f"Term {case % 5}", *period))
+    for case in range(260, 298):
+        demo.append((case * 100 + 2, case, 2, None, None, None, None, None, *periods[2]))
+        drug.append((case * 100 + 2, case, "SS", "OTHER 1", *periods[2]))
+        reac.append((case * 100 + 2, case, "Term 1", *periods[2]))
+    rows = {"us_demo": demo, "us_drug": drug, "us_reac": reac}
+    landing, seen = {table: f"{run}/landing/{table}" for table in rows}, []
+    for i, period in enumerate(periods):
+        for table in rows:
+            _land(spark, landing[table], table, rows[table], US_SCHEMAS[table], period, i)
+        found = follow_pair_alerts(spark, landing, f"{run}/out").collect()
+        seen.append({(row["prod_ai"], row["pt"]): (row["first_quarter"], row["a"], row["active"]) for row in found})
+        assert len(seen[-1]) == len(found)
+        root = f"{run}/tables{i}"
+        for table in rows:
+            spark.createDataFrame([row for row in rows[table] if row[-2:] <= period], US_SCHEMAS[table]).write.parquet(f"{root}/{table}.parquet")
+        for table in ("us_outc", "us_rpsr"):
+            spark.createDataFrame([], US_SCHEMAS[table]).write.parquet(f"{root}/{table}.parquet")
+        signals = {tuple(row) for row in us_drug_event_screen(spark, root).where("signal = 1").select("prod_ai", "pt").collect()}
+        assert {pair for pair, alert in seen[-1].items() if alert[2]} == signals
+    assert ("DRUG", "Rash") not in seen[0]
+    assert seen[1]["DRUG", "Rash"] == (2, 40, 1) and seen[2]["DRUG", "Rash"] == (2, 40, 0)
