@@ -27,6 +27,8 @@ from pvsignals.session import checkpointed
 WORDS, PERCENT = 5, 80
 #: Shingles that are held back as frequent; this bounds what is broadcast (16 bytes each).
 FREQUENT = 500_000
+#: Shingles that a task counts at a time.
+COUNTED = 2_000_000
 #: 64-bit parts of the parity sketch, and of the wider one that tells long sets apart.
 SKETCH, WIDE_SKETCH = 8, 128
 #: Shingles that a parity sketch is made of at least; longer sets are halved by hash until they have fewer than twice as many.
@@ -104,16 +106,25 @@ def _over_sets(docs: DataFrame, rows_of: Callable[[object, np.ndarray], Iterator
 def frequent_shingles(docs: DataFrame, words: int, most: int = FREQUENT) -> GlobalOrder:
     """The shingles that most documents hold, as counted within tasks.
 
-    Shingles that a task sees once are left out of the count.  The result only decides the
+    Shingles that a task sees once among ``COUNTED`` others are left out of the count.  The result only decides the
     order, so it needn't be exact, and it never has more than ``most`` entries.
     """
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [found for texts in in_portions(text.as_py() for text in batch.column(0))
-                    for found in shingle_sets(texts, words)]
-            shingles, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64), np.empty(0, np.int64))
+        sets: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+            sets.clear()
             often = counts > 1
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+
+        for batch in batches:
+            for texts in in_portions(text.as_py() for text in batch.column(0)):
+                sets += shingle_sets(texts, words)
+                if sum(map(len, sets)) > COUNTED:
+                    yield counted()
+        if sets:
+            yield counted()
 
     counted = (docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(repeated, "shingle long, n long")
                .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(most))

@@ -21,7 +21,10 @@ from pvsignals.llm.vectors import is_usable, sample_of
 from pvsignals.session import checkpointed
 
 COSINE = 0.93
-CODES, KEYS, KEY_BITS = 8, 5, 12
+#: Bits of one code, and of a key at least; keys are as long as it takes for so many rows to share one.
+CODE_BITS, KEY_BITS, ROWS_PER_KEY = 60, 12, 64
+#: Chance of a pair right at the wanted cosine to share no key.
+MISSED = 1e-4
 #: Distinct vectors that the rotations are learnt from at most.
 SAMPLE = 8192
 #: Vectors that thresholds are set by at least.
@@ -35,11 +38,30 @@ class Quantiser(NamedTuple):
     threshold: np.ndarray
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """Codes as 64-bit numbers of ``KEYS`` keys with ``KEY_BITS`` bits each."""
+        """Codes as 64-bit numbers."""
         bits = vectors @ self.rotation > self.threshold
         return (bits << np.arange(bits.shape[1], dtype=np.int64)).sum(1)
 
 
+class Tables(NamedTuple):
+    """Hash tables of a search: ``codes`` codes, each cut into ``keys`` keys of ``bits`` bits."""
+
+    codes: int
+    keys: int
+    bits: int
+
+
+def search_tables(rows: int, chance: float) -> Tables:
+    """Tables for so many rows of one label, where a bit differs with this chance in a wanted pair.
+
+    Keys grow with the logarithm of the rows, so that few unlike rows share one, and tables
+    are added so that wanted pairs still do.
+    """
+    bits = min(max(KEY_BITS, int(np.ceil(np.log2(max(rows, 1) / ROWS_PER_KEY)))), CODE_BITS)
+    tables, keys = np.log(MISSED) / np.log1p(-(1 - chance) ** bits), CODE_BITS // bits
+    return Tables(int(np.ceil(tables / keys)), keys, bits)
+
+
 def learn_quantiser(sample: np.ndarray, bits: int, seed: int, rounds: int = 25) -> Quantiser:
     """Alternate between the codes of the rotated sample and the rotation nearest to them."""
     random = np.random.default_rng(seed)
@@ -77,13 +99,13 @@ def _with_codes(nodes: DataFrame, quantisers: dict[int, list[Quantiser]], codes:
     return nodes.select("node", "label", "embedding").mapInArrow(encode, schema)
 
 
-def _candidates(coded: DataFrame, codes: int, most_apart: int) -> DataFrame:
+def _candidates(coded: DataFrame, search: Tables, most_apart: int) -> DataFrame:
     """Pairs (a, b) of one label that share a key and differ in at most ``most_apart`` bits.
 
     A pair that shares several keys is given once, by the first table in which it meets.
     """
-    names, mask = [f"c{k}" for k in range(codes)], (1 << KEY_BITS) - 1
-    tables = [(k, KEY_BITS * i) for k in range(codes) for i in range(KEYS)]
+    names, mask = [f"c{k}" for k in range(search.codes)], (1 << search.bits) - 1
+    tables = [(k, search.bits * i) for k in range(search.codes) for i in range(search.keys)]
     keys = F.array(*(F.struct(F.lit(t).alias("t"), F.shiftright(f"c{k}", low).bitwiseAND(mask).alias("key"))
                      for t, (k, low) in enumerate(tables)))
     rows = coded.select("node", "label", *names, F.explode(keys).alias("at")).select("node", "label", *names, "at.*")
@@ -104,7 +126,7 @@ def _cosine(x: str, y: str) -> Column:
     return dot(x, y) / F.sqrt(dot(x, x) * dot(y, y))
 
 
-def near_vector_groups(vectors: DataFrame, cosine: float = COSINE, codes: int = CODES, sample: int = SAMPLE) -> DataFrame:
+def near_vector_groups(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPLE) -> DataFrame:
     """Links and groups of every row (vec_id, embedding, label).
 
     Rows of one label are linked if their cosine in double precision is at least ``cosine``;
@@ -122,17 +144,19 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE, codes: int =
     rows = vectors.select("vec_id", "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
     nodes = checkpointed(rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                          .withColumn("node", F.monotonically_increasing_id()))
-    quantisers = {}
+    # of two vectors at this cosine each bit differs with this chance
+    chance = float(np.arccos(cosine) / np.pi)
+    search = search_tables(nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0, chance)
+    bits, quantisers = search.codes * search.keys * search.bits, {}
     for length, in nodes.select(F.size("embedding")).distinct().collect():
         known = _unit(sample_of(nodes.where(F.size("embedding") == length), sample))
         # medians of a few vectors could part near copies, so others are added in all directions
         others = np.random.default_rng(length).normal(size=(max(FEWEST - len(known), 0), length))
         known = np.concatenate([known.reshape(-1, length), _unit(others)])
-        quantisers[length] = [learn_quantiser(known, KEYS * KEY_BITS, seed) for seed in range(codes)]
-    # of two vectors at this cosine each bit differs with this chance; six deviations are allowed
-    chance, bits = np.arccos(cosine) / np.pi, codes * KEYS * KEY_BITS
-    most_apart = int(bits * chance + 6 * np.sqrt(codes * bits * chance * (1 - chance)))
-    pairs = _candidates(checkpointed(_with_codes(nodes.withColumn("label", F.struct("label", F.size("embedding").alias("length"))), quantisers, codes)), codes, most_apart)
+        quantisers[length] = [learn_quantiser(known, search.keys * search.bits, seed) for seed in range(search.codes)]
+    # six deviations are allowed
+    most_apart = int(bits * chance + 6 * np.sqrt(search.codes * bits * chance * (1 - chance)))
+    pairs = _candidates(checkpointed(_with_codes(nodes.withColumn("label", F.struct("label", F.size("embedding").alias("length"))), quantisers, search.codes)), search, most_apart)
     found = nodes.select("node", "embedding", "copies", "vec_id")
     x = found.withColumnsRenamed({"node": "a", "embedding": "u", "copies": "m", "vec_id": "p"})
     y = found.withColumnsRenamed({"node": "b", "embedding": "v", "copies": "n", "vec_id": "q"})

@@ -176,3 +176,21 @@ def test_conversation_digests(spark):
         told = "".join(f"{role}\n{text}\n" for _, _, role, _, text in turns)
         learnt = "".join(text for _, _, role, _, text in turns if role == "assistant")
         assert found[conversation] == (len(turns), hashlib.sha256(told.encode()).hexdigest(), len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
+
+
+def test_keys_grow_with_the_table(spark, monkeypatch):
+    """Few unlike rows share a key at any size, and with long keys all links are still found."""
+    for rows in (10, 10**5, 10**7, 10**9):
+        search = near_vectors.search_tables(rows, 0.12)
+        assert rows / 2**search.bits <= near_vectors.ROWS_PER_KEY and search.keys * search.bits <= 60
+        assert (1 - 0.88**search.bits) ** (search.codes * search.keys) <= near_vectors.MISSED
+    monkeypatch.setattr(near_vectors, "ROWS_PER_KEY", 0.005)
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(150, 24))
+    vectors = np.concatenate([vectors, vectors + draw.normal(size=(150, 24)) * 0.38])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    found = near_vectors.near_vector_groups(spark.createDataFrame([(k, vector.tolist(), 1) for k, vector in enumerate(vectors)],
+                                                                  "vec_id long, embedding array<double>, label int"))
+    assert {row["vec_id"]: row["n_links"] for row in found.collect()} == {k: int(row.sum()) - 1 for k, row in enumerate(near)}
+    assert 30 < near.sum() - len(near) < 290
