@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 #: Ranges that scores are cut into for running sums.
 RANGES = 64
 
@@ -34,7 +36,8 @@ def _cumulative(scores: DataFrame, score: str, label: str, by) -> DataFrame:
     Scores are cut into ranges of about as many distinct scores.  Sums run within a range,
     and those of the ranges above are added, so no task orders all scores.
     """
-    counts = _score_counts(scores, score, label, by)
+    # scored rows may be costly to compute: their counts are kept for the steps below
+    counts = checkpointed(_score_counts(scores, score, label, by))
     edges = counts.agg(F.coalesce(F.percentile_approx("threshold", [k / RANGES for k in range(1, RANGES)], 10_000), F.array()).alias("_edges"))
     above = F.size(F.filter("_edges", lambda edge: edge > F.col("threshold")))
     placed = counts.crossJoin(F.broadcast(edges)).withColumn("_range", F.when(F.col("threshold").isNull(), RANGES).otherwise(above)).drop("_edges")

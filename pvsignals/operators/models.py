@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
+from ..session import checkpointed, ensure_checkpoint_dir
 from .boosting import BoostedTrees, BoostingSettings, fit_training_sets
 from .evaluation import roc_auc
 
@@ -61,8 +61,11 @@ def with_vector(df: DataFrame, features: str = "features", out: str = "vec") ->
 
 
 def forest_estimator(params: dict | None = None) -> RandomForestClassifier:
-    """Random forest reading ``vec`` and ``label``."""
-    est = RandomForestClassifier(featuresCol="vec", labelCol="label", maxBins=64)
+    """Random forest reading ``vec`` and ``label``.
+
+    Rows remember their node in each tree, which gives the same trees in less time.
+    """
+    est = RandomForestClassifier(featuresCol="vec", labelCol="label", maxBins=64, cacheNodeIds=True)
     return est.setParams(**params) if params else est
 
 
@@ -143,6 +146,7 @@ def grid_search(df: DataFrame, model: str, grid: list[dict], fold: str = "fold",
     n = data.count()
     data = data.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION))).persist()
     data.count()
+    ensure_checkpoint_dir(df.sparkSession)
     points = [dict(p) for p in grid]
     tasks = [(i, f) for i in range(len(points)) for f in range(folds)]
 
