@@ -36,13 +36,14 @@ def _state_schema(schema: str) -> str:
     return ", ".join(f"{column} {kinds[column]}" for column in (*DEMO_GRAIN, VERSION))
 
 
-def _append(table_dir: str, schema: str):
+def _append(spark: SparkSession, table_dir: str, schema: str):
+    """``spark`` is the caller's session: the stream's own can't adapt its shuffles to their size."""
     def run(batch: DataFrame, batch_id: int) -> None:
         def rows() -> DataFrame:
             # text is normalised as in the batch readers: trailing blanks off, empty as NULL
-            return latest(conform(batch, schema).select(*DEMO_GRAIN, VERSION))
+            return conform(batch, schema).select(*DEMO_GRAIN, VERSION)
 
-        append_changes(batch.sparkSession, f"{table_dir}/changes", _state_schema(schema), batch_id, rows, latest)
+        append_changes(spark, f"{table_dir}/changes", _state_schema(schema), batch_id, rows, latest)
         # written last: it tells that the batch is whole
         batch.select("year", "quarter").distinct().write.mode("overwrite").parquet(f"{table_dir}/_quarters/batch={batch_id}")
     return run
@@ -59,7 +60,7 @@ def follow_latest_versions(spark: SparkSession, landing_dir: str, table_dir: str
     """
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
-    query = (stream.writeStream.foreachBatch(_append(table_dir, schema))
+    query = (stream.writeStream.foreachBatch(_append(spark, table_dir, schema))
              .option("checkpointLocation", checkpoint_dir or f"{table_dir}/_stream")
              .trigger(availableNow=True).start())
     query.awaitTermination()
