@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators import evaluation
 from ..operators.cohort import assign_arm, broadcast_keys, restrict_to_keys
+from ..operators.explanations import explained_scores
 from ..operators.screening import information_component
 from ..session import shared_dir
 from ..sources.tables import read_kr_tables, read_us_tables
@@ -118,6 +119,12 @@ def us_signal_review_list(spark: SparkSession, root: str) -> DataFrame:
     return review_list(prediction, spark.read.parquet(f"{shared_dir(spark)}/pvsignals/us_signals/signals"))
 
 
+def us_signal_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature pushed the boosted trees' log-odds of every unknown US reaction term up or down."""
+    run, prediction = signals.us_run(spark, root)
+    return explained_scores(run.fit("gbt")[0], prediction, ["event", "soc1"], signals.US_FEATURES)
+
+
 def method_shares(scored: DataFrame) -> DataFrame:
     """AUC, sensitivity, specificity and share of true signals per method, from rows
     ``method, label, score, signal``.  A share of no rows is NULL."""

@@ -55,6 +55,7 @@ JOBS = [
     (reports.kr_time_to_onset, reports_sql.KR_TIME_TO_ONSET),
     (reports.us_case_series, reports_sql.US_CASE_SERIES),
     (screening.us_drug_event_screen, screening_sql.US_DRUG_EVENT_SCREEN),
+    (screening.us_interaction_screen, screening_sql.US_INTERACTION_SCREEN),
 ]
 
 
