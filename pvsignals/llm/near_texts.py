@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from pvsignals.llm.components import components
+from pvsignals.operators.components import components
 from pvsignals.llm.shingles import shingle_sets
 from pvsignals.llm.word_pieces import in_portions
 from pvsignals.session import checkpointed

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pvsignals.llm.components import components
+from pvsignals.operators.components import components
 from pvsignals.llm.vectors import is_usable, sample_of
 from pvsignals.session import checkpointed
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pvsignals.llm import near_texts, near_vectors, nearest_vectors, reply_trees
-from pvsignals.llm.components import components
+from pvsignals.operators.components import components
 
 
 def grouped(names, links):
