@@ -113,3 +113,16 @@ def test_a_training_set_grows_the_same_trees_alone_and_with_others(spark):
     assert [model.trees for model in together] == [model.trees for model in alone]
     assert all((a == b).all() for x, y in zip(together, alone) for a, b in zip(x.edges, y.edges))
     assert len({repr(model.trees) for model in together}) == 3
+
+
+def test_deep_trees_of_a_small_set_take_two_jobs_a_round(spark):
+    rows = sampling.stratified_folds(_planted(spark, 300, shuffled=True), ["event"], "label", 5).cache()
+    context, jobs, models_by_rounds = spark.sparkContext, {}, {}
+    for rounds in (2, 10):
+        context.setJobGroup(f"boosting-{rounds}", "boosted trees")
+        settings = boosting.BoostingSettings(maxIter=rounds, minChildWeight=1.0, minGain=0.0)
+        models_by_rounds[rounds], = boosting.fit_boosted_trees(rows, settings, [-1])
+        jobs[rounds] = len(context.statusTracker().getJobIdsForGroup(f"boosting-{rounds}"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert all(len(tree.feature) > 15 for tree in models_by_rounds[10].trees)
+    assert jobs[10] - jobs[2] <= 2 * 8
