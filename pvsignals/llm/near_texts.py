@@ -37,6 +37,8 @@ SKETCHED = 256
 CERTAINTY = 28
 #: Sets in one prefix tree.
 PARTNERS = 4096
+#: Earlier shingles by which two sets are seen to have met before.
+REMEMBERED = 8
 #: Ids that are broadcast at most (8 bytes each).
 BROADCAST_IDS = 2_000_000
 
@@ -213,6 +215,22 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _meetings(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes in different parts that share a shingle and may overlap.
+
+    ``placed`` has the part of each node at each of its shingles.  A pair that shares many
+    shingles is given where it first meets and seldom again.
+    """
+    split = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("shingle")
+    # two nodes that share one of their last open shingles too have met there already
+    before = F.collect_list("shingle").over(Window.partitionBy("node").orderBy("shingle").rowsBetween(-REMEMBERED, -1))
+    open_rows = checkpointed(placed.join(split, "shingle").withColumn("before", before).join(nodes.drop("doc_id"), "node"))
+    return open_rows.alias("x").join(
+        open_rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
+        & (F.col("x.part") != F.col("y.part")) & _may_overlap(percent) & ~F.arrays_overlap("x.before", "y.before")
+    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
 def _rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` with one of the ``ids``; few ids are sent to the texts, not the texts to them."""
     small = ids.count() <= BROADCAST_IDS
@@ -272,14 +290,7 @@ def near_text_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     grouped = components(links).withColumnsRenamed({"node": "n", "component": "c"})
     placed = (met.join(grouped, F.col("node") == F.col("n"), "left")
               .select("shingle", "node", F.coalesce("c", "node").alias("part")))
-    split = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("shingle")
-    # two nodes that share their last open shingle too have met there already
-    before = F.lag("shingle").over(Window.partitionBy("node").orderBy("shingle"))
-    open_rows = checkpointed(placed.join(split, "shingle").withColumn("before", before).join(nodes.drop("doc_id"), "node"))
-    rest = checkpointed(open_rows.alias("x").join(
-        open_rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.part") != F.col("y.part")) & F.coalesce(F.col("x.before") != F.col("y.before"), F.lit(True)) & _may_overlap(percent))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
+    rest = checkpointed(_meetings(placed, nodes, percent).distinct().join(stars, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         grouped = components(links.unionByName(_linked(rest, sets_of(rest), percent))).withColumnsRenamed({"node": "n", "component": "c"})
 

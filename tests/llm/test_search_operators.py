@@ -69,6 +69,14 @@ def test_one_of_each_group_without_ids_and_with_repeated_ones(spark):
     assert sorted(kept, key=str) == sorted(wanted, key=str)
 
 
+def test_sets_that_share_many_shingles_meet_once(spark):
+    shingles = {1: [k for k in range(100) if k % 3], 2: [k for k in range(100) if k % 5], 3: range(100)}
+    placed = spark.createDataFrame([(k, node, node) for node, own in shingles.items() for k in own], "shingle long, node long, part long")
+    sketches = [F.lit(0).cast("long").alias(f"{name}{k}") for name in "st" for k in range(near_texts.SKETCH)]
+    nodes = spark.range(1, 4).select(F.col("id").alias("node"), F.col("id").alias("doc_id"), F.lit(100).alias("size"), F.lit(0).alias("level"), *sketches)
+    assert sorted(map(tuple, near_texts._meetings(placed, nodes, 80).collect())) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_near_texts_of_one_short_document(spark):
     for count in range(6):
         docs = spark.createDataFrame([(7, " ".join("abcde"[:count]))], "doc_id long, text string")
