@@ -131,6 +131,12 @@ class ModelRun:
                 self.keep(model, where, best, table)
         return self.fitted[model]
 
+    def fit_all(self) -> None:
+        """Fit all models side by side; the small jobs of boosted trees leave room for a forest's."""
+        self.folds.count()
+        with ThreadPoolExecutor(len(MODELS)) as pool:
+            list(pool.map(self.fit, MODELS))
+
     def test_scores(self, model: str) -> DataFrame:
         best, _ = self.fit(model)
         return (models.score(best, self.test, [*self.keys, "label"])
@@ -259,6 +265,7 @@ def forest_grid_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _both(run: ModelRun, part: str) -> DataFrame:
+    run.fit_all()
     frames = [run.evaluate(m)[part] for m in MODELS]
     return frames[0].unionByName(frames[1])
 
@@ -272,6 +279,7 @@ def test_auc(spark: SparkSession, root: str) -> DataFrame:
 def generalisation_gap(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated AUC beside test AUC per model, and their difference."""
     run, _ = us_run(spark, root)
+    run.fit_all()
     return run.report("gbt").unionByName(run.report("forest"))
 
 
@@ -324,7 +332,13 @@ def us_signals(spark: SparkSession, root: str, model: str, out_dir: str | None =
 
     By default all models share one table in the shared folder.
     """
-    run, prediction = us_run(spark, root)
+    return publish_us_signals(*us_run(spark, root), model, out_dir, threshold)
+
+
+def publish_us_signals(run: ModelRun, prediction: DataFrame, model: str, out_dir: str | None = None,
+                       threshold: float | None = None) -> DataFrame:
+    """:func:`us_signals` of a prepared run."""
+    spark = prediction.sparkSession
     signals = run.signals(model, prediction, threshold=threshold)
     out = out_dir or f"{shared_dir(spark)}/pvsignals/us_signals"
     write_signals(signals, f"{out}/signals", model)
@@ -350,6 +364,7 @@ def signals_export(spark: SparkSession, root: str) -> DataFrame:
     read it back: each write replaces only its own model's rows."""
     out = new_run_dir(spark, "signals_export")
     run, prediction = us_run(spark, root)
+    run.fit_all()
     for model in ("gbt", "forest", "gbt"):
         write_signals(run.signals(model, prediction), f"{out}/signals", model)
     return spark.read.parquet(f"{out}/signals").select(*SIGNAL_COLUMNS)
@@ -362,6 +377,7 @@ def kr_signals(spark: SparkSession, root: str, year: int = kr.LAST_YEAR,
     """Both classifiers on snapshot ``year``: signals of its unknown events, written
     partitioned by model with the AUC report."""
     run, prediction = kr_run(spark, root, year)
+    run.fit_all()
     out = out_dir or f"{shared_dir(spark)}/pvsignals/kr_signals"
     for model in MODELS:
         write_signals(run.signals(model, prediction), f"{out}/signals", model)

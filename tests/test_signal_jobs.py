@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
@@ -90,3 +91,12 @@ def test_flips_between_years_that_follow_each_other(spark):
     none = (0, 0, 0, 0, None)
     assert found == {(1, "gbt"): (4, 2, 1, 1, 1.0), (2, "gbt"): (2, 0, 0, 0, None), (3, "gbt"): none,
                      **{(event, "forest"): none for event in (1, 2, 3)}}
+
+
+def test_models_of_a_run_are_fitted_side_by_side(spark, monkeypatch):
+    run = signals.ModelRun(_events(spark, 270).where("label < 2"), ["event", "soc1"], ["a", "b"])
+    both, search = threading.Barrier(2, timeout=60), signals.models.grid_search
+    monkeypatch.setattr(signals, "GRIDS", GRIDS)
+    monkeypatch.setattr(signals.models, "grid_search", lambda *given, **named: both.wait() >= 0 and search(*given, **named))
+    run.fit_all()
+    assert run.fitted.keys() == {"gbt", "forest"}
