@@ -113,9 +113,10 @@ def review_list(prediction: DataFrame, found: DataFrame) -> DataFrame:
 
 def us_signal_review_list(spark: SparkSession, root: str) -> DataFrame:
     """Every unknown US reaction term with its counts and both models' verdicts, from the shared signals table."""
+    run, prediction = signals.us_run(spark, root)
+    run.fit_all()
     for model in signals.MODELS:
-        signals.us_signals(spark, root, model)
-    _, prediction = us.datasets(spark, root)
+        signals.publish_us_signals(run, prediction, model)
     return review_list(prediction, spark.read.parquet(f"{shared_dir(spark)}/pvsignals/us_signals/signals"))
 
 
@@ -139,6 +140,7 @@ def method_shares(scored: DataFrame) -> DataFrame:
 def us_method_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Both classifiers beside a classical disproportionality measure on the held-out reaction terms."""
     run, _ = signals.us_run(spark, root)
+    run.fit_all()
     _, lower = information_component(*(F.col("features")[place] for place in range(4)))
     scored = [run.test.select(F.lit("ic").alias("method"), "label", lower.alias("score")).withColumn("signal", (F.col("score") > 0).cast("int"))]
     for model in signals.MODELS:
