@@ -16,6 +16,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ CONTEXTS = (128, 256, 512, 1024)
 STEP_TOKENS = 16_384
 #: Rests that wait in a task before windows are made of them.
 WAITING = 4096
+#: Pieces that leave a task in one batch, of which there are copies on both sides of the worker.
+BATCH_PIECES = 256
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COLUMNS = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
            "offset long, context long, step_id long")
@@ -140,6 +143,16 @@ class _Packer:
         self.made = []
 
 
+def _batches(rows: Iterator[tuple], names: list[str], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """Rows of :meth:`_Packer.rows` in small batches; the ids are left out if ``names`` doesn't have them."""
+    while columns := list(zip(*islice(rows, BATCH_PIECES))):
+        # a batch may have null ids only, from which their type can't be told
+        arrays = [pa.array(columns[0], id_type), *map(pa.array, columns[1:-1])]
+        if "ids" in names:
+            arrays.append(pa.array(columns[-1], pa.list_(pa.int32())))
+        yield pa.RecordBatch.from_arrays(arrays, names)
+
+
 def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], contexts: tuple[int, ...] = CONTEXTS,
                    end_id: int = 0, step_tokens: int = STEP_TOKENS, with_ids: bool = False) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and pack them into sequences.
@@ -163,24 +176,17 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], contexts: tupl
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
         packer = _Packer(contexts, step_tokens, TaskContext.get().partitionId() << 33)
-
-        def batch_of_rows() -> Iterator[pa.RecordBatch]:
-            columns = list(zip(*packer.rows()))
-            if columns:
-                arrays = [pa.array(column) for column in columns[:-1]]
-                if with_ids:
-                    arrays.append(pa.array(columns[-1], pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(arrays, names)
-
+        id_type = pa.null()
         for batch in batches:
+            id_type = batch.schema.field(0).type
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoding.encode_to_numpy(text.as_py(), disallowed_special=())
                 packer.add(doc_id, np.append(ids, np.uint32(end_id)).astype("<u4", copy=False))
                 if packer.rests.count >= WAITING or len(packer.made) >= WAITING:
                     packer.make_windows(last=False)
-                    yield from batch_of_rows()
+                    yield from _batches(packer.rows(), names, id_type)
         packer.make_windows(last=True)
-        yield from batch_of_rows()
+        yield from _batches(packer.rows(), names, id_type)
 
     return source.mapInArrow(pack, schema)
 

@@ -11,6 +11,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -102,6 +103,17 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
 
+def test_packed_pieces_leave_in_small_batches():
+    packer = packing._Packer((4, 8), 16, 0)
+    for doc_id in range(700):
+        packer.add(None if doc_id < 600 else doc_id, np.arange(8, dtype="<u4"))
+    batches = list(packing._batches(packer.rows(), ["doc_id", *(part.split()[0] for part in packing.COLUMNS.split(", ")), "ids"], pa.int64()))
+    assert max(len(batch) for batch in batches) <= packing.BATCH_PIECES and len({batch.schema for batch in batches}) == 1
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    assert [row["sequence_id"] for row in rows] == list(range(700))
+    assert all(row["ids"] == list(range(8)) for row in rows)
+
+
 WORDS = {"en": "the with and that this from have river stone", "de": "der und nicht auch über fluss stein machen"}
 
 
