@@ -30,12 +30,14 @@ def read_lines(spark: SparkSession, paths: list[str], columns: list[str], sep: s
         layouts.setdefault(header_line(spark, path), []).append(path)
     frames = []
     for header, files in layouts.items():
-        names, count = [name.strip() for name in header.split(sep)], F.size("fields")
+        names = [name.strip() for name in header.split(sep)]
+        # counted without splitting, which only the fields of rows that are wanted need
+        count = (F.length("line") - F.length(F.replace("line", F.lit(sep), F.lit("")))) / len(sep) + 1
         if missing := [name for name in columns if name not in names]:
             raise ValueError(f"{files[0]}: header lacks declared column(s) {missing}")
         lines = spark.read.text(files).select(F.col("_metadata.file_name").alias("file_name"), *_period_columns(F.col("_metadata.file_name")),
                                               F.col("value").alias("line"), F.split("value", re.escape(sep)).alias("fields"))
-        below = lines.where(F.regexp_replace("line", "^\\ufeff", "") != header)
+        below = lines.where(~F.col("line").isin(header, f"\ufeff{header}"))
         frames.append(below.select("file_name", "year", "quarter", "line",
                                    F.when(count > len(names), "too_long").when(count < len(names), "too_short").alias("reason"),
                                    *(F.get("fields", F.lit(names.index(name))).alias(name) for name in columns)))
@@ -54,7 +56,7 @@ def load_good_lines(spark: SparkSession, folder: str, out_root: str, tables=tupl
         schema = StructType.fromDDL(US_SCHEMAS[table])
         columns = [name for name in schema.fieldNames() if name not in PERIOD_COLUMNS]
         lines = read_lines(spark, list_quarter_files(spark, folder, FILE_STEMS[table]), columns, sep)
-        good = _typed(lines.where("reason is null").withColumns({name: F.col(name).cast("string") for name in PERIOD_COLUMNS}), schema)
+        good = _typed(lines.where("reason is null"), schema)
         broken = lines.where("reason is not null").select(F.lit(table).alias("table_name"), "year", "quarter", "file_name", "line", "reason")
         for rows, path, parts in ((good, f"{out_root}/{table}", ["year", "quarter"]), (broken, f"{out_root}/broken_lines", ["table_name", "year", "quarter"])):
             rows.write.mode("overwrite").partitionBy(*parts).option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -89,20 +89,24 @@ def _scan(spark: SparkSession, paths: list, sep: str) -> DataFrame:
 
 
 def _period_columns(file_name) -> list:
-    year = F.regexp_extract(file_name, _PERIOD, 1).cast("int")
+    """Year, of four or two digits, and quarter by their place before ``.txt``; a pattern would cost more than the rest of a row's reading."""
+    year = F.coalesce(F.substring(file_name, -10, 4).try_cast("int"), F.substring(file_name, -8, 2).cast("int"))
     year = F.when(year < 100, year + 2000).otherwise(year)
-    quarter = F.regexp_extract(file_name, _PERIOD, 2).cast("int")
+    quarter = F.substring(file_name, -5, 1).cast("int")
     return [year.alias("year"), quarter.alias("quarter")]
 
 
 def _typed(df: DataFrame, schema: StructType, keep_text: tuple = ()) -> DataFrame:
     """Cast declared columns by name: text trimmed of trailing blanks and empty as NULL,
-    numbers parsed from that trimmed text."""
-    cols = []
+    numbers parsed from that trimmed text.  Numbers that have their type already stay."""
+    cols, kinds = [], dict(df.dtypes)
     for field in schema.fields:
         if field.name not in df.columns:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
+        if not isinstance(field.dataType, StringType) and kinds[field.name] == field.dataType.simpleString():
+            cols.append(F.col(field.name))
+            continue
         text = blank_to_null(F.col(field.name))
         if isinstance(field.dataType, StringType):
             c = F.col(field.name) if field.name in keep_text else text

@@ -86,6 +86,13 @@ def test_lines_that_do_not_fit_the_header_fail(spark, tmp_path, line):
         rows.collect()
 
 
+@pytest.mark.parametrize("name, year", [("REAC2013Q1.txt", 2013), ("REAC13Q1.txt", 2013), ("reac13q1.txt", 2013)])
+def test_period_comes_from_any_listed_file_name(spark, tmp_path, name, year):
+    _write(tmp_path, name, ["primaryid$caseid$pt", "101$1$Headache", "102$1"])
+    found = load_good_lines(spark, str(tmp_path), f"{tmp_path}/out", ["us_reac"]).collect()
+    assert [tuple(row) for row in found] == [("us_reac", year, 1, 1, 0, 1)]
+
+
 def test_broken_lines_are_kept_apart(spark, tmp_path):
     """Made-up files of one table with lines that have a separator too many or too few."""
     _write(tmp_path, "REAC2013Q1.txt", ["primaryid$caseid$pt", "101$1$Headache  ", "102$$1$Rash", "103$2", "", "104$2$"])
