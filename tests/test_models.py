@@ -142,3 +142,7 @@ def test_a_small_set_takes_one_job_a_round_and_gets_the_trees_grown_level_by_lev
     assert [model.trees for model in small] == [model.trees for model in large]
     # some first splits gain too little and are taken back
     assert any(tree.feature[0] < 0 and len(tree.feature) > 1 for model in small for tree in model.trees[:-1])
+
+
+def test_small_python_stages_do_not_wait_for_tcp(spark):
+    assert spark.sparkContext.getConf().get("spark.python.unix.domain.socket.enabled") == "true"
